@@ -1,0 +1,5 @@
+"""Reserved for streaming sources.
+
+Every input of a migration is a bounded export, so all jobs run as batch
+DataFrames; nothing here reads a stream.
+"""
