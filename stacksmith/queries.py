@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stacksmith.plans import grouping
+from stacksmith.plans import grouping, items, lookups
 from stacksmith.session import configure
 from stacksmith.sources.tables import TableSet
 
@@ -54,3 +54,147 @@ def ungrouped_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints the next grouping run will create groups for."""
     t = _tables(spark, folder)
     return grouping.ungrouped_fingerprints(t["bibs"], t["metarecords"], t["metarecord_sources"])
+
+
+# -- items ---------------------------------------------------------------------
+
+def _screened(t: TableSet) -> DataFrame:
+    return items.screen(items.parse_holdings(t["holdings_lines"]))
+
+
+def parse_holdings_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdings bulk-copy lines as typed rows, malformed lines flagged."""
+    return items.parse_holdings(_tables(spark, folder)["holdings_lines"])
+
+
+def stage_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide item staging table with target defaults."""
+    t = _tables(spark, folder)
+    return items.stage_items(t["holdings_lines"], t["copies"])
+
+
+def _migrated(t: TableSet, keep_position: bool = False) -> DataFrame:
+    return items.migrated_items(
+        t["holdings_lines"], t["location_map"], t["merges"], t["bibs"], t["circ_modifiers"],
+        keep_position=keep_position,
+    )
+
+
+def migrate_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The items the holdings migration publishes."""
+    return _migrated(_tables(spark, folder))
+
+
+def item_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdings lines set aside, with the first reason."""
+    return items.item_rejects(_screened(_tables(spark, folder)))
+
+
+def item_duplicate_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged lines sharing a barcode, saved before their removal."""
+    return items.item_duplicate_audit(_screened(_tables(spark, folder)))
+
+
+def item_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """The library's shelf locations built from mapped holdings."""
+    t = _tables(spark, folder)
+    return items.item_locations(t["holdings_lines"], t["location_map"])
+
+
+def item_call_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """The library's rebuilt call numbers."""
+    t = _tables(spark, folder)
+    return items.item_call_numbers(_migrated(t, keep_position=True), t["copies"])
+
+
+def orphan_call_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuilt call numbers that no published item links to."""
+    t = _tables(spark, folder)
+    published = _migrated(t, keep_position=True)
+    return items.orphan_call_numbers(items.item_call_numbers(published, t["copies"]), published)
+
+
+def retire_merged_bibs(spark: SparkSession, folder: str) -> DataFrame:
+    """Bibs with merged-away ones flagged deleted."""
+    t = _tables(spark, folder)
+    return items.retire_merged_bibs(t["bibs"], t["merges"]).select("id", "was_deleted", "deleted")
+
+
+def publish_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The next version of the shared items table."""
+    t = _tables(spark, folder)
+    table, _, _ = items.publish_items(
+        t["holdings_lines"], t["location_map"], t["merges"], t["bibs"], t["circ_modifiers"], t["copies"]
+    )
+    return table
+
+
+def barcode_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged barcodes already used by a live item."""
+    t = _tables(spark, folder)
+    return items.barcode_collisions(t["holdings_lines"], t["copies"])
+
+
+def holdings_price_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Legacy prices parsed to decimal(8,2)."""
+    return items.holdings_price_parse(_tables(spark, folder)["holdings_lines"])
+
+
+def holdings_date_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Legacy creation dates parsed, with age protection."""
+    return items.holdings_date_parse(_tables(spark, folder)["holdings_lines"])
+
+
+def location_mapping_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Treatment of each distinct legacy location."""
+    t = _tables(spark, folder)
+    return items.location_mapping_audit(t["holdings_lines"], t["location_map"])
+
+
+def duplicate_barcode_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Barcodes on more than one holdings line."""
+    return items.duplicate_barcode_counts(_tables(spark, folder)["holdings_lines"])
+
+
+def location_map_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Location-map keys repeated after upper-casing."""
+    return items.check_location_map(_tables(spark, folder)["location_map"])
+
+
+def lookup_uniqueness_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys of any lookup table that would match more than one row."""
+    t = _tables(spark, folder)
+    return lookups.lookup_uniqueness_audit(t["location_map"], t["profile_map"], t["profiles"], t["circ_modifiers"])
+
+
+def remap_merged_holdings(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdings repointed from merged-away bibs, one hop."""
+    t = _tables(spark, folder)
+    return items.remap_merged_holdings(t["holdings_lines"], t["merges"])
+
+
+def orphan_holdings(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdings whose bib is missing."""
+    t = _tables(spark, folder)
+    return items.orphan_holdings(t["holdings_lines"], t["merges"], t["bibs"])
+
+
+def circ_modifier_canonical(spark: SparkSession, folder: str) -> DataFrame:
+    """Location-map modifiers respelt as the system's codes."""
+    t = _tables(spark, folder)
+    return items.circ_modifier_canonical(t["location_map"], t["circ_modifiers"])
+
+
+def location_label_fold(spark: SparkSession, folder: str) -> DataFrame:
+    """Legacy locations folded by ordered replacements."""
+    return items.location_label_fold(_tables(spark, folder)["holdings_lines"])
+
+
+def no_barcode_items_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged items with an empty barcode, as exported."""
+    return items.no_barcode_items(_tables(spark, folder)["holdings_lines"])
+
+
+def merge_chain_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge pairs a one-hop remap handles badly."""
+    return lookups.merge_chain_audit(_tables(spark, folder)["merges"])
