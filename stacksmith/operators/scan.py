@@ -1,0 +1,48 @@
+"""Running aggregates along each file's lines without a per-file window.
+
+A window partitioned by file would send a whole file to one task, and one
+file may hold a large share of all lines.  Lines are instead cut into
+blocks of ``block_lines`` consecutive line numbers.  The running value is
+computed inside each (file, block) with a bounded window, and the totals of
+earlier blocks of the same file are added from a small per-block table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+DEFAULT_BLOCK_LINES = 1 << 20
+
+
+def running_aggregate(
+    df: DataFrame,
+    part: str,
+    order: str,
+    value: Column,
+    how: str,
+    out: str,
+    inclusive: bool = True,
+    block_lines: int = DEFAULT_BLOCK_LINES,
+) -> DataFrame:
+    """Add ``out``: the running ``sum`` or ``max`` of ``value`` over ``order`` within ``part``.
+
+    ``order`` must be an integer column, unique within ``part``.  With
+    ``inclusive=False`` the current row is left out.  An empty running
+    ``max`` is NULL and an empty ``sum`` is 0.
+    """
+    agg = {"sum": F.sum, "max": F.max}[how]
+    block = F.floor(F.col(order) / F.lit(block_lines)).cast("bigint")
+    df = df.withColumn("_blk", block).withColumn("_val", value)
+    end = Window.currentRow if inclusive else -1
+    local_w = Window.partitionBy(part, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, end)
+    df = df.withColumn("_local", agg("_val").over(local_w))
+    totals = df.groupBy(part, "_blk").agg(agg("_val").alias("_tot"))
+    prior_w = Window.partitionBy(part).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    priors = totals.select(part, "_blk", agg("_tot").over(prior_w).alias("_prior"))
+    df = df.join(priors, [part, "_blk"], "left")
+    if how == "sum":
+        combined = F.coalesce(F.col("_prior"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0))
+    else:
+        combined = F.greatest(F.col("_prior"), F.col("_local"))
+    return df.withColumn(out, combined).drop("_blk", "_val", "_local", "_prior")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stacksmith.plans import grouping, items, lookups
+from stacksmith.plans import grouping, items, lookups, patrons, reports
 from stacksmith.session import configure
 from stacksmith.sources.tables import TableSet
 
@@ -198,3 +198,100 @@ def no_barcode_items_export(spark: SparkSession, folder: str) -> DataFrame:
 def merge_chain_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Merge pairs a one-hop remap handles badly."""
     return lookups.merge_chain_audit(_tables(spark, folder)["merges"])
+
+
+# -- patrons -------------------------------------------------------------------
+
+def read_patron_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Patron export read by position, with defaults."""
+    return patrons.read_patron_csv(_tables(spark, folder)["export_lines"])
+
+
+def patron_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Patron records set aside, with raw text and reason."""
+    return patrons.patron_rejects(_tables(spark, folder)["export_lines"])
+
+
+def patron_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Legacy patron types resolved to profile ids."""
+    t = _tables(spark, folder)
+    read = patrons.read_patron_csv(t["export_lines"]).drop("profile")
+    return patrons.resolve_profiles(read, t["profile_map"], t["profiles"]).select(
+        "file_name", "line_no", "patron_id", "l_profile", "mapped_name", "profile"
+    )
+
+
+def _migrated_patrons(t: TableSet) -> DataFrame:
+    return patrons.migrated_patrons(t["export_lines"], t["profile_map"], t["profiles"])
+
+
+def migrate_patrons(spark: SparkSession, folder: str) -> DataFrame:
+    """Migrated users, linked to their card and address."""
+    return patrons.users(_migrated_patrons(_tables(spark, folder)))
+
+
+def patron_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """One library card per migrated user."""
+    return patrons.cards(_migrated_patrons(_tables(spark, folder)))
+
+
+def patron_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """One address per migrated user."""
+    return patrons.addresses(_migrated_patrons(_tables(spark, folder)))
+
+
+def clean_phone(spark: SparkSession, folder: str) -> DataFrame:
+    """Patron phones reduced to digits and hyphens."""
+    return patrons.clean_phones(patrons.read_patron_csv(_tables(spark, folder)["export_lines"]))
+
+
+def duplicate_patron_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Patron numbers used by more than one record."""
+    return patrons.duplicate_patron_ids(patrons.read_patron_csv(_tables(spark, folder)["export_lines"]))
+
+
+# -- loans and fines -----------------------------------------------------------
+
+def read_loan_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Open-loans report records."""
+    return reports.read_loan_report(_tables(spark, folder)["export_lines"])
+
+
+def read_fine_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Outstanding-fines report records."""
+    return reports.read_fine_report(_tables(spark, folder)["export_lines"])
+
+
+def report_parse_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Report records that do not parse."""
+    return reports.report_parse_rejects(_tables(spark, folder)["export_lines"])
+
+
+def normalize_loan_barcodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Loan item numbers as full barcodes."""
+    return reports.normalize_loan_barcodes(reports.read_loan_report(_tables(spark, folder)["export_lines"]))
+
+
+def normalize_fine_barcodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Fine item numbers as full barcodes."""
+    return reports.normalize_fine_barcodes(reports.read_fine_report(_tables(spark, folder)["export_lines"]))
+
+
+def compose_fine_notes(spark: SparkSession, folder: str) -> DataFrame:
+    """Fine note texts."""
+    return reports.compose_fine_notes(reports.read_fine_report(_tables(spark, folder)["export_lines"]))
+
+
+def fines_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The printed fines report, one text per fine."""
+    return reports.fines_report(reports.read_fine_report(_tables(spark, folder)["export_lines"]))
+
+
+def migrate_loans(spark: SparkSession, folder: str) -> DataFrame:
+    """Checkout requests for the open loans, with status."""
+    t = _tables(spark, folder)
+    cards = patrons.cards(_migrated_patrons(t))
+    table, _, _ = items.publish_items(
+        t["holdings_lines"], t["location_map"], t["merges"], t["bibs"], t["circ_modifiers"], t["copies"]
+    )
+    return reports.checkout_requests(reports.read_loan_report(t["export_lines"]), cards, table)
