@@ -8,7 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stacksmith.plans import grouping, items, lookups, patrons, reports
+from pyspark.sql import functions as F
+
+from stacksmith.functions.marc import first_subfield
+from stacksmith.plans import catalogue, grouping, items, lookups, patrons, reports
+from stacksmith.plans.catalogue import holdings_text_lines
+from stacksmith.session import scratch_path
+from stacksmith.sources import marcxml
+from stacksmith.sources.copy_text import copy_text_line
 from stacksmith.session import configure
 from stacksmith.sources.tables import TableSet
 
@@ -295,3 +302,118 @@ def migrate_loans(spark: SparkSession, folder: str) -> DataFrame:
         t["holdings_lines"], t["location_map"], t["merges"], t["bibs"], t["circ_modifiers"], t["copies"]
     )
     return reports.checkout_requests(reports.read_loan_report(t["export_lines"]), cards, table)
+
+
+# -- catalogue load ------------------------------------------------------------
+
+def _load(t: TableSet) -> catalogue.CatalogueLoad:
+    return catalogue.CatalogueLoad(t["marc_records"], t["bibs"])
+
+
+def read_marc_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """The binary extract decoded into nested records."""
+    load = _load(_tables(spark, folder))
+    return load.decoded.select("file_name", "record_no", *catalogue.RECORD, "valid")
+
+
+def marc_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Binary records that cannot be decoded, with the fault."""
+    return catalogue.marc_rejects(_load(_tables(spark, folder)).decoded)
+
+
+def renumber_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The old-to-new id map of valid incoming records."""
+    return _load(_tables(spark, folder)).renumbered.select("new_id", "old_id", "file_name", "record_no")
+
+
+def incumbent_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Match keys of live catalogue records."""
+    return catalogue.fingerprints(_load(_tables(spark, folder)).incumbent_rows)
+
+
+def incoming_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Match keys of incoming records."""
+    return catalogue.fingerprints(_load(_tables(spark, folder)).incoming_rows)
+
+
+def fingerprint_exceptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that cannot be fingerprinted."""
+    load = _load(_tables(spark, folder))
+    return catalogue.fingerprint_exceptions(load.incumbent_rows, load.incoming_rows)
+
+
+def combined_fingerprint_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Incumbent and incoming fingerprints together."""
+    return _load(_tables(spark, folder)).combined
+
+
+def match_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The merge file: incoming records merged into a lead."""
+    return _load(_tables(spark, folder)).matches
+
+
+def incoming_load_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Incoming records not merged away."""
+    load = _load(_tables(spark, folder))
+    return catalogue.load_set(load.renumbered, load.matches)
+
+
+def strip_local_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Incoming records without local and holdings fields."""
+    stripped = _load(_tables(spark, folder)).stripped
+    return stripped.select("new_id", "n_removed", F.transform("datafields", lambda d: d["tag"]).alias("tags"))
+
+
+def used_control_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Title control numbers used by live catalogue records."""
+    return catalogue.used_control_numbers(_tables(spark, folder)["bibs"])
+
+
+def build_record_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue record entries for the incoming records."""
+    return _load(_tables(spark, folder)).entries
+
+
+def migrate_bibs(spark: SparkSession, folder: str) -> DataFrame:
+    """The next version of the catalogue after the load."""
+    return _load(_tables(spark, folder)).next_bibs
+
+
+def rewrite_holding_barcodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdings barcodes of incoming records in prefixed form."""
+    return catalogue.rewrite_holding_barcodes(_load(_tables(spark, folder)).renumbered)
+
+
+def extract_holdings(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdings rows extracted from incoming records."""
+    return _load(_tables(spark, folder)).holdings
+
+
+def holdings_copy_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Extracted holdings as bulk-copy text lines."""
+    rows = _load(_tables(spark, folder)).holdings
+    return copy_text_line(rows, items.HOLDINGS_FIELDS).select("hseq", "line")
+
+
+def write_marcxml(spark: SparkSession, folder: str) -> DataFrame:
+    """Stripped records written as a MARCXML collection and read back."""
+    stripped = _load(_tables(spark, folder)).stripped
+    path = scratch_path(spark, "marcxml")
+    marcxml.write_marcxml(stripped, path, ["new_id"])
+    back = marcxml.read_marcxml(spark, path)
+    new_id = first_subfield("datafields", "903", "a").cast("bigint")
+    return back.select(new_id.alias("new_id"), *catalogue.RECORD)
+
+
+def read_catalog_marc(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue MARCXML parsed into nested fields."""
+    records = catalogue.catalog_records(_tables(spark, folder)["bibs"])
+    return records.select("id", "deleted", *catalogue.RECORD, "bad_xml")
+
+
+def items_from_catalogue_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Items migrated from the holdings of the incoming catalogue extract."""
+    t = _tables(spark, folder)
+    load = _load(t)
+    lines = holdings_text_lines(load.holdings)
+    return items.migrated_items(lines, t["location_map"], load.matches, load.next_bibs, t["circ_modifiers"])

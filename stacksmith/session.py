@@ -52,3 +52,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder name under the shared checkpoint folder, for a job's own files."""
+    import uuid
+
+    return f"{checkpoint_dir(spark).rstrip('/')}/stacksmith-{name}-{uuid.uuid4().hex}"

@@ -63,10 +63,9 @@ def write_copy_text(
     order, hold the lines in ``order``; the preamble goes in the first part.
     """
     spark: SparkSession = df.sparkSession
-    body = copy_text_line(df, fields).select(F.lit(1).alias("_section"), *order, "line")
+    body = copy_text_line(df, fields).select(F.lit(len(preamble)).alias("_section"), *order, "line")
     head = spark.createDataFrame(
-        [(0, i, text) for i, text in enumerate(preamble)],
-        "_section int, _i bigint, line string",
+        [(i, text) for i, text in enumerate(preamble)], "_section int, line string"
     )
     head = head.select("_section", *[F.lit(None).cast(body.schema[c].dataType).alias(c) for c in order], "line")
     sort_cols = ["_section", *order]
