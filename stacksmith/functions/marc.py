@@ -13,6 +13,7 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def _c(c: Column | str) -> Column:
@@ -89,7 +90,7 @@ def rewrite_subfield(datafields: Column | str, tag: str, code: str, fn) -> Colum
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfc(values: pd.Series) -> pd.Series:
     """Unicode NFC normalization (Spark has no built-in for it)."""
     return values.str.normalize("NFC")
