@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stacksmith.functions.marc import first_subfield
-from stacksmith.plans import catalogue, grouping, items, lookups, patrons, reports
+from stacksmith.plans import catalogue, grouping, items, lookups, patrons, reports, run
 from stacksmith.plans.catalogue import holdings_text_lines
 from stacksmith.session import scratch_path
 from stacksmith.sources import marcxml
@@ -417,3 +417,18 @@ def items_from_catalogue_load(spark: SparkSession, folder: str) -> DataFrame:
     load = _load(t)
     lines = holdings_text_lines(load.holdings)
     return items.migrated_items(lines, t["location_map"], load.matches, load.next_bibs, t["circ_modifiers"])
+
+
+# -- whole run -----------------------------------------------------------------
+
+def migration_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Records read, kept and set aside per reason, for every job."""
+    return run.reject_summary(_tables(spark, folder))
+
+
+def library_migration_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole migration into a new run folder; rows per published table."""
+    t = _tables(spark, folder)
+    run_dir = run.run_migration(spark, folder, scratch_path(spark, "migration"))
+    names = list(run.migration_tables(t).keys())
+    return run.run_manifest(spark, run_dir, names)

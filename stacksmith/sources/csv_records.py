@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stacksmith.operators.scan import DEFAULT_BLOCK_LINES, running_aggregate
+from stacksmith.session import materialize
 
 # One unit of quoted-field content on a physical line.
 _CONTENT = r'(?:[^"]|""|"(?=[^,"]))'
@@ -50,32 +51,48 @@ def assemble_records(
 
     Lines numbered below ``first_line`` (a banner) are skipped.  ``line_no``
     is the record's first line and ``text`` its lines joined by line feeds.
+    The running scans work on narrow rows (no text) and are checkpointed
+    between steps, so each step's plan starts from stored rows.
     """
-    df = lines.filter(F.col("line_no") >= first_line).select("file_name", "line_no", "line")
-    open_from_closed = ~F.col("line").rlike(_CLOSED_FROM_CLOSED)
-    open_from_open = ~F.col("line").rlike(_CLOSED_FROM_OPEN)
-    df = df.withColumn("_oc", open_from_closed).withColumn("_oo", open_from_open)
+    section = lines.filter(F.col("line_no") >= first_line).select("file_name", "line_no", "line")
+    narrow = section.select(
+        "file_name",
+        "line_no",
+        (~F.col("line").rlike(_CLOSED_FROM_CLOSED)).alias("_oc"),
+        (~F.col("line").rlike(_CLOSED_FROM_OPEN)).alias("_oo"),
+    )
     is_swap = F.col("_oc") & ~F.col("_oo")
     is_const = F.col("_oc") == F.col("_oo")
-    df = running_aggregate(df, "file_name", "line_no", is_swap.cast("int"), "sum", "_swaps", True, block_lines)
-    swaps_parity = F.col("_swaps") % 2
+    narrow = materialize(
+        running_aggregate(narrow, "file_name", "line_no", is_swap.cast("int"), "sum", "_swaps", True, block_lines)
+    )
     const_key = F.when(
         is_const,
-        F.col("line_no") * 2 + F.col("_oc").cast("int").bitwiseXOR(swaps_parity.cast("int")),
+        F.col("line_no") * 2 + F.col("_oc").cast("int").bitwiseXOR((F.col("_swaps") % 2).cast("int")),
     )
-    df = running_aggregate(df, "file_name", "line_no", const_key, "max", "_last_const", False, block_lines)
+    narrow = running_aggregate(narrow, "file_name", "line_no", const_key, "max", "_last_const", False, block_lines)
     before = (F.coalesce(F.col("_last_const") % 2, F.lit(0)).cast("int")).bitwiseXOR(
         ((F.col("_swaps") - is_swap.cast("int")) % 2).cast("int")
     )
-    df = df.withColumn("_open_before", before == 1)
-    starts = ~F.col("_open_before")
-    df = running_aggregate(
-        df, "file_name", "line_no", F.when(starts, F.col("line_no")), "max", "_start", True, block_lines
+    narrow = materialize(
+        narrow.select("file_name", "line_no", "_oc", (before == 0).alias("_starts"))
+    )
+    # A line that starts a record and ends outside quotes is a whole record.
+    single = F.col("_starts") & ~F.col("_oc")
+    singles = (
+        narrow.filter(single)
+        .select("file_name", "line_no")
+        .join(section, ["file_name", "line_no"])
+        .select("file_name", "line_no", F.col("line").alias("text"))
+    )
+    spans = narrow.filter(~single)
+    spans = running_aggregate(
+        spans, "file_name", "line_no", F.when(F.col("_starts"), F.col("line_no")), "max", "_start", True, block_lines
     )
-    single = starts & ~F.col("_oc")
-    singles = df.filter(single).select("file_name", "line_no", F.col("line").alias("text"))
     multi = (
-        df.filter(~single & F.col("_start").isNotNull())
+        spans.filter(F.col("_start").isNotNull())
+        .select("file_name", "line_no", "_start")
+        .join(section, ["file_name", "line_no"])
         .groupBy("file_name", F.col("_start").alias("line_no"))
         .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_ls"))
         .select("file_name", "line_no", F.array_join(F.transform("_ls", lambda x: x["line"]), "\n").alias("text"))
