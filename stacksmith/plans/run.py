@@ -16,10 +16,20 @@ from pyspark.sql import functions as F
 
 from stacksmith.plans import catalogue, grouping, items, patrons, reports
 from stacksmith.settings import MigrationSettings
+from stacksmith.sources.copy_text import write_copy_text
+from stacksmith.sources.export import write_export
 from stacksmith.sources.tables import TableSet
 
 DEFAULT = MigrationSettings()
 
+# Tables a full run publishes, in the order they are written.
+RUN_TABLES = (
+    "bibs", "merges", "marc_rejects", "fingerprint_exceptions", "incoming_holdings", "copies",
+    "call_numbers", "locations", "item_rejects", "item_duplicate_audit", "users", "cards",
+    "addresses", "patron_rejects", "checkout_requests", "report_rejects", "fines_report",
+    "metarecords", "metarecord_sources",
+)
+
 
 def _count(df: DataFrame, job: str, outcome) -> DataFrame:
     outcome = F.lit(outcome) if isinstance(outcome, str) else outcome
@@ -117,9 +127,19 @@ def migration_tables(t: TableSet, s: MigrationSettings = DEFAULT) -> dict[str, D
 def run_migration(spark: SparkSession, folder: str, out_base: str, s: MigrationSettings = DEFAULT) -> str:
     """Write every table of a full run to a new folder under ``out_base``; return the folder."""
     run_dir = f"{out_base.rstrip('/')}/run-{uuid.uuid4().hex}"
-    tables = migration_tables(TableSet(spark, folder), s)
+    t = TableSet(spark, folder)
+    tables = migration_tables(t, s)
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{run_dir}/{name}")
+    # Files for people and for the bulk loader, read back from the written tables.
+    written = {name: spark.read.parquet(f"{run_dir}/{name}") for name in tables}
+    write_export(written["item_rejects"], f"{run_dir}/exports/item_rejects")
+    write_export(items.no_barcode_items(t["holdings_lines"], s), f"{run_dir}/exports/no_barcode_items")
+    reports.write_fines_report(written["fines_report"], f"{run_dir}/exports/fines_report")
+    write_copy_text(
+        written["incoming_holdings"], f"{run_dir}/exports/holdings", items.HOLDINGS_FIELDS, ["hseq"],
+        catalogue.HOLDINGS_PREAMBLE,
+    )
     spark.createDataFrame([(name,) for name in tables], "table string").coalesce(1).write.mode(
         "errorifexists"
     ).json(f"{run_dir}/_COMPLETE")

@@ -428,7 +428,6 @@ def migration_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def library_migration_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole migration into a new run folder; rows per published table."""
-    t = _tables(spark, folder)
+    configure(spark)
     run_dir = run.run_migration(spark, folder, scratch_path(spark, "migration"))
-    names = list(run.migration_tables(t).keys())
-    return run.run_manifest(spark, run_dir, names)
+    return run.run_manifest(spark, run_dir, list(run.RUN_TABLES))
