@@ -13,7 +13,7 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def _c(c: Column | str) -> Column:
@@ -90,20 +90,24 @@ def rewrite_subfield(datafields: Column | str, tag: str, code: str, fn) -> Colum
     )
 
 
-@F.pandas_udf(StringType())
-def nfc(values: pd.Series) -> pd.Series:
-    """Unicode NFC normalization (Spark has no built-in for it)."""
-    return values.str.normalize("NFC")
+@F.pandas_udf(StructType([StructField(n, StringType()) for n in ("title", "author", "isbn")]))
+def nfc_parts(title: pd.Series, author: pd.Series, isbn: pd.Series) -> pd.DataFrame:
+    """Unicode NFC of the three key parts (Spark has no built-in for it)."""
+    return pd.DataFrame({
+        "title": title.str.normalize("NFC"),
+        "author": author.str.normalize("NFC"),
+        "isbn": isbn.str.normalize("NFC"),
+    })
 
 
-def match_text(c: Column) -> Column:
-    """Text reduced for matching: NFC, lower case, letters and digits only; NULL is ''."""
-    return F.regexp_replace(F.lower(nfc(F.coalesce(c, F.lit("")))), r"[^\p{L}\p{N}]", "")
+def reduce_text(c: Column) -> Column:
+    """Lower case, letters and digits only."""
+    return F.regexp_replace(F.lower(c), r"[^\p{L}\p{N}]", "")
 
 
 def match_key(datafields: Column | str) -> tuple[Column, Column]:
-    """(title part, whole key): parts from 245$a, 100$a and 020$a joined by '|'."""
-    title = match_text(first_subfield(datafields, "245", "a"))
-    author = match_text(first_subfield(datafields, "100", "a"))
-    isbn = match_text(first_subfield(datafields, "020", "a"))
-    return title, F.concat_ws("|", title, author, isbn)
+    """(title part, whole key): NFC, lower-cased letters and digits of 245$a, 100$a
+    and 020$a ('' when absent), joined by '|'."""
+    parts = nfc_parts(*[F.coalesce(first_subfield(datafields, tag, "a"), F.lit("")) for tag in ("245", "100", "020")])
+    title = reduce_text(parts["title"])
+    return title, F.concat_ws("|", title, reduce_text(parts["author"]), reduce_text(parts["isbn"]))

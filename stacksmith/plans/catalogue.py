@@ -39,7 +39,7 @@ from stacksmith.operators.keys import assign_ids
 from stacksmith.operators.ranking import best_per_group
 from stacksmith.settings import MigrationSettings
 from stacksmith.sources.marc_binary import decode_marc, marc_faults
-from stacksmith.sources.marcxml import parse_marcxml, record_xml
+from stacksmith.sources.marcxml import record_xml, with_marcxml_record
 
 DEFAULT = MigrationSettings()
 RECORD = ["leader", "controlfields", "datafields"]
@@ -101,14 +101,7 @@ def incoming_fingerprint_rows(renumbered: DataFrame) -> DataFrame:
 
 def catalog_records(bibs: DataFrame) -> DataFrame:
     """Every bib with its MARCXML parsed: id, deleted, record columns and bad_xml."""
-    parsed = parse_marcxml("marc")
-    return bibs.select(
-        "id", "deleted", "tcn_source", "tcn_value",
-        parsed["leader"].alias("leader"),
-        parsed["controlfields"].alias("controlfields"),
-        parsed["datafields"].alias("datafields"),
-        parsed["bad_xml"].alias("bad_xml"),
-    )
+    return with_marcxml_record(bibs, "marc", ["id", "deleted", "tcn_source", "tcn_value"])
 
 
 def stamp_ids(records: DataFrame) -> DataFrame:
@@ -118,21 +111,26 @@ def stamp_ids(records: DataFrame) -> DataFrame:
 
 
 def incumbent_fingerprint_rows(bibs: DataFrame) -> DataFrame:
-    """(id, key, quality, reason) of live catalogue records."""
+    """(id, key, quality, reason) of live catalogue records.
+
+    One projection covers good and broken records alike (reason 'bad_xml'),
+    so no filter on the parsed XML is pushed below the scan's spreading.
+    """
     live = catalog_records(bibs.filter(~F.col("deleted")))
-    good = live.filter(~F.col("bad_xml")).withColumn("_quality", F.size("datafields"))
-    stamped = stamp_ids(good)
+    stamped = stamp_ids(live.withColumn("_quality", F.size("datafields")))
     stamped = stamped.withColumn(
         "_stamped_id",
         F.try_element_at(subfield_values(F.try_element_at(fields_with_tag("datafields", "901"), F.lit(1)), "c"),
                          F.lit(1)).cast("bigint"),
     )
-    rows = _fingerprint(stamped, "_stamped_id", F.col("_quality"))
-    bad = live.filter(F.col("bad_xml")).select(
-        "id", F.lit(None).cast("string").alias("key"), F.lit(None).cast("int").alias("quality"),
-        F.lit("bad_xml").alias("reason"),
+    title, key = match_key("datafields")
+    bad = F.col("bad_xml")
+    return stamped.select(
+        F.when(bad, F.col("id")).otherwise(F.col("_stamped_id")).alias("id"),
+        F.when(~bad, key).alias("key"),
+        F.when(~bad, F.col("_quality")).cast("int").alias("quality"),
+        F.when(bad, "bad_xml").when(title == "", "no_title").alias("reason"),
     )
-    return rows.unionByName(bad)
 
 
 def fingerprints(rows: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Parsing uses Spark's ``from_xml`` with a fixed schema, so tags, codes and
 indicators stay strings (no inference turns ``001`` into ``1``).  The XML
-reader drops text that is only white space; spaces inside text nodes are
-therefore swapped for a private-use character before parsing and swapped
-back after, so values keep every space.
+reader turns text that is only white space into NULL, so such text gets a
+leading private-use character before parsing that is removed after, and
+values keep every space.
 
 Serializing builds the XML text with string functions; values are escaped
 and line breaks written as character references, so each record is one
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MARC_NAMESPACE = "http://www.loc.gov/MARC21/slim"
-_SPACE_STANDIN = "\ue000"  # private-use character standing in for a space
+_SPACE_STANDIN = "\ue000"  # private-use character marking white-space-only text
 _XML_SCHEMA = (
     "leader string, "
     "controlfield array<struct<_tag:string,_VALUE:string>>, "
@@ -34,19 +34,16 @@ _XML_OPTIONS = {
 
 
 def _restore(c: Column) -> Column:
-    return F.replace(c, F.lit(_SPACE_STANDIN), F.lit(" "))
+    return F.regexp_replace(c, "^" + _SPACE_STANDIN, "")
 
 
-def parse_marcxml(xml: Column | str) -> Column:
-    """A MARCXML ``record`` element as ``struct<leader, controlfields, datafields, bad_xml>``.
+def _xml_struct(xml: Column) -> Column:
+    # Text that is only white space would read as NULL: mark it with a leading stand-in.
+    protected = F.regexp_replace(xml, r">([ \t\r\n]+)<", ">" + _SPACE_STANDIN + "$1<")
+    return F.from_xml(protected, _XML_SCHEMA, _XML_OPTIONS)
 
-    ``bad_xml`` is true, and the record fields NULL, when the text is not
-    well-formed XML.
-    """
-    xml = F.col(xml) if isinstance(xml, str) else xml
-    # A space followed by text up to the next '<' lies in a text node, not in markup.
-    protected = F.regexp_replace(xml, r" (?=[^<>]*<)", _SPACE_STANDIN)
-    parsed = F.from_xml(protected, _XML_SCHEMA, _XML_OPTIONS)
+
+def _record_from_struct(parsed: Column, xml: Column) -> Column:
     bad = parsed.isNull() | parsed["_corrupt_record"].isNotNull() | xml.isNull()
     controls = F.transform(
         parsed["controlfield"],
@@ -74,6 +71,28 @@ def parse_marcxml(xml: Column | str) -> Column:
     )
 
 
+def parse_marcxml(xml: Column | str) -> Column:
+    """A MARCXML ``record`` element as ``struct<leader, controlfields, datafields, bad_xml>``.
+
+    ``bad_xml`` is true, and the record fields NULL, when the text is not
+    well-formed XML.  Prefer ``with_marcxml_record`` on DataFrames: it parses
+    each document once however many fields are read.
+    """
+    xml = F.col(xml) if isinstance(xml, str) else xml
+    return _record_from_struct(_xml_struct(xml), xml)
+
+
+def with_marcxml_record(df: DataFrame, xml_col: str, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus leader, controlfields, datafields and bad_xml parsed from ``xml_col``.
+
+    The XML is parsed in one projection and the nested fields are built in
+    the next, so the parser runs once per row.
+    """
+    parsed = df.select(*keep, F.col(xml_col).isNull().alias("_no_xml"), _xml_struct(F.col(xml_col)).alias("_x"))
+    rec = _record_from_struct(F.col("_x"), F.when(~F.col("_no_xml"), F.lit("")))
+    return parsed.select(*keep, rec.alias("_r")).select(*keep, "_r.*")
+
+
 def _escape(c: Column, attribute: bool = False) -> Column:
     c = F.replace(c, F.lit("&"), F.lit("&amp;"))
     c = F.replace(c, F.lit("<"), F.lit("&lt;"))
@@ -166,10 +185,4 @@ def read_marcxml(spark: SparkSession, path: str) -> DataFrame:
     """Records of a MARCXML collection written one record per line."""
     lines = spark.read.text(path)
     records = lines.filter(F.col("value").startswith("<record"))
-    parsed = parse_marcxml(F.col("value"))
-    return records.select(
-        parsed["leader"].alias("leader"),
-        parsed["controlfields"].alias("controlfields"),
-        parsed["datafields"].alias("datafields"),
-        parsed["bad_xml"].alias("bad_xml"),
-    )
+    return with_marcxml_record(records, "value", [])

@@ -26,6 +26,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+# Tables whose rows carry text that jobs parse row by row (XML, binary MARC,
+# delimited lines); their scans are spread over every core.
+ROW_PARSED = ("marc_records", "bibs", "holdings_lines", "export_lines")
+
+
+def spread(df: DataFrame, min_partitions: int) -> DataFrame:
+    """Spread a scan that yields fewer than ``min_partitions`` partitions.
+
+    A snapshot stored as one large row group is read by one task; the
+    parsing that follows would then use one core.  Large inputs already
+    yield many splits and pass through unchanged.
+    """
+    if df.rdd.getNumPartitions() >= min_partitions:
+        return df
+    return df.repartition(min_partitions)
+
+
 class TableSet:
     """Lazily opened snapshots of one folder, read once per name.
 
@@ -41,5 +58,8 @@ class TableSet:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.folder, name)
+            df = read_table(self.spark, self.folder, name)
+            if name in ROW_PARSED:
+                df = spread(df, self.spark.sparkContext.defaultParallelism)
+            self._cache[name] = df
         return self._cache[name]
