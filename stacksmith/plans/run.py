@@ -42,9 +42,6 @@ def reject_summary(t: TableSet, s: MigrationSettings = DEFAULT) -> DataFrame:
     """(job, outcome, n): records read, kept and set aside per reason, for every job."""
     holdings_read = t["holdings_lines"].filter(F.col("line_no") > s.holdings_preamble_lines)
     screened = items.screen(items.parse_holdings(t["holdings_lines"], s), s)
-    published = items.migrated_items(
-        t["holdings_lines"], t["location_map"], t["merges"], t["bibs"], t["circ_modifiers"], s
-    )
     load = catalogue.CatalogueLoad(t["marc_records"], t["bibs"], s)
     patron_records = patrons.patron_records(t["export_lines"])
     migrated = patrons.migrated_patrons(t["export_lines"], t["profile_map"], t["profiles"], s)
@@ -58,7 +55,7 @@ def reject_summary(t: TableSet, s: MigrationSettings = DEFAULT) -> DataFrame:
     exceptions = catalogue.fingerprint_exceptions(load.incumbent_rows, load.incoming_rows)
     parts = [
         _count(holdings_read, "items", "read"),
-        _count(published, "items", "published"),
+        _count(item_table.filter(F.col("circ_lib") == s.library), "items", "published"),
         _count(items.item_rejects(screened), "items", F.col("reason")),
         _count(t["marc_records"], "catalogue", "read"),
         _count(load.renumbered, "catalogue", "loaded"),

@@ -42,3 +42,13 @@ def test_publish_keeps_other_libraries(spark, sf001):
     assert table.filter("circ_lib <> 105").count() == others
     assert table.filter("circ_lib = 105").count() == queries.migrate_items(spark, sf001).count()
     assert table.select("id").distinct().count() == table.count()
+
+
+def test_reject_summary_reconciles(spark, sf001):
+    from stacksmith.plans.run import reject_summary
+    from stacksmith.sources.tables import TableSet
+
+    counts = {(r.job, r.outcome): r.n for r in reject_summary(TableSet(spark, sf001)).collect()}
+    for job in ("items", "catalogue", "patrons"):
+        rest = sum(n for (j, o), n in counts.items() if j == job and o != "read")
+        assert counts[(job, "read")] == rest
