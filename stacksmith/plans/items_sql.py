@@ -69,3 +69,21 @@ SELECT s.file_name, s.line_no, s.hseq, s.barcode, c.id AS copy_id, c.circ_lib
 FROM staged s JOIN copies c ON c.barcode = s.barcode AND NOT c.deleted
 WHERE s.barcode IS NOT NULL AND s.barcode <> ''
 """
+
+ORPHAN_HOLDINGS_SQL = f"""
+WITH {_DATA_LINES},
+m AS (SELECT DISTINCT lead, sub FROM merges),
+l AS (
+  SELECT file_name, line_no, CAST(p[2] AS BIGINT) AS hseq, CAST(p[1] AS BIGINT) AS egid
+  FROM lines WHERE ok
+),
+r AS (SELECT l.file_name, l.line_no, l.hseq, coalesce(m.lead, l.egid) AS egid FROM l LEFT JOIN m ON l.egid = m.sub)
+SELECT file_name, line_no, hseq, egid,
+       CASE WHEN egid = -1 THEN 'no_bib' ELSE 'unknown_bib' END AS reason
+FROM r WHERE egid = -1 OR egid NOT IN (SELECT id FROM bibs)
+"""
+
+RETIRE_MERGED_BIBS_SQL = """
+SELECT id, deleted AS was_deleted, deleted OR id IN (SELECT sub FROM merges) AS deleted
+FROM bibs
+"""

@@ -13,6 +13,8 @@ CASES = [
     ("duplicate_barcode_counts", sql.DUPLICATE_BARCODE_COUNTS_SQL),
     ("location_label_fold", sql.LOCATION_LABEL_FOLD_SQL),
     ("barcode_collisions", sql.BARCODE_COLLISIONS_SQL),
+    ("orphan_holdings", sql.ORPHAN_HOLDINGS_SQL),
+    ("retire_merged_bibs", sql.RETIRE_MERGED_BIBS_SQL),
 ]
 
 
