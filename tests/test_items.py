@@ -15,6 +15,23 @@ CASES = [
     ("barcode_collisions", sql.BARCODE_COLLISIONS_SQL),
     ("orphan_holdings", sql.ORPHAN_HOLDINGS_SQL),
     ("retire_merged_bibs", sql.RETIRE_MERGED_BIBS_SQL),
+    ("item_rejects", sql.ITEM_REJECTS_SQL),
+    ("item_duplicate_audit", sql.ITEM_DUPLICATE_AUDIT_SQL),
+    ("migrate_items", sql.MIGRATE_ITEMS_SQL),
+    ("item_locations", sql.ITEM_LOCATIONS_SQL),
+    ("item_call_numbers", sql.ITEM_CALL_NUMBERS_SQL),
+    ("orphan_call_numbers", sql.ORPHAN_CALL_NUMBERS_SQL),
+    ("stage_items", sql.STAGE_ITEMS_SQL),
+    ("holdings_price_parse", sql.HOLDINGS_PRICE_PARSE_SQL),
+    ("holdings_date_parse", sql.HOLDINGS_DATE_PARSE_SQL),
+    ("location_mapping_audit", sql.LOCATION_MAPPING_AUDIT_SQL),
+    ("remap_merged_holdings", sql.REMAP_MERGED_HOLDINGS_SQL),
+    ("no_barcode_items_export", sql.NO_BARCODE_ITEMS_EXPORT_SQL),
+    ("circ_modifier_canonical", sql.CIRC_MODIFIER_CANONICAL_SQL),
+    ("location_map_check", sql.LOCATION_MAP_CHECK_SQL),
+    ("lookup_uniqueness_audit", sql.LOOKUP_UNIQUENESS_AUDIT_SQL),
+    ("merge_chain_audit", sql.MERGE_CHAIN_AUDIT_SQL),
+    ("used_control_numbers", sql.USED_CONTROL_NUMBERS_SQL),
 ]
 
 
