@@ -33,15 +33,28 @@ def duplicate_rows(df: DataFrame, keys: Sequence[str], out: str = "n") -> DataFr
     return df.join(duplicate_counts(df, keys, out), list(keys), "inner")
 
 
-def drop_duplicate_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split rows into (kept, removed): every row of a repeated key is removed.
-
-    Rows with a NULL key are always kept.
+def drop_duplicate_keys(
+    df: DataFrame, keys: Sequence[str], keep: str = "none", order: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Split rows into (kept, removed) by repeated keys; NULL keys are always kept.
+
+    ``keep='none'`` removes every row of a repeated key.  ``keep='first'``
+    keeps the first row of each repeated key under ``order`` (a total
+    order), chosen by a partial aggregate rather than a window.
     """
     dups = duplicate_counts(df, keys).select(*keys)
-    kept = df.join(dups, list(keys), "left_anti")
-    removed = df.join(dups, list(keys), "left_semi")
-    return kept, removed
+    if keep == "none":
+        return df.join(dups, list(keys), "left_anti"), df.join(dups, list(keys), "left_semi")
+    if keep != "first" or not order:
+        raise ValueError("keep must be 'none', or 'first' with an order")
+    rows = df.join(dups, list(keys), "left_semi")
+    firsts = rows.groupBy(*keys).agg(F.min(F.struct(*order)).alias("_first"))
+    marked = rows.join(firsts, list(keys)).withColumn(
+        "_is_first", F.struct(*order) == F.col("_first")
+    )
+    first_rows = marked.filter("_is_first").drop("_first", "_is_first")
+    others = marked.filter(~F.col("_is_first")).drop("_first", "_is_first")
+    return df.join(dups, list(keys), "left_anti").unionByName(first_rows), others
 
 
 def repeated_keys(df: DataFrame, key: Column, spellings: Column | None = None) -> DataFrame:

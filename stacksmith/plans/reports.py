@@ -112,12 +112,16 @@ def checkout_requests(loans: DataFrame, cards: DataFrame, items: DataFrame,
 
 
 def write_fines_report(report: DataFrame, path: str) -> None:
-    """Write the report texts, concatenated in file and line order, as one text dataset."""
+    """Write the report texts, concatenated in file and line order, as ordered text parts.
+
+    Every text ends with a line feed; the writer adds one after each row, so
+    the last line feed of each text is left for it to write.
+    """
     n = int(report.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         report.repartitionByRange(n, "file_name", "line_no")
         .sortWithinPartitions("file_name", "line_no")
-        .select("text")
-        .write.option("lineSep", "")
+        .select(F.expr("substring(text, 1, length(text) - 1)").alias("text"))
+        .write.mode("errorifexists")
         .text(path)
     )

@@ -18,6 +18,7 @@ from stacksmith.plans import catalogue, grouping, items, patrons, reports
 from stacksmith.settings import MigrationSettings
 from stacksmith.sources.copy_text import write_copy_text
 from stacksmith.sources.export import write_export
+from stacksmith.sources.marcxml import write_marcxml
 from stacksmith.sources.tables import TableSet
 
 DEFAULT = MigrationSettings()
@@ -137,6 +138,18 @@ def run_migration(spark: SparkSession, folder: str, out_base: str, s: MigrationS
         written["incoming_holdings"], f"{run_dir}/exports/holdings", items.HOLDINGS_FIELDS, ["hseq"],
         catalogue.HOLDINGS_PREAMBLE,
     )
+    write_copy_text(written["merges"], f"{run_dir}/exports/merge_file", ["lead", "sub"], ["sub"])
+    load = catalogue.CatalogueLoad(t["marc_records"], t["bibs"], s)
+    write_copy_text(
+        load.combined, f"{run_dir}/exports/fingerprint_file", ["key", "id", "quality", "source"], ["key", "id"],
+        descending=True,
+    )
+    load.renumbered.select("new_id", "old_id", "file_name", "record_no").write.parquet(f"{run_dir}/exports/id_map")
+    write_marcxml(load.stripped, f"{run_dir}/exports/incoming_marcxml", ["new_id"])
+    stamped = catalogue.stamp_ids(
+        catalogue.catalog_records(load.prior_bibs.filter(~F.col("deleted"))).filter(~F.col("bad_xml"))
+    )
+    write_marcxml(stamped, f"{run_dir}/exports/incumbent_marcxml", ["id"])
     spark.createDataFrame([(name,) for name in tables], "table string").coalesce(1).write.mode(
         "errorifexists"
     ).json(f"{run_dir}/_COMPLETE")

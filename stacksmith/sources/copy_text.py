@@ -56,11 +56,13 @@ def write_copy_text(
     fields: Sequence[str],
     order: Sequence[str],
     preamble: Sequence[str] = (),
+    descending: bool = False,
 ) -> None:
     """Write bulk-copy text: the preamble lines, then one line per row in ``order``.
 
     Rows are range partitioned and sorted, so the part files, read in name
-    order, hold the lines in ``order``; the preamble goes in the first part.
+    order, hold the lines in ``order`` (reversed with ``descending``); the
+    preamble goes in the first part.
     """
     spark: SparkSession = df.sparkSession
     body = copy_text_line(df, fields).select(F.lit(len(preamble)).alias("_section"), *order, "line")
@@ -68,7 +70,7 @@ def write_copy_text(
         [(i, text) for i, text in enumerate(preamble)], "_section int, line string"
     )
     head = head.select("_section", *[F.lit(None).cast(body.schema[c].dataType).alias(c) for c in order], "line")
-    sort_cols = ["_section", *order]
+    sort_cols = [F.col("_section").asc()] + [F.col(c).desc() if descending else F.col(c).asc() for c in order]
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
         head.unionByName(body)

@@ -48,3 +48,10 @@ def test_running_aggregate_crosses_blocks(spark):
     out = running_aggregate(df, "file", "n", F.when(F.col("flag"), F.col("n")), "max", "m", False, block_lines=4)
     got = {(r.file, r.n): r.m for r in out.collect()}
     assert got[("f", 1)] is None and got[("f", 10)] == 9 and got[("f", 13)] == 12
+
+
+def test_keep_first_of_repeated_keys(spark):
+    df = spark.createDataFrame([("A", 2), ("A", 1), ("B", 3), (None, 4), (None, 5)], "barcode string, n int")
+    kept, removed = drop_duplicate_keys(df, ["barcode"], keep="first", order=["n"])
+    assert sorted((r.barcode or "", r.n) for r in kept.collect()) == [("", 4), ("", 5), ("A", 1), ("B", 3)]
+    assert [(r.barcode, r.n) for r in removed.collect()] == [("A", 2)]
