@@ -37,6 +37,7 @@ from stacksmith.functions.marc import (
 from stacksmith.operators.dedupe import assert_unique
 from stacksmith.operators.keys import assign_ids
 from stacksmith.operators.ranking import best_per_group
+from stacksmith.session import materialize
 from stacksmith.settings import MigrationSettings
 from stacksmith.sources.marc_binary import decode_marc, marc_faults
 from stacksmith.sources.marcxml import record_xml, with_marcxml_record
@@ -302,13 +303,16 @@ class CatalogueLoad:
         """Catalogue rows not appended by an earlier run of this load."""
         return self.bibs.filter(F.col("id") < self.settings.first_new_bib_id)
 
+    # Fingerprint rows are narrow and feed several branches (keys, exceptions,
+    # matching); storing them once keeps the XML parse and the NFC step from
+    # running again for each branch or inside a pushed-down filter.
     @property
     def incumbent_rows(self) -> DataFrame:
-        return self._get("incumbent_rows", lambda: incumbent_fingerprint_rows(self.prior_bibs))
+        return self._get("incumbent_rows", lambda: materialize(incumbent_fingerprint_rows(self.prior_bibs)))
 
     @property
     def incoming_rows(self) -> DataFrame:
-        return self._get("incoming_rows", lambda: incoming_fingerprint_rows(self.renumbered))
+        return self._get("incoming_rows", lambda: materialize(incoming_fingerprint_rows(self.renumbered)))
 
     @property
     def combined(self) -> DataFrame:

@@ -39,6 +39,7 @@ from stacksmith.operators.link import (
     fold_key,
     remap_merged,
 )
+from stacksmith.session import materialize
 from stacksmith.settings import MigrationSettings
 from stacksmith.sources.copy_text import parse_copy_lines
 
@@ -167,10 +168,19 @@ def migrated_items(
     circ_modifiers: DataFrame,
     s: MigrationSettings = DEFAULT,
     keep_position: bool = False,
+    id_start: int | None = None,
 ) -> DataFrame:
-    """The items the migration publishes, one per remaining holdings line."""
+    """The items the migration publishes, one per remaining holdings line.
+
+    With ``id_start`` every data line (set-aside ones included) is numbered
+    from it in file order before screening, and published items keep their
+    line's number as ``id``.
+    """
     check_circ_modifiers(circ_modifiers)
-    screened = screen(parse_holdings(holdings_lines, s), s)
+    parsed = parse_holdings(holdings_lines, s)
+    if id_start is not None:
+        parsed = assign_ids(parsed, ["file_name", "line_no"], id_start)
+    screened = screen(parsed, s)
     lines = published_lines(screened)
     lines = map_locations(lines, location_map)
     lines = canonicalize_code(lines, "map_circ_mod", bounded_broadcast(circ_modifiers), out="circ_modifier")
@@ -190,6 +200,8 @@ def migrated_items(
     ]
     if keep_position:
         cols = ["file_name", "line_no", linked.alias("linked"), "call_num"] + cols
+    if id_start is not None:
+        cols = ["id"] + cols
     return lines.select(*cols)
 
 
@@ -244,17 +256,10 @@ def other_library_copies(copies: DataFrame, s: MigrationSettings = DEFAULT) -> D
     return copies.filter(~F.coalesce(F.col("circ_lib") == s.library, F.lit(False)))
 
 
-def line_ranks(holdings_lines: DataFrame, start: int, s: MigrationSettings = DEFAULT) -> DataFrame:
-    """``(file_name, line_no, id)``: ids in file order over every data line."""
-    data = holdings_lines.filter(F.col("line_no") > s.holdings_preamble_lines).select("file_name", "line_no")
-    return assign_ids(data, ["file_name", "line_no"], start)
-
-
 def stage_items(holdings_lines: DataFrame, copies: DataFrame, s: MigrationSettings = DEFAULT) -> DataFrame:
     """The wide staging table: raw legacy columns plus every target column at its default."""
     start = next_id(other_library_copies(copies, s), "id", default_start=1)
-    ranks = line_ranks(holdings_lines, start, s)
-    parsed = well_formed(parse_holdings(holdings_lines, s)).join(ranks, ["file_name", "line_no"])
+    parsed = well_formed(assign_ids(parse_holdings(holdings_lines, s), ["file_name", "line_no"], start))
     load_time = F.to_timestamp(F.lit(s.load_time_utc))
     return parsed.select(
         "id",
@@ -297,15 +302,18 @@ def publish_items(
     Returns ``(items, call_numbers, locations)``.
     """
     kept = other_library_copies(copies, s)
-    items = migrated_items(holdings_lines, location_map, merges, bibs, circ_modifiers, s, keep_position=True)
+    # The items feed three branches (call numbers, locations, the table), so they are stored once.
+    items = materialize(migrated_items(
+        holdings_lines, location_map, merges, bibs, circ_modifiers, s, keep_position=True,
+        id_start=next_id(kept, "id", default_start=1),
+    ))
     call_numbers = item_call_numbers(items, copies, s)
     locations = shelf_location_ids(items, copies)
-    ranks = line_ranks(holdings_lines, next_id(kept, "id", default_start=1), s)
     cn = call_numbers.select(
         F.col("label").alias("_label"), F.col("record").alias("_record"), F.col("id").alias("_cn")
     )
     new = (
-        items.join(ranks, ["file_name", "line_no"])
+        items
         .join(cn, (F.col("call_label") == F.col("_label")) & (F.col("egid") == F.col("_record")), "left")
         .join(locations, "shelf", "left")
     )
