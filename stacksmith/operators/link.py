@@ -62,7 +62,7 @@ def canonicalize_code(df: DataFrame, col: str, codes: DataFrame, out: str | None
                       matched: str | None = None) -> DataFrame:
     """Respell ``col`` as the code equal to it ignoring case; a miss stays unchanged."""
     out = out or col
-    joined = df.join(F.broadcast(canonical_codes(codes)), F.upper(F.col(col)) == F.col("_fold"), "left")
+    joined = df.join(bounded_broadcast(canonical_codes(codes)), F.upper(F.col(col)) == F.col("_fold"), "left")
     if matched:
         joined = joined.withColumn(matched, F.col("_code").isNotNull())
     return joined.withColumn(out, F.coalesce(F.col("_code"), F.col(col))).drop("_fold", "_code")

@@ -183,7 +183,7 @@ def migrated_items(
     screened = screen(parsed, s)
     lines = published_lines(screened)
     lines = map_locations(lines, location_map)
-    lines = canonicalize_code(lines, "map_circ_mod", bounded_broadcast(circ_modifiers), out="circ_modifier")
+    lines = canonicalize_code(lines, "map_circ_mod", circ_modifiers, out="circ_modifier")
     lines = remap_merged(lines, "egid", merges)
     lines = flag_existing(lines, "egid", bibs, "id", "_bib_exists")
     linked = (F.col("egid") != -1) & F.col("_bib_exists")

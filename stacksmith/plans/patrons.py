@@ -113,9 +113,15 @@ def resolve_profiles(patrons: DataFrame, profile_map: DataFrame, profiles: DataF
 
 
 def migrated_patrons(export_lines: DataFrame, profile_map: DataFrame, profiles: DataFrame,
-                     s: MigrationSettings = DEFAULT) -> DataFrame:
-    """Migrated records with ``k``, their rank in file order, and the resolved profile."""
-    records = patron_records(export_lines).filter(F.col("reason").isNull())
+                     s: MigrationSettings = DEFAULT, records: DataFrame | None = None) -> DataFrame:
+    """Migrated records with ``k``, their rank in file order, and the resolved profile.
+
+    ``records`` may pass in the result of ``patron_records`` when it is
+    already at hand.
+    """
+    if records is None:
+        records = patron_records(export_lines)
+    records = records.filter(F.col("reason").isNull())
     patrons = _with_fields(records, s).drop("profile")
     patrons = resolve_profiles(patrons, profile_map, profiles, s)
     return assign_ids(patrons, ["file_name", "line_no"], 1, out="k")

@@ -32,11 +32,40 @@ def report_records(export_lines: DataFrame, prefix: str, columns: list[str]) ->
     return bind_by_header(records, columns)
 
 
-def read_report(export_lines: DataFrame, prefix: str, columns: list[str]) -> DataFrame:
-    records = report_records(export_lines, prefix, columns)
+def read_report(export_lines: DataFrame, prefix: str, columns: list[str],
+                records: DataFrame | None = None) -> DataFrame:
+    """Records whose field count equals their header's, bound by name."""
+    if records is None:
+        records = report_records(export_lines, prefix, columns)
     return records.filter(F.col("n_fields") == F.col("header_fields")).select("file_name", "line_no", *columns)
 
 
+def parse_rejects(records: DataFrame, report: str) -> DataFrame:
+    """Records of one report whose field count differs from their header."""
+    bad = records.filter(F.col("n_fields") != F.col("header_fields"))
+    return bad.select(F.lit(report).alias("report"), "file_name", "line_no", "n_fields", F.col("text").alias("raw"))
+
+
+class ReportReading:
+    """The loan and fine reports read once and shared by every consumer."""
+
+    def __init__(self, export_lines: DataFrame):
+        self.loan_records = report_records(export_lines, LOAN_PREFIX, LOAN_COLUMNS)
+        self.fine_records = report_records(export_lines, FINE_PREFIX, FINE_COLUMNS)
+
+    @property
+    def loans(self) -> DataFrame:
+        return read_report(None, LOAN_PREFIX, LOAN_COLUMNS, self.loan_records)
+
+    @property
+    def fines(self) -> DataFrame:
+        return read_report(None, FINE_PREFIX, FINE_COLUMNS, self.fine_records)
+
+    @property
+    def rejects(self) -> DataFrame:
+        return parse_rejects(self.loan_records, "loans").unionByName(parse_rejects(self.fine_records, "fines"))
+
+
 def read_loan_report(export_lines: DataFrame) -> DataFrame:
     return read_report(export_lines, LOAN_PREFIX, LOAN_COLUMNS)
 
@@ -47,14 +76,7 @@ def read_fine_report(export_lines: DataFrame) -> DataFrame:
 
 def report_parse_rejects(export_lines: DataFrame) -> DataFrame:
     """Loan and fine records whose field count differs from their header."""
-    out = None
-    for report, prefix, columns in (("loans", LOAN_PREFIX, LOAN_COLUMNS), ("fines", FINE_PREFIX, FINE_COLUMNS)):
-        bad = report_records(export_lines, prefix, columns).filter(F.col("n_fields") != F.col("header_fields"))
-        part = bad.select(
-            F.lit(report).alias("report"), "file_name", "line_no", "n_fields", F.col("text").alias("raw")
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    return ReportReading(export_lines).rejects
 
 
 def loan_barcode(c, s: MigrationSettings = DEFAULT):

@@ -45,14 +45,17 @@ def reject_summary(t: TableSet, s: MigrationSettings = DEFAULT) -> DataFrame:
     screened = items.screen(items.parse_holdings(t["holdings_lines"], s), s)
     load = catalogue.CatalogueLoad(t["marc_records"], t["bibs"], s)
     patron_records = patrons.patron_records(t["export_lines"])
-    migrated = patrons.migrated_patrons(t["export_lines"], t["profile_map"], t["profiles"], s)
+    migrated = patrons.migrated_patrons(
+        t["export_lines"], t["profile_map"], t["profiles"], s, records=patron_records
+    )
     cards = patrons.cards(migrated)
     item_table, _, _ = items.publish_items(
         t["holdings_lines"], t["location_map"], t["merges"], t["bibs"], t["circ_modifiers"], t["copies"], s
     )
-    requests = reports.checkout_requests(reports.read_loan_report(t["export_lines"]), cards, item_table, s)
-    rejects = reports.report_parse_rejects(t["export_lines"])
-    fines = reports.fines_report(reports.read_fine_report(t["export_lines"]), s)
+    reading = reports.ReportReading(t["export_lines"])
+    requests = reports.checkout_requests(reading.loans, cards, item_table, s)
+    rejects = reading.rejects
+    fines = reports.fines_report(reading.fines, s)
     exceptions = catalogue.fingerprint_exceptions(load.incumbent_rows, load.incoming_rows)
     parts = [
         _count(holdings_read, "items", "read"),
@@ -92,9 +95,13 @@ def migration_tables(t: TableSet, s: MigrationSettings = DEFAULT) -> dict[str, D
     item_table, call_numbers, locations = items.publish_items(
         t["holdings_lines"], t["location_map"], all_merges, bibs_next, t["circ_modifiers"], t["copies"], s
     )
-    migrated = patrons.migrated_patrons(t["export_lines"], t["profile_map"], t["profiles"], s)
+    patron_records = patrons.patron_records(t["export_lines"])
+    migrated = patrons.migrated_patrons(
+        t["export_lines"], t["profile_map"], t["profiles"], s, records=patron_records
+    )
     cards = patrons.cards(migrated)
-    requests = reports.checkout_requests(reports.read_loan_report(t["export_lines"]), cards, item_table, s)
+    reading = reports.ReportReading(t["export_lines"])
+    requests = reports.checkout_requests(reading.loans, cards, item_table, s)
     new_groups = grouping.refresh_groups(bibs_next, t["metarecords"], t["metarecord_sources"])
     new_members = grouping.refresh_group_members(
         bibs_next, t["metarecords"], t["metarecord_sources"], new_groups
@@ -113,10 +120,12 @@ def migration_tables(t: TableSet, s: MigrationSettings = DEFAULT) -> dict[str, D
         "users": patrons.users(migrated, s),
         "cards": cards,
         "addresses": patrons.addresses(migrated),
-        "patron_rejects": patrons.patron_rejects(t["export_lines"]),
+        "patron_rejects": patron_records.filter(F.col("reason").isNotNull()).select(
+            "file_name", "line_no", "reason", F.col("text").alias("raw")
+        ),
         "checkout_requests": requests,
-        "report_rejects": reports.report_parse_rejects(t["export_lines"]),
-        "fines_report": reports.fines_report(reports.read_fine_report(t["export_lines"]), s),
+        "report_rejects": reading.rejects,
+        "fines_report": reports.fines_report(reading.fines, s),
         "metarecords": t["metarecords"].select("id", "fingerprint", "master_record").unionByName(new_groups),
         "metarecord_sources": t["metarecord_sources"].select("id", "metarecord", "source").unionByName(new_members),
     }
