@@ -65,3 +65,43 @@ def next_id(df: DataFrame, col: str, default_start: int = 1) -> int:
     """One past the highest value of ``col``, or ``default_start`` if empty."""
     top = df.agg(F.max(col)).first()[0]
     return default_start if top is None else int(top) + 1
+
+
+def assign_ids_by_position(
+    df: DataFrame, file_col: str, pos_col: str, start: int, out: str = "id"
+) -> DataFrame:
+    """Ids ``start, start+1, ...`` in order of (file, position), usually without a shuffle.
+
+    A per-file aggregate (count, lowest and highest position) gives each
+    file's offset.  In a file whose positions have no gaps, a row's id is
+    plain arithmetic on its position.  Rows of files with gaps are numbered
+    by ``assign_ids`` and shifted into their file's range.  ``(file,
+    position)`` must be unique.
+    """
+    stats = df.groupBy(file_col).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(pos_col).alias("_file_lo"), F.max(pos_col).alias("_hi")
+    )
+    files_before = Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)
+    dense = F.col("_n") == F.col("_hi") - F.col("_file_lo") + 1
+    stats = stats.select(
+        file_col,
+        "_file_lo",
+        dense.alias("_file_dense"),
+        F.coalesce(F.sum("_n").over(files_before), F.lit(0)).alias("_file_offset"),
+        F.coalesce(F.sum(F.when(~dense, F.col("_n"))).over(files_before), F.lit(0)).alias("_file_gap_offset"),
+    )
+    stats = materialize(stats)
+    from stacksmith.operators.link import bounded_broadcast
+
+    rows = df.join(bounded_broadcast(stats), file_col)
+    plain = rows.filter(F.col("_file_dense")).withColumn(
+        out, (F.lit(start) + F.col("_file_offset") + F.col(pos_col) - F.col("_file_lo")).cast("bigint")
+    )
+    gapped = rows.filter(~F.col("_file_dense"))
+    if stats.filter(~F.col("_file_dense")).isEmpty():
+        return plain.drop("_file_lo", "_file_dense", "_file_offset", "_file_gap_offset")
+    numbered = assign_ids(gapped, [file_col, pos_col], 0, out="_rank").withColumn(
+        out, (F.lit(start) + F.col("_file_offset") + F.col("_rank") - F.col("_file_gap_offset")).cast("bigint")
+    )
+    cols = [c for c in plain.columns if c not in ("_file_lo", "_file_dense", "_file_offset", "_file_gap_offset")]
+    return plain.select(*cols).unionByName(numbered.select(*cols))

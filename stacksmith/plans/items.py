@@ -30,7 +30,7 @@ from stacksmith.functions.cleanse import (
     trim_spaces,
 )
 from stacksmith.operators.dedupe import assert_unique, duplicate_counts, repeated_keys
-from stacksmith.operators.keys import assign_ids, next_id
+from stacksmith.operators.keys import assign_ids, assign_ids_by_position, next_id
 from stacksmith.operators.link import (
     bounded_broadcast,
     canonicalize_code,
@@ -179,7 +179,7 @@ def migrated_items(
     check_circ_modifiers(circ_modifiers)
     parsed = parse_holdings(holdings_lines, s)
     if id_start is not None:
-        parsed = assign_ids(parsed, ["file_name", "line_no"], id_start)
+        parsed = assign_ids_by_position(parsed, "file_name", "line_no", id_start)
     screened = screen(parsed, s)
     lines = published_lines(screened)
     lines = map_locations(lines, location_map)
@@ -259,7 +259,7 @@ def other_library_copies(copies: DataFrame, s: MigrationSettings = DEFAULT) -> D
 def stage_items(holdings_lines: DataFrame, copies: DataFrame, s: MigrationSettings = DEFAULT) -> DataFrame:
     """The wide staging table: raw legacy columns plus every target column at its default."""
     start = next_id(other_library_copies(copies, s), "id", default_start=1)
-    parsed = well_formed(assign_ids(parse_holdings(holdings_lines, s), ["file_name", "line_no"], start))
+    parsed = well_formed(assign_ids_by_position(parse_holdings(holdings_lines, s), "file_name", "line_no", start))
     load_time = F.to_timestamp(F.lit(s.load_time_utc))
     return parsed.select(
         "id",

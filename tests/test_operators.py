@@ -55,3 +55,15 @@ def test_keep_first_of_repeated_keys(spark):
     kept, removed = drop_duplicate_keys(df, ["barcode"], keep="first", order=["n"])
     assert sorted((r.barcode or "", r.n) for r in kept.collect()) == [("", 4), ("", 5), ("A", 1), ("B", 3)]
     assert [(r.barcode, r.n) for r in removed.collect()] == [("A", 2)]
+
+
+def test_ids_by_position_with_and_without_gaps(spark):
+    from stacksmith.operators.keys import assign_ids_by_position
+
+    rows = [("b", i) for i in range(4, 10)] + [("a", i) for i in (1, 2, 5, 9)] + [("c", i) for i in range(1, 4)]
+    df = spark.createDataFrame(rows, "f string, n bigint")
+    got = sorted((r.f, r.n, r.id) for r in assign_ids_by_position(df, "f", "n", 100).collect())
+    want = sorted(zip([r[0] for r in sorted(rows)], [r[1] for r in sorted(rows)], range(100, 113)))
+    assert got == want
+    dense = spark.createDataFrame([("x", i) for i in range(1, 6)], "f string, n bigint")
+    assert sorted(r.id for r in assign_ids_by_position(dense, "f", "n", 1).collect()) == [1, 2, 3, 4, 5]
