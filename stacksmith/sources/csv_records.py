@@ -9,8 +9,10 @@ its file, which is a running computation over lines:
   starts outside a quoted field and when it starts inside one; it either
   sets the state (``const``), keeps it, or flips it (``swap``);
 * the state before a line is the value set by the last ``const`` line,
-  flipped once per ``swap`` line since; both are running aggregates
-  (``stacksmith.operators.scan``), so no file is ever handled by one task;
+  flipped once per ``swap`` line since.  Lines are cut into blocks of
+  consecutive line numbers; the state is found inside each block with a
+  bounded window and carried between blocks through a small per-block
+  table, so no file is ever handled by one task, however large;
 * single-line records, the vast majority, need no grouping at all; only
   lines of multi-line records are gathered by their first line.
 
@@ -23,11 +25,12 @@ fields are literal.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stacksmith.operators.scan import DEFAULT_BLOCK_LINES, running_aggregate
-from stacksmith.session import materialize
+
+# Lines per block: a block is the largest unit one window task handles.
+DEFAULT_BLOCK_LINES = 1 << 20
 
 # One unit of quoted-field content on a physical line.
 _CONTENT = r'(?:[^"]|""|"(?=[^,"]))'
@@ -51,48 +54,93 @@ def assemble_records(
 
     Lines numbered below ``first_line`` (a banner) are skipped.  ``line_no``
     is the record's first line and ``text`` its lines joined by line feeds.
-    The running scans work on narrow rows (no text) and are checkpointed
-    between steps, so each step's plan starts from stored rows.
+
+    One pass over the lines, cut into blocks of ``block_lines`` line numbers:
+    inside a (file, block) window every line gets its quoting state and its
+    record start twice, once for each state the block may be entered in; a
+    small per-block table then resolves each block's entry state from the
+    blocks before it, and one join picks the right variant for every line.
     """
     section = lines.filter(F.col("line_no") >= first_line).select("file_name", "line_no", "line")
-    narrow = section.select(
+    oc = ~F.col("line").rlike(_CLOSED_FROM_CLOSED)  # open at the end if entered closed
+    oo = ~F.col("line").rlike(_CLOSED_FROM_OPEN)  # open at the end if entered open
+    df = section.select(
         "file_name",
         "line_no",
-        (~F.col("line").rlike(_CLOSED_FROM_CLOSED)).alias("_oc"),
-        (~F.col("line").rlike(_CLOSED_FROM_OPEN)).alias("_oo"),
+        "line",
+        F.floor(F.col("line_no") / F.lit(block_lines)).cast("bigint").alias("_blk"),
+        oc.alias("_oc"),
+        oo.alias("_oo"),
     )
-    is_swap = F.col("_oc") & ~F.col("_oo")
-    is_const = F.col("_oc") == F.col("_oo")
-    narrow = materialize(
-        running_aggregate(narrow, "file_name", "line_no", is_swap.cast("int"), "sum", "_swaps", True, block_lines)
+    swap = (F.col("_oc") & ~F.col("_oo")).cast("int")
+    const = F.col("_oc") == F.col("_oo")
+    upto = Window.partitionBy("file_name", "_blk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("file_name", "_blk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    df = df.withColumn("_swap", swap).withColumn("_ls", F.sum("_swap").over(upto))
+    # A line that fixes the state: its position and the state it leaves, relative to swaps so far.
+    df = df.withColumn(
+        "_ckey",
+        F.when(const, F.col("line_no") * 2 + F.col("_oc").cast("int").bitwiseXOR((F.col("_ls") % 2).cast("int"))),
     )
-    const_key = F.when(
-        is_const,
-        F.col("line_no") * 2 + F.col("_oc").cast("int").bitwiseXOR((F.col("_swaps") % 2).cast("int")),
+    df = df.withColumn("_lc", F.max("_ckey").over(before))
+    swaps_before = ((F.col("_ls") - F.col("_swap")) % 2).cast("int")
+    fixed = F.col("_lc").isNotNull()
+    state_if = {
+        e: F.when(fixed, (F.col("_lc") % 2).cast("int").bitwiseXOR(swaps_before)).otherwise(
+            F.lit(e).bitwiseXOR(swaps_before)
+        )
+        for e in (0, 1)
+    }
+    for e in (0, 1):
+        df = df.withColumn(f"_start{e}", F.when(state_if[e] == 0, F.col("line_no")))
+        df = df.withColumn(f"_rs{e}", F.max(f"_start{e}").over(upto))
+    df = df.withColumn("_open0", state_if[0] == 1).withColumn("_open1", state_if[1] == 1)
+
+    blocks = df.groupBy("file_name", "_blk").agg(
+        F.sum("_swap").alias("_bs"),
+        F.max("_ckey").alias("_bkey_local"),
+        F.max("_start0").alias("_bmax0"),
+        F.max("_start1").alias("_bmax1"),
     )
-    narrow = running_aggregate(narrow, "file_name", "line_no", const_key, "max", "_last_const", False, block_lines)
-    before = (F.coalesce(F.col("_last_const") % 2, F.lit(0)).cast("int")).bitwiseXOR(
-        ((F.col("_swaps") - is_swap.cast("int")) % 2).cast("int")
+    # State after the block if it holds a fixing line, relative to swaps before the block.
+    block_end = (F.col("_bkey_local") % 2).cast("int").bitwiseXOR((F.col("_bs") % 2).cast("int"))
+    prior = Window.partitionBy("file_name").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    upto_blk = Window.partitionBy("file_name").orderBy("_blk").rowsBetween(Window.unboundedPreceding, 0)
+    blocks = blocks.withColumn("_ps", F.sum("_bs").over(upto_blk))
+    blocks = blocks.withColumn(
+        "_bkey",
+        F.when(
+            F.col("_bkey_local").isNotNull(),
+            F.col("_blk") * 2 + block_end.bitwiseXOR((F.col("_ps") % 2).cast("int")),
+        ),
     )
-    narrow = materialize(
-        narrow.select("file_name", "line_no", "_oc", (before == 0).alias("_starts"))
-    )
-    # A line that starts a record and ends outside quotes is a whole record.
-    single = F.col("_starts") & ~F.col("_oc")
-    singles = (
-        narrow.filter(single)
-        .select("file_name", "line_no")
-        .join(section, ["file_name", "line_no"])
-        .select("file_name", "line_no", F.col("line").alias("text"))
+    blocks = blocks.withColumn("_last_bkey", F.max("_bkey").over(prior))
+    entry = F.coalesce((F.col("_last_bkey") % 2).cast("int"), F.lit(0)).bitwiseXOR(
+        ((F.col("_ps") - F.col("_bs")) % 2).cast("int")
     )
-    spans = narrow.filter(~single)
-    spans = running_aggregate(
-        spans, "file_name", "line_no", F.when(F.col("_starts"), F.col("line_no")), "max", "_start", True, block_lines
+    blocks = blocks.withColumn("_entry", entry)
+    blocks = blocks.withColumn(
+        "_bmax", F.when(F.col("_entry") == 0, F.col("_bmax0")).otherwise(F.col("_bmax1"))
+    ).withColumn("_prior_start", F.max("_bmax").over(prior))
+    blocks = blocks.select("file_name", "_blk", "_entry", "_prior_start")
+
+    df = df.join(blocks, ["file_name", "_blk"])
+    entered0 = F.col("_entry") == 0
+    df = df.select(
+        "file_name",
+        "line_no",
+        "line",
+        "_oc",
+        F.when(entered0, F.col("_open0")).otherwise(F.col("_open1")).alias("_open_before"),
+        F.greatest(
+            F.col("_prior_start"), F.when(entered0, F.col("_rs0")).otherwise(F.col("_rs1"))
+        ).alias("_start"),
     )
+    # A line that starts a record and ends outside quotes is a whole record.
+    single = ~F.col("_open_before") & ~F.col("_oc")
+    singles = df.filter(single).select("file_name", "line_no", F.col("line").alias("text"))
     multi = (
-        spans.filter(F.col("_start").isNotNull())
-        .select("file_name", "line_no", "_start")
-        .join(section, ["file_name", "line_no"])
+        df.filter(~single & F.col("_start").isNotNull())
         .groupBy("file_name", F.col("_start").alias("line_no"))
         .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_ls"))
         .select("file_name", "line_no", F.array_join(F.transform("_ls", lambda x: x["line"]), "\n").alias("text"))

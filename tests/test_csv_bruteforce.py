@@ -125,3 +125,21 @@ def test_patron_export(spark, data_root, name):
     assert got_rows == want_rows
     got_rejects = Counter(tuple(r) for r in patrons.patron_rejects(lines).collect())
     assert got_rejects == want_rejects
+
+
+@pytest.mark.parametrize("block_lines", [1, 5, 64])
+def test_records_with_small_blocks(spark, data_root, block_lines):
+    from stacksmith.sources.csv_records import assemble_records
+
+    folder = _folder(data_root, "sf0.01")
+    lines = spark.read.parquet(f"{folder}/export_lines.parquet")
+    want = Counter()
+    for prefix, first in (("patrons/", 1), ("reports/", 2)):
+        for name, rows in files_of(folder, prefix).items():
+            for line_no, _, raw in scan_records([r for r in rows if r[0] >= first], first, False):
+                want[(name, line_no, raw)] += 1
+    got = Counter()
+    for prefix, first in (("patrons/", 1), ("reports/", 2)):
+        part = lines.filter(lines.file_name.startswith(prefix))
+        got.update(tuple(r) for r in assemble_records(part, first, block_lines).collect())
+    assert got == want

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from stacksmith.operators.dedupe import DuplicateKeyError, assert_unique, drop_duplicate_keys
 from stacksmith.operators.keys import assign_ids
 from stacksmith.operators.link import remap_merged
-from stacksmith.operators.scan import running_aggregate
 
 
 def test_ids_do_not_depend_on_partitioning(spark):
@@ -39,17 +38,6 @@ def test_remap_follows_one_hop(spark):
     assert got == [1, 2, 9]
 
 
-def test_running_aggregate_crosses_blocks(spark):
-    rows = [("f", i, i % 3 == 0) for i in range(1, 41)] + [("g", i, True) for i in range(1, 6)]
-    df = spark.createDataFrame(rows, "file string, n bigint, flag boolean")
-    out = running_aggregate(df, "file", "n", F.col("flag").cast("int"), "sum", "s", True, block_lines=4)
-    got = {(r.file, r.n): r.s for r in out.collect()}
-    assert got[("f", 40)] == 13 and got[("f", 3)] == 1 and got[("g", 5)] == 5
-    out = running_aggregate(df, "file", "n", F.when(F.col("flag"), F.col("n")), "max", "m", False, block_lines=4)
-    got = {(r.file, r.n): r.m for r in out.collect()}
-    assert got[("f", 1)] is None and got[("f", 10)] == 9 and got[("f", 13)] == 12
-
-
 def test_keep_first_of_repeated_keys(spark):
     df = spark.createDataFrame([("A", 2), ("A", 1), ("B", 3), (None, 4), (None, 5)], "barcode string, n int")
     kept, removed = drop_duplicate_keys(df, ["barcode"], keep="first", order=["n"])

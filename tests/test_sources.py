@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from stacksmith.sources.copy_text import parse_copy_lines
@@ -28,7 +29,8 @@ def test_copy_lines(spark):
                                                             (5, 6, None, False)]
 
 
-def test_csv_records_loose_quotes(spark):
+@pytest.mark.parametrize("block_lines", [1, 2, 3, 1 << 20])
+def test_csv_records_loose_quotes(spark, block_lines):
     # Made-up report lines for the test: a banner, a header, a quoted line
     # break, doubled quotes, a stray quote and a short row.
     text = [
@@ -42,7 +44,7 @@ def test_csv_records_loose_quotes(spark):
     ]
     physical = "\n".join(text).split("\n")
     df = lines_df(spark, "r.csv", physical)
-    recs = read_csv_records(df, first_line=2).orderBy("line_no").collect()
+    recs = read_csv_records(df, first_line=2, block_lines=block_lines).orderBy("line_no").collect()
     got = [(r.line_no, r.fields, r.is_header) for r in recs]
     assert got == [
         (2, ["A", "B", "C"], True),
