@@ -177,6 +177,8 @@ def migrated_items(
     line's number as ``id``.
     """
     check_circ_modifiers(circ_modifiers)
+    # A sub with two leads would give its lines two rows in the one-hop remap.
+    check_merge_conflicts(merges)
     parsed = parse_holdings(holdings_lines, s)
     if id_start is not None:
         parsed = assign_ids_by_position(parsed, "file_name", "line_no", id_start)
