@@ -133,12 +133,12 @@ def _id_text(c: Column) -> Column:
 
 def users(migrated: DataFrame, s: MigrationSettings = DEFAULT,
           initial_password: Callable[[Column], Column] = _id_text) -> DataFrame:
-    """User rows; ``initial_password`` maps the patron id to the first password."""
+    """User rows; the first password is ``initial_password`` of the settings' password column."""
     pid = F.col("patron_id").cast("string")
     return migrated.select(
         F.col("k").alias("id"),
         pid.alias("usrname"),
-        initial_password(F.col("patron_id")).alias("passwd"),
+        initial_password(F.col(s.initial_password_column)).alias("passwd"),
         pid.alias("ident_value"),
         "profile",
         "email",

@@ -83,14 +83,15 @@ def migration_tables(t: TableSet, s: MigrationSettings = DEFAULT) -> dict[str, D
     """Every output table of a full run, keyed by name."""
     load = catalogue.CatalogueLoad(t["marc_records"], t["bibs"], s)
     all_merges = t["merges"].select("lead", "sub").unionByName(load.matches.select("lead", "sub"))
-    loaded = t["bibs"].select("id", "deleted", "tcn_source", "tcn_value", "fingerprint", "quality").unionByName(
+    # Catalogue rows from an earlier run of this load are replaced by this run's entries.
+    cols = ["id", "deleted", "tcn_source", "tcn_value", "marc", "fingerprint", "quality"]
+    loaded = load.prior_bibs.select(*cols).unionByName(
         load.entries.select(
-            "id", "deleted", "tcn_source", "tcn_value",
+            "id", "deleted", "tcn_source", "tcn_value", "marc",
             F.lit(None).cast("string").alias("fingerprint"), F.lit(None).cast("int").alias("quality"),
         )
     )
-    bibs_next = items.retire_merged_bibs(loaded.filter(F.col("id") < s.first_new_bib_id).unionByName(
-        loaded.filter(F.col("id") >= s.first_new_bib_id)), all_merges).drop("was_deleted")
+    bibs_next = items.retire_merged_bibs(loaded, all_merges).drop("was_deleted").select(*cols)
     screened = items.screen(items.parse_holdings(t["holdings_lines"], s), s)
     item_table, call_numbers, locations = items.publish_items(
         t["holdings_lines"], t["location_map"], all_merges, bibs_next, t["circ_modifiers"], t["copies"], s
@@ -154,7 +155,16 @@ def run_migration(spark: SparkSession, folder: str, out_base: str, s: MigrationS
         descending=True,
     )
     load.renumbered.select("new_id", "old_id", "file_name", "record_no").write.parquet(f"{run_dir}/exports/id_map")
+    catalogue.load_set(load.renumbered, load.matches).write.parquet(f"{run_dir}/exports/load_set")
+    write_marcxml(load.renumbered, f"{run_dir}/exports/cleaned_marcxml", ["new_id"])
     write_marcxml(load.stripped, f"{run_dir}/exports/incoming_marcxml", ["new_id"])
+    for source, rows in (("incumbent", load.incumbent_rows), ("incoming", load.incoming_rows)):
+        write_copy_text(catalogue.fingerprints(rows), f"{run_dir}/exports/{source}_fingerprints",
+                        ["id", "key", "quality"], ["id"])
+        write_export(rows.filter(F.col("reason").isNotNull()).select("id", "reason"),
+                     f"{run_dir}/exports/{source}_fingerprint_exceptions")
+    write_export(written["checkout_requests"].filter(F.col("status") != "ok"),
+                 f"{run_dir}/exports/failed_checkouts")
     stamped = catalogue.stamp_ids(
         catalogue.catalog_records(load.prior_bibs.filter(~F.col("deleted"))).filter(~F.col("bad_xml"))
     )

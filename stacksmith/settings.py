@@ -21,6 +21,9 @@ class MigrationSettings:
     first_new_bib_id: first id given to incoming catalogue records; it
         exceeds every id in the shared catalogue.
     default_profile: patron group for unmapped legacy types.
+    initial_password_column: patron column whose text is the first password
+        (the patron id by default, which is guessable; 'password' keeps the
+        legacy PIN).
     """
 
     library: int = 105
@@ -46,6 +49,8 @@ class MigrationSettings:
     # Tags of the local and holdings data fields removed before loading.
     local_field_tags: tuple[str, ...] = ("852", "029", "049", "590", "949", "989", "999")
     generated_tcn_prefix: str = "gc"
+    # Column of the patron export whose text becomes a new user's first password.
+    initial_password_column: str = "patron_id"
     # Ordered substring replacements that fold related location names.
     location_folds: tuple[tuple[str, str], ...] = field(
         default=(
