@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stacksmith.functions.cleanse import compose_note, normalize_barcode
+from stacksmith.functions.cleanse import compose_note, normalize_barcode, parse_legacy_date, parse_price
 from stacksmith.operators.link import flag_existing
 from stacksmith.settings import MigrationSettings
 from stacksmith.sources.csv_records import bind_by_header, read_csv_records
@@ -147,3 +147,43 @@ def write_fines_report(report: DataFrame, path: str) -> None:
         .write.mode("errorifexists")
         .text(path)
     )
+
+
+def loan_date_audit(loans: DataFrame, s: MigrationSettings = DEFAULT) -> DataFrame:
+    """Each loan's dates read and checked before the loans are replayed.
+
+    ``checkout_time`` is TransDate read as ``yyyy-MM-dd HH:mm:ss``;
+    ``due_date`` is DateDue read in the legacy date layouts.  Flags: either
+    date unreadable, due before the checkout day, and overdue on the as-of
+    day.
+    """
+    checkout = F.try_to_timestamp(F.col("TransDate"), F.lit("yyyy-MM-dd HH:mm:ss"))
+    due = parse_legacy_date("DateDue")
+    return loans.select(
+        "file_name",
+        "line_no",
+        checkout.alias("checkout_time"),
+        due.alias("due_date"),
+        checkout.isNull().alias("bad_checkout"),
+        due.isNull().alias("bad_due"),
+        F.coalesce(due < F.to_date(checkout), F.lit(False)).alias("due_before_checkout"),
+        F.coalesce(due < F.lit(s.as_of), F.lit(False)).alias("overdue"),
+    )
+
+
+def fine_amounts(fines: DataFrame, s: MigrationSettings = DEFAULT) -> DataFrame:
+    """Each fine's amount owed read as decimal(8,2), with its item barcode.
+
+    The amount text is trimmed of spaces and stripped of ``$`` and commas;
+    text that is then not a decimal number (or blank) is flagged ``bad_amount``.
+    """
+    amount = parse_price("OutstandingFine", strip=(",", "$"))
+    return fines.select(
+        "file_name",
+        "line_no",
+        F.col("PatronId").alias("patron_id"),
+        fine_barcode(F.col("CopyID"), s).alias("barcode"),
+        F.col("OutstandingFine").alias("raw"),
+        amount.alias("amount"),
+        amount.isNull().alias("bad_amount"),
+    )

@@ -294,6 +294,16 @@ def fines_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.fines_report(reports.read_fine_report(_tables(spark, folder)["export_lines"]))
 
 
+def loan_date_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Loan dates read and checked: unreadable, due before checkout, overdue."""
+    return reports.loan_date_audit(reports.read_loan_report(_tables(spark, folder)["export_lines"]))
+
+
+def fine_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Fine amounts owed read as decimals, with item barcodes."""
+    return reports.fine_amounts(reports.read_fine_report(_tables(spark, folder)["export_lines"]))
+
+
 def migrate_loans(spark: SparkSession, folder: str) -> DataFrame:
     """Checkout requests for the open loans, with status."""
     t = _tables(spark, folder)

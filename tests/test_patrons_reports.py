@@ -78,3 +78,29 @@ def test_checkout_status(spark):
                                   "barcode string, deleted boolean")
     got = {r.line_no: r.status for r in reports.checkout_requests(reports.read_loan_report(lines), cards, items).collect()}
     assert got == {3: "ok", 4: "unknown_patron", 5: "unknown_item"}
+
+
+def test_loan_date_audit(spark):
+    import datetime as dt
+
+    # Made-up loans: a normal one, a due date before checkout, an unreadable due date.
+    text = "\n".join([
+        "Open loans",
+        "PatronId,CopyID,TransDate,DateDue,Title,Branch",
+        "1,5,2012-07-01 10:00:00,7/15/2012,T,HPL",
+        "2,6,2012-07-01 10:00:00,2012-06-30,T,HPL",
+        "3,7,2012-13-01 10:00:00,soon,T,HPL",
+    ])
+    loans = reports.read_loan_report(export_lines(spark, {"reports/open_loans_1.csv": text}))
+    got = {r.line_no: r for r in reports.loan_date_audit(loans).collect()}
+    assert got[3].due_date == dt.date(2012, 7, 15) and got[3].overdue and not got[3].due_before_checkout
+    assert got[4].due_before_checkout
+    assert got[5].bad_checkout and got[5].bad_due and not got[5].overdue
+
+
+def test_fine_amounts(spark):
+    lines = export_lines(spark, {"reports/fines_1.csv": FINES.replace("$4.10 ", "\"$1,204.10 \"")})
+    rows = reports.fine_amounts(reports.read_fine_report(lines)).collect()
+    from decimal import Decimal
+
+    assert [(r.barcode, r.amount, r.bad_amount) for r in rows] == [("33577000000012", Decimal("1204.10"), False)]
