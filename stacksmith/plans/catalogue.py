@@ -27,7 +27,6 @@ from stacksmith.functions.marc import (
     drop_empty,
     fields_with_tag,
     first_control,
-    first_subfield,
     match_key,
     replace_field,
     rewrite_subfield,
