@@ -23,6 +23,9 @@ from stacksmith.sources.tables import TableSet
 
 DEFAULT = MigrationSettings()
 
+# Published tables written in one folder per value of a column.
+PARTITION_COLUMNS = {"copies": "circ_lib"}
+
 # Tables a full run publishes, in the order they are written.
 RUN_TABLES = (
     "bibs", "merges", "marc_rejects", "fingerprint_exceptions", "incoming_holdings", "copies",
@@ -138,7 +141,11 @@ def run_migration(spark: SparkSession, folder: str, out_base: str, s: MigrationS
     t = TableSet(spark, folder)
     tables = migration_tables(t, s)
     for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{run_dir}/{name}")
+        writer = df.write.mode("errorifexists")
+        if name in PARTITION_COLUMNS:
+            # A later reload filters this table by library; folders per library let the scan skip the rest.
+            writer = writer.partitionBy(PARTITION_COLUMNS[name])
+        writer.parquet(f"{run_dir}/{name}")
     # Files for people and for the bulk loader, read back from the written tables.
     written = {name: spark.read.parquet(f"{run_dir}/{name}") for name in tables}
     write_export(written["item_rejects"], f"{run_dir}/exports/item_rejects")
