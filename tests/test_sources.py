@@ -115,3 +115,22 @@ def test_export_round_trip(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="export-"), "out")
     write_export(df, path)
     assert sorted(read_export(spark, path, df.schema).collect()) == sorted(df.collect())
+
+
+def test_read_lines_numbers_each_file(spark):
+    from stacksmith.sources.text_files import read_lines
+
+    folder = tempfile.mkdtemp(prefix="lines-")
+    texts = {"a.txt": ["one", "", "three\tx"], "b.txt": [f"line {i}" for i in range(1, 2001)]}
+    for name, lines in texts.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = read_lines(spark, folder).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    by_file = {}
+    for r in got:
+        by_file.setdefault(os.path.basename(r.file_name), {})[r.line_no] = r.line
+    assert by_file == {name: {i + 1: t for i, t in enumerate(lines)} for name, lines in texts.items()}
