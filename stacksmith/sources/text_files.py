@@ -16,9 +16,14 @@ from pyspark.sql import functions as F
 from stacksmith.session import materialize
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the text files under ``path`` with its file and 1-based line number."""
-    raw = spark.read.text(path).select(
+def read_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
+    """Every line of the text files under ``path`` with its file and 1-based line number.
+
+    ``line_sep`` sets another record separator (line feeds and carriage
+    returns by default).
+    """
+    reader = spark.read if line_sep is None else spark.read.option("lineSep", line_sep)
+    raw = reader.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_pos"),
@@ -36,3 +41,21 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return raw.join(splits, ["file_name", "_split"]).select(
         "file_name", (F.col("_first") + F.col("_i")).cast("bigint").alias("line_no"), "line"
     )
+
+
+RECORD_END = "\x1d"  # ISO 2709 record terminator
+
+
+def read_marc_files(spark: SparkSession, path: str) -> DataFrame:
+    """Binary MARC files as ``(file_name, record_no, raw)``, one row per record.
+
+    Files are cut at the record terminator by the text reader, which passes
+    bytes through without decoding; the terminator is put back so each
+    ``raw`` is a whole record.
+    """
+    records = read_lines(spark, path, line_sep=RECORD_END)
+    return records.filter(F.length("line") > 0).select(
+        "file_name",
+        F.col("line_no").alias("record_no"),
+        F.concat(F.col("line").cast("binary"), F.lit(bytearray(RECORD_END.encode()))).alias("raw"),
+    )

@@ -134,3 +134,20 @@ def test_read_lines_numbers_each_file(spark):
     for r in got:
         by_file.setdefault(os.path.basename(r.file_name), {})[r.line_no] = r.line
     assert by_file == {name: {i + 1: t for i, t in enumerate(lines)} for name, lines in texts.items()}
+
+
+def test_read_marc_files_round_trip(spark):
+    from stacksmith.sources.text_files import read_marc_files
+
+    records = [
+        marc_record([("001", b"1"), ("245", b"10\x1faT\xc3\xa9st")]),
+        marc_record([("001", b"2"), ("100", b"1 \x1faF\xe8olun \xa2")], leader_9=b" "),
+        marc_record([("001", b"3"), ("245", b"10\x1fa\xff")]),
+    ]
+    folder = tempfile.mkdtemp(prefix="marc-")
+    with open(os.path.join(folder, "x.mrc"), "wb") as f:
+        f.write(b"".join(records))
+    got = read_marc_files(spark, folder).orderBy("record_no").collect()
+    assert [(r.record_no, bytes(r.raw)) for r in got] == [(i + 1, rec) for i, rec in enumerate(records)]
+    decoded = {r.record_no: r.valid for r in decode_marc(read_marc_files(spark, folder)).collect()}
+    assert decoded == {1: True, 2: True, 3: False}
