@@ -74,17 +74,18 @@ def screen(parsed: DataFrame, s: MigrationSettings = DEFAULT) -> DataFrame:
     ``reason`` is NULL for lines that pass the first five checks.  NULL
     barcodes, prices, locations and dates never fail a check.
     """
-    barcode = trim_spaces("l_barcode")
-    location = trim_spaces("l_location")
-    df = parsed.select(
-        "*",
-        barcode.alias("barcode"),
-        location.alias("location"),
+    cleansed = F.struct(
+        trim_spaces("l_barcode").alias("barcode"),
+        trim_spaces("l_location").alias("location"),
         trim_spaces("l_call_num").alias("call_num"),
         parse_price("l_price").alias("price"),
         price_is_bad("l_price").alias("bad_price"),
         parse_legacy_date("l_create_date").alias("create_date"),
     )
+    # The cleansed values come out of a one-row generator: filters on them then
+    # stay above it, so the cleansing runs once per line, after any spreading of
+    # the scan, instead of again inside a filter pushed down to the scan.
+    df = parsed.select("*", F.inline(F.array(cleansed)))
     bad_date = F.col("l_create_date").isNotNull() & F.col("create_date").isNull()
     excluded = F.coalesce(F.col("location").isin(*s.excluded_locations), F.lit(False))
     reason = (

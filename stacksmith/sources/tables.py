@@ -28,19 +28,26 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 # Tables whose rows carry text that jobs parse row by row (XML, binary MARC,
 # delimited lines); their scans are spread over every core.
-ROW_PARSED = ("marc_records", "bibs", "holdings_lines", "export_lines")
+# Their key columns give a deterministic hash spread.
+ROW_PARSED = {
+    "marc_records": ("file_name", "record_no"),
+    "bibs": ("id",),
+    "holdings_lines": ("file_name", "line_no"),
+    "export_lines": ("file_name", "line_no"),
+}
 
 
-def spread(df: DataFrame, min_partitions: int) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int, keys: tuple[str, ...]) -> DataFrame:
     """Spread a scan that yields fewer than ``min_partitions`` partitions.
 
     A snapshot stored as one large row group is read by one task; the
-    parsing that follows would then use one core.  Large inputs already
-    yield many splits and pass through unchanged.
+    parsing that follows would then use one core.  Rows are hashed on their
+    key columns, which is repeatable on a retry without sorting them first.
+    Large inputs already yield many splits and pass through unchanged.
     """
     if df.rdd.getNumPartitions() >= min_partitions:
         return df
-    return df.repartition(min_partitions)
+    return df.repartition(min_partitions, *keys)
 
 
 class TableSet:
@@ -60,6 +67,6 @@ class TableSet:
         if name not in self._cache:
             df = read_table(self.spark, self.folder, name)
             if name in ROW_PARSED:
-                df = spread(df, self.spark.sparkContext.defaultParallelism)
+                df = spread(df, self.spark.sparkContext.defaultParallelism, ROW_PARSED[name])
             self._cache[name] = df
         return self._cache[name]
