@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -25,15 +27,17 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, as the cluster names it.
 
-    Reads the context's directory or ``spark.checkpoint.dir``; raises when
-    neither is set, since a machine-local folder would not survive the loss
-    of an executor.
+    Reads the context's directory or ``spark.checkpoint.dir``.  Where neither is
+    set, a session that runs on this machine alone gets a temporary folder; any
+    other raises, since executors elsewhere could not read such a folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and sc.master.partition("[")[0] == "local":
+        configured = tempfile.mkdtemp(prefix="stacksmith-")
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
