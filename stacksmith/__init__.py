@@ -12,7 +12,7 @@ Sub-packages:
 * ``functions`` - ``Column`` expressions for cleansing text, prices and dates.
 * ``operators`` - generic relational building blocks (ids, duplicates, lookups).
 * ``plans``     - the migration jobs built from the pieces above.
-* ``streaming`` - reserved; every job here is a bounded batch.
+* ``llm``       - preparation of training data for language models.
 """
 
 from stacksmith.settings import MigrationSettings

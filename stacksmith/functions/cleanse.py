@@ -64,7 +64,7 @@ def escape_copy_text(c: Column | str) -> Column:
 def parse_integer(c: Column | str) -> Column:
     """An optionally signed decimal integer as bigint; anything else is NULL."""
     c = _col(c)
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("bigint"))
 
 
 def price_text(c: Column | str, strip: Sequence[str] = (",", "p$")) -> Column:
@@ -83,7 +83,7 @@ def parse_price(c: Column | str, strip: Sequence[str] = (",", "p$")) -> Column:
     not fit decimal(8,2) after rounding is NULL.
     """
     text = price_text(c, strip)
-    exact = F.when(text.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$"), text.try_cast("decimal(38,18)"))
+    exact = F.when(text.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z"), text.try_cast("decimal(38,18)"))
     rounded = F.round(exact, 2)
     return F.when(F.abs(rounded) < F.lit(1_000_000), rounded.cast("decimal(8,2)"))
 
@@ -95,9 +95,9 @@ def price_is_bad(raw: Column | str, strip: Sequence[str] = (",", "p$")) -> Colum
 
 # Legacy creation-date layouts, as regex with year, month, day groups.
 _DATE_LAYOUTS = (
-    (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$", 1, 2, 3),  # yyyy-MM-dd
-    (r"^([0-9]{4})([0-9]{2})([0-9]{2})$", 1, 2, 3),  # yyyyMMdd
-    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", 3, 1, 2),  # M/d/yyyy
+    (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z", 1, 2, 3),  # yyyy-MM-dd
+    (r"^([0-9]{4})([0-9]{2})([0-9]{2})\z", 1, 2, 3),  # yyyyMMdd
+    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z", 3, 1, 2),  # M/d/yyyy
 )
 
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stacksmith.session import materialize
+
 
 class ConflictingMergeError(ValueError):
     """One merged-away record is given two different leads."""
@@ -34,7 +36,11 @@ def check_merge_conflicts(merges: DataFrame) -> None:
 
 def remap_merged(df: DataFrame, col: str, merges: DataFrame, out: str | None = None,
                  flag: str | None = None) -> DataFrame:
-    """Replace ``col`` by the lead of the merge pair whose sub equals it; one hop only."""
+    """Replace ``col`` by the lead of the merge pair whose sub equals it; one hop only.
+
+    Raises if a sub has two leads, which would give its rows two results.
+    """
+    check_merge_conflicts(merges)
     out = out or col
     pairs = distinct_merges(merges).select(F.col("sub").alias("_sub"), F.col("lead").alias("_lead"))
     joined = df.join(pairs, F.col(col) == F.col("_sub"), "left")
@@ -43,9 +49,17 @@ def remap_merged(df: DataFrame, col: str, merges: DataFrame, out: str | None = N
     return joined.withColumn(out, F.coalesce(F.col("_lead"), F.col(col))).drop("_sub", "_lead")
 
 
-def flag_existing(df: DataFrame, col: str, parent: DataFrame, parent_key: str, out: str) -> DataFrame:
-    """Add boolean ``out``: ``col`` equals some ``parent_key`` (parent keys are distinct)."""
-    keys = parent.select(F.col(parent_key).alias("_k")).distinct().withColumn("_hit", F.lit(True))
+def flag_existing(
+    df: DataFrame, col: str, parent: DataFrame, parent_key: str, out: str, unique: bool = False
+) -> DataFrame:
+    """Add boolean ``out``: ``col`` equals some ``parent_key``.
+
+    Adaptive execution can split a hot key of ``df`` only if the other side is no
+    aggregate on that key.  ``unique`` parent keys are therefore joined as they
+    are, and others are stored once their repeats are removed.
+    """
+    keys = parent.select(F.col(parent_key).alias("_k"))
+    keys = (keys if unique else materialize(keys.distinct())).withColumn("_hit", F.lit(True))
     return (
         df.join(keys, F.col(col) == F.col("_k"), "left")
         .withColumn(out, F.coalesce(F.col("_hit"), F.lit(False)))
@@ -77,12 +91,13 @@ class LookupTooLargeError(ValueError):
     """A table meant to be broadcast is larger than its bound."""
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast a lookup table after checking that it holds at most ``max_rows`` rows.
+def bounded_broadcast(df: DataFrame, max_bytes: int = 32_000_000) -> DataFrame:
+    """Broadcast a lookup table after checking that its rows take at most ``max_bytes`` as text.
 
     Beyond the bound the table is returned as is, and the join falls back
     to a shuffle join that adaptive execution may still turn into a
     broadcast from runtime sizes.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    taken = df.agg(F.sum(size)).first()[0] or 0
+    return F.broadcast(df) if taken <= max_bytes else df

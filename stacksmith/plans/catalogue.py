@@ -60,6 +60,12 @@ def marc_rejects(decoded: DataFrame) -> DataFrame:
     return marc_faults(decoded)
 
 
+def rejected_records(decoded: DataFrame, marc_records: DataFrame) -> DataFrame:
+    """Invalid records with the kind of fault and their raw bytes, for a later repair."""
+    raw = marc_records.select("file_name", "record_no", "raw").dropDuplicates(["file_name", "record_no"])
+    return marc_rejects(decoded).join(raw, ["file_name", "record_no"])
+
+
 def renumber(decoded: DataFrame, s: MigrationSettings = DEFAULT) -> DataFrame:
     """Valid records cleaned and numbered from the first new id in file order.
 

@@ -155,3 +155,28 @@ def group_master_summary(
             F.coalesce("master_live", F.lit(False)).alias("master_live"),
         )
     )
+
+
+def fingerprint_drift(bibs: DataFrame, groups: DataFrame, members: DataFrame) -> DataFrame:
+    """Groups that share a fingerprint with another group but for case and white space.
+
+    Looks at the groups and members as they are after the grouping run, and at live
+    bibs with a fingerprint.  Such groups are candidates for a merge.
+    """
+    new_members = refresh_group_members(bibs, groups, members)
+    pairs = members.select("metarecord", "source").unionByName(new_members.select("metarecord", "source")).distinct()
+    live = bibs.filter(~F.col("deleted") & F.col("fingerprint").isNotNull()).select(
+        F.col("id").alias("source"),
+        "fingerprint",
+        F.regexp_replace(F.lower("fingerprint"), r"(?U)\s+", "").alias("folded"),
+    )
+    per_group = pairs.join(live, "source").groupBy("folded", "metarecord").agg(
+        F.sort_array(F.collect_set("fingerprint")).alias("fingerprints"), F.count(F.lit(1)).alias("n_bibs")
+    )
+    drifting = per_group.groupBy("folded").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.element_at("fingerprints", 1)).alias("lo"),
+        F.max(F.element_at("fingerprints", -1)).alias("hi"),
+    ).filter("n > 1 AND lo <> hi")
+    return per_group.join(drifting.select("folded"), "folded", "left_semi").select(
+        "folded", "metarecord", "fingerprints", "n_bibs"
+    )

@@ -34,7 +34,6 @@ from stacksmith.operators.keys import assign_ids, assign_ids_by_position, next_i
 from stacksmith.operators.link import (
     bounded_broadcast,
     canonicalize_code,
-    check_merge_conflicts,
     flag_existing,
     fold_key,
     remap_merged,
@@ -111,7 +110,10 @@ def repeated_barcodes(staged: DataFrame) -> DataFrame:
 def published_lines(screened: DataFrame) -> DataFrame:
     """Staged lines whose barcode no other staged line shares."""
     staged = staged_lines(screened)
-    return staged.join(repeated_barcodes(staged).select("barcode"), "barcode", "left_anti")
+    repeated = repeated_barcodes(staged).select(F.col("barcode").alias("_repeated"))
+    # A NULL barcode repeats nothing; a key of its own per line spreads such lines over all tasks.
+    key = F.coalesce("barcode", F.concat(F.lit("\0"), "file_name", F.lit(":"), F.col("line_no").cast("string")))
+    return staged.join(repeated, key == F.col("_repeated"), "left_anti")
 
 
 def item_rejects(screened: DataFrame) -> DataFrame:
@@ -178,8 +180,6 @@ def migrated_items(
     line's number as ``id``.
     """
     check_circ_modifiers(circ_modifiers)
-    # A sub with two leads would give its lines two rows in the one-hop remap.
-    check_merge_conflicts(merges)
     parsed = parse_holdings(holdings_lines, s)
     if id_start is not None:
         parsed = assign_ids_by_position(parsed, "file_name", "line_no", id_start)
@@ -188,7 +188,7 @@ def migrated_items(
     lines = map_locations(lines, location_map)
     lines = canonicalize_code(lines, "map_circ_mod", circ_modifiers, out="circ_modifier")
     lines = remap_merged(lines, "egid", merges)
-    lines = flag_existing(lines, "egid", bibs, "id", "_bib_exists")
+    lines = flag_existing(lines, "egid", bibs, "id", "_bib_exists", unique=True)
     linked = (F.col("egid") != -1) & F.col("_bib_exists")
     cols = [
         "hseq",
@@ -285,10 +285,13 @@ def stage_items(holdings_lines: DataFrame, copies: DataFrame, s: MigrationSettin
     )
 
 
-def shelf_location_ids(items: DataFrame, copies: DataFrame) -> DataFrame:
-    """``(shelf, location)``: an id per distinct non-NULL shelf, after existing location ids."""
-    shelves = items.select("shelf").filter(F.col("shelf").isNotNull()).distinct()
-    return assign_ids(shelves, ["shelf"], next_id(copies, "location"), out="location")
+def shelf_location_ids(locations: DataFrame, kept: DataFrame) -> DataFrame:
+    """``(shelf, location)``: an id per shelf name, after the location ids of the kept items.
+
+    The library's own earlier items are gone by then, so a rerun on published
+    tables gives every shelf the same id again.
+    """
+    return assign_ids(locations.select(F.col("name").alias("shelf")), ["shelf"], next_id(kept, "location"), out="location")
 
 
 def publish_items(
@@ -311,14 +314,14 @@ def publish_items(
         id_start=next_id(kept, "id", default_start=1),
     ))
     call_numbers = item_call_numbers(items, copies, s)
-    locations = shelf_location_ids(items, copies)
+    locations = shelf_location_ids(item_locations(holdings_lines, location_map, s), kept)
     cn = call_numbers.select(
         F.col("label").alias("_label"), F.col("record").alias("_record"), F.col("id").alias("_cn")
     )
     new = (
         items
         .join(cn, (F.col("call_label") == F.col("_label")) & (F.col("egid") == F.col("_record")), "left")
-        .join(locations, "shelf", "left")
+        .join(bounded_broadcast(locations), "shelf", "left")
     )
     load_time = F.to_timestamp(F.lit(s.load_time_utc))
     new = new.select(
@@ -414,7 +417,6 @@ def duplicate_barcode_counts(holdings_lines: DataFrame, s: MigrationSettings = D
 
 def remap_merged_holdings(holdings_lines: DataFrame, merges: DataFrame, s: MigrationSettings = DEFAULT) -> DataFrame:
     """Each well-formed line's bib repointed from a merged-away bib to its lead."""
-    check_merge_conflicts(merges)
     lines = well_formed(parse_holdings(holdings_lines, s)).select(
         "file_name", "line_no", "hseq", F.col("egid").alias("old_egid")
     )
@@ -428,7 +430,7 @@ def orphan_holdings(
 ) -> DataFrame:
     """Lines whose bib, after the one-hop remap, is -1 or names no bib."""
     lines = well_formed(parse_holdings(holdings_lines, s)).select("file_name", "line_no", "hseq", "egid")
-    lines = flag_existing(remap_merged(lines, "egid", merges), "egid", bibs, "id", "_exists")
+    lines = flag_existing(remap_merged(lines, "egid", merges), "egid", bibs, "id", "_exists", unique=True)
     return lines.filter((F.col("egid") == -1) | ~F.col("_exists")).select(
         "file_name",
         "line_no",

@@ -126,7 +126,7 @@ def checkout_requests(loans: DataFrame, cards: DataFrame, items: DataFrame,
         F.col("DateDue").alias("due_date"),
         F.lit(1).alias("permit_override"),
     )
-    req = flag_existing(req, "patron_barcode", cards, "barcode", "_patron")
+    req = flag_existing(req, "patron_barcode", cards, "barcode", "_patron", unique=True)
     live_items = items.filter(~F.col("deleted") & F.col("barcode").isNotNull())
     req = flag_existing(req, "barcode", live_items, "barcode", "_item")
     status = F.when(~F.col("_patron"), "unknown_patron").when(~F.col("_item"), "unknown_item").otherwise("ok")

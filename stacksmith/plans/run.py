@@ -113,7 +113,7 @@ def migration_tables(t: TableSet, s: MigrationSettings = DEFAULT) -> dict[str, D
     return {
         "bibs": bibs_next,
         "merges": load.matches,
-        "marc_rejects": catalogue.marc_rejects(load.decoded),
+        "marc_rejects": catalogue.rejected_records(load.decoded, t["marc_records"]),
         "fingerprint_exceptions": catalogue.fingerprint_exceptions(load.incumbent_rows, load.incoming_rows),
         "incoming_holdings": load.holdings,
         "copies": item_table,

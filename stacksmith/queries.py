@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stacksmith.functions.marc import first_subfield
-from stacksmith.plans import catalogue, grouping, items, lookups, patrons, reports, run
+from stacksmith.plans import catalogue, grouping, items, lookups, patrons, reload, reports, run
 from stacksmith.plans.catalogue import holdings_text_lines
-from stacksmith.session import scratch_path
+from stacksmith.session import configure, materialize, scratch_path
 from stacksmith.sources import marcxml
 from stacksmith.sources.copy_text import copy_text_line
-from stacksmith.session import configure
 from stacksmith.sources.tables import TableSet
 
 
@@ -63,6 +62,12 @@ def ungrouped_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return grouping.ungrouped_fingerprints(t["bibs"], t["metarecords"], t["metarecord_sources"])
 
 
+def group_fingerprint_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups whose fingerprints differ from another group's only in case or spacing."""
+    t = _tables(spark, folder)
+    return grouping.fingerprint_drift(t["bibs"], t["metarecords"], t["metarecord_sources"])
+
+
 # -- items ---------------------------------------------------------------------
 
 def _screened(t: TableSet) -> DataFrame:
@@ -304,14 +309,45 @@ def fine_amounts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.fine_amounts(reports.read_fine_report(_tables(spark, folder)["export_lines"]))
 
 
-def migrate_loans(spark: SparkSession, folder: str) -> DataFrame:
-    """Checkout requests for the open loans, with status."""
-    t = _tables(spark, folder)
-    cards = patrons.cards(_migrated_patrons(t))
+def _requests(t: TableSet) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Checkout requests, with the published items and migrated patrons they refer to."""
+    migrated = _migrated_patrons(t)
     table, _, _ = items.publish_items(
         t["holdings_lines"], t["location_map"], t["merges"], t["bibs"], t["circ_modifiers"], t["copies"]
     )
-    return reports.checkout_requests(reports.read_loan_report(t["export_lines"]), cards, table)
+    loans = reports.read_loan_report(t["export_lines"])
+    return reports.checkout_requests(loans, patrons.cards(migrated), table), table, migrated
+
+
+def migrate_loans(spark: SparkSession, folder: str) -> DataFrame:
+    """Checkout requests for the open loans, with status."""
+    return _requests(_tables(spark, folder))[0]
+
+
+def publish_loans(spark: SparkSession, folder: str) -> DataFrame:
+    """The next version of the shared loans table."""
+    t = _tables(spark, folder)
+    requests, table, migrated = _requests(t)
+    return reload.publish_loans(t["circulations"], t["copies"], materialize(requests), table, patrons.users(migrated))
+
+
+def checkout_pull_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Items to pull from each shelf before the loans are replayed."""
+    t = _tables(spark, folder)
+    return reload.checkout_pull_list(_requests(t)[0], _migrated(t), reports.read_loan_report(t["export_lines"]))
+
+
+def items_reload_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """What a reload of the library's items removes, adds and changes."""
+    t = _tables(spark, folder)
+    return reload.reload_preview(t["copies"], _migrated(t))
+
+
+def loans_lost_in_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """Open loans that a reload of the library's items would lose."""
+    t = _tables(spark, folder)
+    requests, table, _ = _requests(t)
+    return reload.lost_loans(t["circulations"], t["copies"], materialize(requests), table)
 
 
 # -- catalogue load ------------------------------------------------------------

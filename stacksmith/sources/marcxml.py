@@ -13,6 +13,9 @@ line of text and a collection can be written in parallel as text parts.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +42,9 @@ def _restore(c: Column) -> Column:
 
 def _xml_struct(xml: Column) -> Column:
     # Text that is only white space would read as NULL: mark it with a leading stand-in.
-    protected = F.regexp_replace(xml, r">([ \t\r\n]+)<", ">" + _SPACE_STANDIN + "$1<")
+    # Only leaf elements hold text: white space between elements is layout.
+    leaf = r"(<(?:leader|controlfield|subfield)(?:\s[^>]*)?>)([ \t\r\n]+)(</)"
+    protected = F.regexp_replace(xml, leaf, "$1" + _SPACE_STANDIN + "$2$3")
     return F.from_xml(protected, _XML_SCHEMA, _XML_OPTIONS)
 
 
@@ -146,18 +151,25 @@ def record_xml(leader: Column, controlfields: Column, datafields: Column, namesp
     )
 
 
-def write_marcxml(records: DataFrame, path: str, order: list[str]) -> None:
+def write_marcxml(
+    records: DataFrame,
+    path: str,
+    order: list[str],
+    layout: Callable[[Column], Column] = lambda xml: xml,
+    line_end: str = "\n",
+) -> None:
     """Write records as one UTF-8 MARCXML collection document.
 
     The document is written as text parts in parallel: the XML declaration
     and the opening ``collection`` tag lead the first part, one record per
     line follows in ``order``, and the closing tag ends the last part.  Read
-    in part-name order, the parts are the document.
+    in part-name order, the parts are the document.  ``layout`` may rewrite each
+    record's XML text, and ``line_end`` follows every record.
     """
     spark: SparkSession = records.sparkSession
     body = records.select(
         F.lit(1).alias("_section"), *order,
-        record_xml(F.col("leader"), F.col("controlfields"), F.col("datafields"), namespace=False).alias("value"),
+        layout(record_xml(F.col("leader"), F.col("controlfields"), F.col("datafields"), namespace=False)).alias("value"),
     )
     edges = spark.createDataFrame(
         [
@@ -177,12 +189,47 @@ def write_marcxml(records: DataFrame, path: str, order: list[str]) -> None:
         .sortWithinPartitions(*sort_cols)
         .select("value")
         .write.mode("errorifexists")
+        .option("lineSep", line_end)
         .text(path)
     )
 
 
+def _record_prefixes(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files that hold records, by the namespace prefix of their element names."""
+    tags = spark.read.option("lineSep", ">").text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.regexp_extract("value", r"</([^<>\s:/]+:)?record\s*\z", 0).alias("closing"),
+    )
+    found = tags.filter("closing <> ''").select("file", F.regexp_extract("closing", r"</([^:]+:)?record", 1).alias("prefix"))
+    files: dict[str, list[str]] = {}
+    for row in found.distinct().collect():  # a row per file
+        files.setdefault(row["prefix"], []).append(row["file"])
+    return files
+
+
 def read_marcxml(spark: SparkSession, path: str) -> DataFrame:
-    """Records of a MARCXML collection written one record per line."""
-    lines = spark.read.text(path)
-    records = lines.filter(F.col("value").startswith("<record"))
-    return with_marcxml_record(records, "value", [])
+    """Every record of the MARCXML collection files under ``path``, whatever their layout.
+
+    Files are cut at the ends of records, not at lines, so a file on a single line is
+    read in parallel like any other, and element names may carry a namespace prefix.
+    Returns leader, controlfields, datafields, ``bad_xml`` and ``raw``, the text of a
+    record that is not well-formed; reading goes on after it.
+    """
+    texts = None
+    for prefix, files in _record_prefixes(spark, path).items():
+        end = f"</{prefix}record>"
+        opening = rf"(?=<{re.escape(prefix)}record[\s>])"
+        # Text before a record's opening tag is the file's head or the rest of a broken record.
+        pieces = F.filter(F.split("value", opening), lambda p: p.startswith(f"<{prefix}record"))
+        part = spark.read.option("lineSep", end).text(files).select(F.posexplode(pieces).alias("at", "xml"), F.size(pieces).alias("n"))
+        whole = F.when(F.col("at") == F.col("n") - 1, F.concat("xml", F.lit(end))).otherwise(F.col("xml"))
+        if prefix:
+            whole = F.regexp_replace(whole, rf"(</?){re.escape(prefix)}", "$1")
+        part = part.select(whole.alias("xml"))
+        texts = part if texts is None else texts.unionByName(part)
+    if texts is None:
+        texts = spark.createDataFrame([], "xml string")
+    parsed = with_marcxml_record(texts, "xml", ["xml"])
+    return parsed.select(
+        "leader", "controlfields", "datafields", "bad_xml", F.when(F.col("bad_xml"), F.col("xml")).alias("raw")
+    )
