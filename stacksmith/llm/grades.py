@@ -113,19 +113,21 @@ def fit(
     empty = OrdinalModel(np.empty(0, np.int64), np.empty(0), np.empty(0), grades)
     if len(grades) < 2:
         return empty
-    owner, features, at = [], [], 0
+    parts, at, centred = [], 0, graded - graded.mean()
+    seen, off = np.zeros(1 << BITS, dtype=np.int32), np.zeros(1 << BITS)
     for run in _runs(texts):
         found, of = text_features(run)
         pairs = np.unique(of << BITS | found)
-        owner.append((pairs >> BITS) + at)
-        features.append(pairs & ((1 << BITS) - 1))
+        owner, features = (pairs >> BITS) + at, pairs & ((1 << BITS) - 1)
+        np.add.at(seen, features, 1)
+        np.add.at(off, features, centred[owner])
+        parts.append((owner.astype(np.int32), features.astype(np.int32)))
         at += len(run)
-    owner, features = np.concatenate(owner), np.concatenate(features)
-    seen = np.bincount(features, minlength=1 << BITS)
-    off = np.bincount(features, weights=(graded - graded.mean())[owner], minlength=1 << BITS)
     names = np.flatnonzero((seen >= min_texts) & (np.abs(off) >= least_z * graded.std() * np.sqrt(np.maximum(1, seen))))
-    column = OrdinalModel(names, np.empty(0), np.empty(0), grades).table()[features]
-    owner, column = owner[column >= 0], column[column >= 0]
+    places = OrdinalModel(names, np.empty(0), np.empty(0), grades).table()
+    owner = np.concatenate([o[places[f] >= 0] for o, f in parts])
+    column = np.concatenate([places[f][places[f] >= 0] for _, f in parts])
+    del parts, seen, off
 
     n, k = len(texts), len(grades) - 1
     share = np.cumsum(np.bincount(labels, minlength=k + 1))[:-1] / n
