@@ -20,6 +20,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from itertools import chain, filterfalse
 
 import numpy as np
@@ -89,6 +90,12 @@ class WordIds(dict):
         self.update(zip(others, self.encode(others)))
 
 
+@lru_cache(maxsize=1)
+def known_words(path: str) -> WordIds:
+    """The words that this worker process has learned, kept from task to task."""
+    return WordIds(path)
+
+
 def tokenize(
     documents: DataFrame,
     tokenizer: str,
@@ -106,7 +113,7 @@ def tokenize(
     end = np.array([separator], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordIds(tokenizer)
+        known = known_words(tokenizer)
         for batch in batches:
             for low in range(0, batch.num_rows, 500):
                 part = batch.slice(low, 500)
