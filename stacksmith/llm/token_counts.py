@@ -16,6 +16,7 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -91,12 +92,18 @@ class MergeCounter(dict):
         return sum(map(self.__getitem__, self.units.findall(SPACE + text.replace(" ", SPACE))))
 
 
+@lru_cache(maxsize=1)
+def known_units(model: str) -> MergeCounter:
+    """The units that this worker process has counted, kept from task to task."""
+    return MergeCounter.from_sentencepiece(model)
+
+
 def count_tokens(documents: DataFrame, model: str, limit: int = 4096, doc: str = "doc_id", text: str = "text") -> DataFrame:
     """Bytes and tokens of every whole text, and whether it has more than ``limit`` tokens."""
     id_type = documents.schema[doc].dataType.simpleString()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = MergeCounter.from_sentencepiece(model)
+        counter = known_units(model)
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             tokens = [counter.count(t) for t in texts]
