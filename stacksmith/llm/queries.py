@@ -67,10 +67,15 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return line_rules.judge_documents(read_table(spark, folder, "documents"))
 
 
-def graded_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The labelled documents with their grade."""
+def graded_documents(documents: DataFrame, labels: DataFrame, sample: int = 10_000) -> DataFrame:
+    """At most ``sample`` labelled documents with their grade, in hashed order of their ids.
+
+    The labels are sampled before they meet the texts, so they are few enough to
+    send to every task and no text is shuffled.
+    """
     graded = grades.combined_grade(labels).filter("grade IS NOT NULL")
-    return documents.select("doc_id", "text").join(graded, "doc_id")
+    chosen = graded.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
