@@ -111,3 +111,15 @@ def match_key(datafields: Column | str) -> tuple[Column, Column]:
     parts = nfc_parts(*[F.coalesce(first_subfield(datafields, tag, "a"), F.lit("")) for tag in ("245", "100", "020")])
     title = reduce_text(parts["title"])
     return title, F.concat_ws("|", title, reduce_text(parts["author"]), reduce_text(parts["isbn"]))
+
+
+@F.pandas_udf(StringType())
+def nfc(text: pd.Series) -> pd.Series:
+    """Unicode NFC."""
+    return text.str.normalize("NFC")
+
+
+def work_key(datafields: Column | str, tags: Sequence[str]) -> tuple[Column, Column]:
+    """(first part, whole key) of the work a record belongs to: the $a of ``tags``, reduced as in ``match_key``."""
+    parts = [reduce_text(nfc(F.coalesce(first_subfield(datafields, tag, "a"), F.lit("")))) for tag in tags]
+    return parts[0], F.concat_ws("|", *parts)

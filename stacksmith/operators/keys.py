@@ -70,38 +70,39 @@ def next_id(df: DataFrame, col: str, default_start: int = 1) -> int:
 def assign_ids_by_position(
     df: DataFrame, file_col: str, pos_col: str, start: int, out: str = "id"
 ) -> DataFrame:
-    """Ids ``start, start+1, ...`` in order of (file, position), usually without a shuffle.
+    """Ids ``start, start+1, ...`` in order of (file, position), without sorting or storing the rows.
 
-    A per-file aggregate (count, lowest and highest position) gives each
-    file's offset.  In a file whose positions have no gaps, a row's id is
-    plain arithmetic on its position.  Rows of files with gaps are numbered
-    by ``assign_ids`` and shifted into their file's range.  ``(file,
-    position)`` must be unique.
+    Positions are counted in blocks of 32,768.  A block gives the first id of its
+    rows; a row adds the number of positions before it in the block, which is
+    arithmetic where none is missing and else read from a bitmap of the block's
+    positions.  ``(file, position)`` must be unique and positions not negative.
     """
-    stats = df.groupBy(file_col).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(pos_col).alias("_file_lo"), F.max(pos_col).alias("_hi")
-    )
-    files_before = Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)
-    dense = F.col("_n") == F.col("_hi") - F.col("_file_lo") + 1
-    stats = stats.select(
-        file_col,
-        "_file_lo",
-        dense.alias("_file_dense"),
-        F.coalesce(F.sum("_n").over(files_before), F.lit(0)).alias("_file_offset"),
-        F.coalesce(F.sum(F.when(~dense, F.col("_n"))).over(files_before), F.lit(0)).alias("_file_gap_offset"),
-    )
-    stats = materialize(stats)
     from stacksmith.operators.link import bounded_broadcast
 
-    rows = df.join(bounded_broadcast(stats), file_col)
-    plain = rows.filter(F.col("_file_dense")).withColumn(
-        out, (F.lit(start) + F.col("_file_offset") + F.col(pos_col) - F.col("_file_lo")).cast("bigint")
+    pos = F.col(pos_col).cast("bigint")
+    block, bit = F.bitmap_bucket_number(pos), F.bitmap_bit_position(pos)
+    blocks = df.select(file_col, block.alias("_block"), pos.alias("_p"), bit.alias("_bit")).groupBy(file_col, "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_p").alias("_lo"), F.max("_p").alias("_hi"),
+        F.bitmap_construct_agg("_bit").alias("_bits"),
     )
-    gapped = rows.filter(~F.col("_file_dense"))
-    if stats.filter(~F.col("_file_dense")).isEmpty():
-        return plain.drop("_file_lo", "_file_dense", "_file_offset", "_file_gap_offset")
-    numbered = assign_ids(gapped, [file_col, pos_col], 0, out="_rank").withColumn(
-        out, (F.lit(start) + F.col("_file_offset") + F.col("_rank") - F.col("_file_gap_offset")).cast("bigint")
+    gaps = F.col("_n") < F.col("_hi") - F.col("_lo") + 1
+    blocks = materialize(blocks.select(file_col, "_block", "_n", "_lo", F.when(gaps, F.col("_bits")).alias("_bits")))
+    earlier_files = Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = Window.partitionBy(file_col).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    files = blocks.groupBy(file_col).agg(F.sum("_n").alias("_in_file")).select(
+        file_col, F.coalesce(F.sum("_in_file").over(earlier_files), F.lit(0)).alias("_file_offset")
+    )
+    offset = F.col("_file_offset") + F.coalesce(F.sum("_n").over(earlier_blocks), F.lit(0))
+    blocks = blocks.join(files, file_col).select(file_col, "_block", "_lo", "_bits", offset.alias("_offset"))
+
+    whole = F.floor(bit / 8).cast("int")
+    byte = F.conv(F.hex(F.substring("_bits", whole + 1, F.lit(1))), 16, 10).cast("int")
+    below = F.call_function("shiftleft", F.lit(1), (bit % 8).cast("int")) - 1
+    present = F.bitmap_count(F.substring("_bits", F.lit(1), whole)) + F.bit_count(byte.bitwiseAND(below))
+    before = F.when(F.col("_bits").isNull(), pos - F.col("_lo")).otherwise(present)
+    return (
+        df.withColumn("_block", block)
+        .join(bounded_broadcast(blocks), [file_col, "_block"])
+        .withColumn(out, (F.lit(start) + F.col("_offset") + before).cast("bigint"))
+        .select(*df.columns, out)
     )
-    cols = [c for c in plain.columns if c not in ("_file_lo", "_file_dense", "_file_offset", "_file_gap_offset")]
-    return plain.select(*cols).unionByName(numbered.select(*cols))

@@ -32,9 +32,10 @@ from stacksmith.functions.marc import (
     rewrite_subfield,
     subfield_values,
     without_tags,
+    work_key,
 )
 from stacksmith.operators.dedupe import assert_unique
-from stacksmith.operators.keys import assign_ids
+from stacksmith.operators.keys import assign_ids, assign_ids_by_position
 from stacksmith.operators.ranking import best_per_group
 from stacksmith.session import materialize
 from stacksmith.settings import MigrationSettings
@@ -76,7 +77,7 @@ def renumber(decoded: DataFrame, s: MigrationSettings = DEFAULT) -> DataFrame:
     valid = decoded.filter(F.col("valid")).select(
         "file_name", "record_no", "leader", "controlfields", drop_empty("datafields").alias("datafields")
     )
-    numbered = assign_ids(valid, ["file_name", "record_no"], s.first_new_bib_id, out="new_id")
+    numbered = assign_ids_by_position(valid, "file_name", "record_no", s.first_new_bib_id, out="new_id")
     stamp = data_field("903", [("a", F.col("new_id"))])
     return numbered.select(
         "new_id",
@@ -206,21 +207,16 @@ def record_entries(stripped: DataFrame, used: DataFrame, s: MigrationSettings =
     candidate of an incoming record with a lower id.
     """
     cand = F.regexp_replace(first_control("controlfields", "001"), r"^\s+|\s+$", "")
-    df = stripped.withColumn("_cand", cand)
-    firsts = df.filter(F.col("_cand").isNotNull() & (F.col("_cand") != "")).groupBy("_cand").agg(
-        F.min("new_id").alias("_first")
-    )
-    taken = used.select(F.col("tcn").alias("_cand")).distinct().withColumn("_used", F.lit(True))
-    df = df.join(firsts, "_cand", "left").join(taken, "_cand", "left")
-    legacy = (
-        F.col("_cand").isNotNull() & (F.col("_cand") != "") & F.col("_used").isNull()
-        & (F.col("_first") == F.col("new_id"))
-    )
+    # Numbers are chosen on (candidate, id) alone, so the records take part in one join only.
+    claims = stripped.select(cand.alias("tcn"), "new_id").filter(F.col("tcn") != "")
+    granted = claims.groupBy("tcn").agg(F.min("new_id").alias("new_id")).join(used.select("tcn"), "tcn", "left_anti")
+    df = stripped.join(granted, "new_id", "left")
+    legacy = F.col("tcn").isNotNull()
     generated = F.concat(F.lit(s.generated_tcn_prefix), F.col("new_id").cast("string"))
     return df.select(
         F.col("new_id").alias("id"),
         F.when(legacy, "legacy").otherwise("generated").alias("tcn_source"),
-        F.when(legacy, F.col("_cand")).otherwise(generated).alias("tcn_value"),
+        F.when(legacy, F.col("tcn")).otherwise(generated).alias("tcn_value"),
         F.lit(False).alias("deleted"),
         record_xml(F.col("leader"), F.col("controlfields"), F.col("datafields")).alias("marc"),
     )
@@ -264,6 +260,33 @@ def extract_holdings(renumbered: DataFrame, s: MigrationSettings = DEFAULT) -> D
     return numbered.select("egid", "hseq", *[name for name, _ in HOLDING_SUBFIELDS])
 
 
+def loaded_fingerprints(
+    renumbered: DataFrame, matches: DataFrame, bibs: DataFrame, s: MigrationSettings = DEFAULT
+) -> DataFrame:
+    """``(id, fingerprint, quality)`` of loaded records that were not merged away.
+
+    A record takes the fingerprint of the live bib with the lowest id that has the
+    same work key, and its own work key where there is none.  Without a title it
+    gets no fingerprint.
+    """
+    title, key = work_key("datafields", s.work_key_tags)
+    keyed = renumbered.select(
+        F.col("new_id").alias("id"), F.when(title != "", key).alias("key"), F.col("n_fields").cast("int").alias("quality")
+    )
+    loaded = keyed.join(matches.select(F.col("sub").alias("id")), "id", "left_anti")
+    live = with_marcxml_record(
+        bibs.filter(~F.col("deleted") & F.col("fingerprint").isNotNull()), "marc", ["id", "fingerprint"]
+    )
+    known = (
+        live.select("id", "fingerprint", F.when(~F.col("bad_xml"), key).alias("key"))
+        .filter(F.col("key").isNotNull())
+        .groupBy("key").agg(F.min(F.struct("id", "fingerprint")).alias("first"))
+    )
+    return loaded.join(materialize(known), "key", "left").select(
+        "id", F.coalesce("first.fingerprint", "key").alias("fingerprint"), "quality"
+    )
+
+
 def next_bibs(bibs: DataFrame, entries: DataFrame, s: MigrationSettings = DEFAULT) -> DataFrame:
     """Catalogue rows after the load: earlier rows unchanged, new entries appended.
 
@@ -343,6 +366,13 @@ class CatalogueLoad:
             return entries
         return self._get("entries", build)
 
+    @property
+    def loaded(self) -> DataFrame:
+        """Fingerprints by which the loaded records are grouped."""
+        return self._get("loaded", lambda: materialize(
+            loaded_fingerprints(self.renumbered, self.matches, self.prior_bibs, self.settings)
+        ))
+
     @property
     def next_bibs(self) -> DataFrame:
         return next_bibs(self.bibs, self.entries, self.settings)

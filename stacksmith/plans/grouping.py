@@ -118,6 +118,27 @@ def refresh_group_members(
     )
 
 
+def group_loaded_bibs(bibs: DataFrame, loaded: DataFrame, groups: DataFrame, members: DataFrame) -> DataFrame:
+    """The groups that newly loaded bibs join, with each group's master and whether it is new.
+
+    ``loaded`` holds ``id, fingerprint, quality``.  Loaded and older bibs are grouped
+    together; existing groups keep their masters.
+    """
+    columns = ["id", "deleted", "fingerprint", "quality"]
+    every = bibs.select(*columns).unionByName(loaded.withColumn("deleted", F.lit(False)).select(*columns))
+    new_groups = refresh_groups(every, groups, members)
+    new_members = refresh_group_members(every, groups, members, new_groups)
+    known = groups.select("id", "fingerprint", "master_record", F.lit(False).alias("new_group")).unionByName(
+        new_groups.withColumn("new_group", F.lit(True))
+    )
+    return (
+        new_members.select("source", "metarecord")
+        .join(loaded.select(F.col("id").alias("source")), "source", "left_semi")
+        .join(known.withColumnRenamed("id", "metarecord"), "metarecord")
+        .select("source", "metarecord", "fingerprint", "master_record", "new_group")
+    )
+
+
 def group_master_summary(
     bibs: DataFrame,
     groups: DataFrame,

@@ -28,9 +28,9 @@ PARTITION_COLUMNS = {"copies": "circ_lib"}
 
 # Tables a full run publishes, in the order they are written.
 RUN_TABLES = (
-    "bibs", "merges", "marc_rejects", "fingerprint_exceptions", "incoming_holdings", "copies",
-    "call_numbers", "locations", "item_rejects", "item_duplicate_audit", "users", "cards",
-    "addresses", "patron_rejects", "checkout_requests", "report_rejects", "fines_report",
+    "bibs", "merges", "marc_rejects", "fingerprint_exceptions", "incoming_holdings",
+    "incoming_copies", "incoming_call_numbers", "incoming_locations", "copies", "call_numbers",
+    "locations", "item_rejects", "item_duplicate_audit", "users", "cards", "addresses", "patron_rejects", "checkout_requests", "report_rejects", "fines_report",
     "metarecords", "metarecord_sources",
 )
 
@@ -82,23 +82,25 @@ def reject_summary(t: TableSet, s: MigrationSettings = DEFAULT) -> DataFrame:
     return out.filter(F.col("n") > 0)
 
 
-def migration_tables(t: TableSet, s: MigrationSettings = DEFAULT) -> dict[str, DataFrame]:
+def migration_tables(
+    t: TableSet, load: catalogue.CatalogueLoad, s: MigrationSettings = DEFAULT
+) -> dict[str, DataFrame]:
     """Every output table of a full run, keyed by name."""
-    load = catalogue.CatalogueLoad(t["marc_records"], t["bibs"], s)
     all_merges = t["merges"].select("lead", "sub").unionByName(load.matches.select("lead", "sub"))
     # Catalogue rows from an earlier run of this load are replaced by this run's entries.
     cols = ["id", "deleted", "tcn_source", "tcn_value", "marc", "fingerprint", "quality"]
     loaded = load.prior_bibs.select(*cols).unionByName(
-        load.entries.select(
-            "id", "deleted", "tcn_source", "tcn_value", "marc",
-            F.lit(None).cast("string").alias("fingerprint"), F.lit(None).cast("int").alias("quality"),
-        )
+        load.entries.join(load.loaded, "id", "left").select(*cols)
     )
     bibs_next = items.retire_merged_bibs(loaded, all_merges).drop("was_deleted").select(*cols)
     screened = items.screen(items.parse_holdings(t["holdings_lines"], s), s)
     item_table, call_numbers, locations = items.publish_items(
         t["holdings_lines"], t["location_map"], all_merges, bibs_next, t["circ_modifiers"], t["copies"], s
     )
+    incoming_items, incoming_call_numbers, incoming_locations = items.publish_items(
+        catalogue.holdings_text_lines(load.holdings), t["location_map"], load.matches, load.next_bibs,
+        t["circ_modifiers"], t["copies"], s,
+    )
     patron_records = patrons.patron_records(t["export_lines"])
     migrated = patrons.migrated_patrons(
         t["export_lines"], t["profile_map"], t["profiles"], s, records=patron_records
@@ -116,6 +118,9 @@ def migration_tables(t: TableSet, s: MigrationSettings = DEFAULT) -> dict[str, D
         "marc_rejects": catalogue.rejected_records(load.decoded, t["marc_records"]),
         "fingerprint_exceptions": catalogue.fingerprint_exceptions(load.incumbent_rows, load.incoming_rows),
         "incoming_holdings": load.holdings,
+        "incoming_copies": incoming_items.filter(F.col("circ_lib") == s.library),
+        "incoming_call_numbers": incoming_call_numbers,
+        "incoming_locations": incoming_locations,
         "copies": item_table,
         "call_numbers": call_numbers,
         "locations": locations,
@@ -139,7 +144,8 @@ def run_migration(spark: SparkSession, folder: str, out_base: str, s: MigrationS
     """Write every table of a full run to a new folder under ``out_base``; return the folder."""
     run_dir = f"{out_base.rstrip('/')}/run-{uuid.uuid4().hex}"
     t = TableSet(spark, folder)
-    tables = migration_tables(t, s)
+    load = catalogue.CatalogueLoad(t["marc_records"], t["bibs"], s)
+    tables = migration_tables(t, load, s)
     for name, df in tables.items():
         writer = df.write.mode("errorifexists")
         if name in PARTITION_COLUMNS:
@@ -156,7 +162,6 @@ def run_migration(spark: SparkSession, folder: str, out_base: str, s: MigrationS
         catalogue.HOLDINGS_PREAMBLE,
     )
     write_copy_text(written["merges"], f"{run_dir}/exports/merge_file", ["lead", "sub"], ["sub"])
-    load = catalogue.CatalogueLoad(t["marc_records"], t["bibs"], s)
     write_copy_text(
         load.combined, f"{run_dir}/exports/fingerprint_file", ["key", "id", "quality", "source"], ["key", "id"],
         descending=True,

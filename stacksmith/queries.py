@@ -425,6 +425,13 @@ def migrate_bibs(spark: SparkSession, folder: str) -> DataFrame:
     return _load(_tables(spark, folder)).next_bibs
 
 
+def group_loaded_bibs(spark: SparkSession, folder: str) -> DataFrame:
+    """Which group of duplicates each newly loaded record joins, by title and author."""
+    t = _tables(spark, folder)
+    load = _load(t)
+    return grouping.group_loaded_bibs(load.prior_bibs, load.loaded, t["metarecords"], t["metarecord_sources"])
+
+
 def rewrite_holding_barcodes(spark: SparkSession, folder: str) -> DataFrame:
     """Holdings barcodes of incoming records in prefixed form."""
     return catalogue.rewrite_holding_barcodes(_load(_tables(spark, folder)).renumbered)

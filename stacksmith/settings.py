@@ -48,6 +48,8 @@ class MigrationSettings:
     holdings_preamble_lines: int = 3
     # Tags of the local and holdings data fields removed before loading.
     local_field_tags: tuple[str, ...] = ("852", "029", "049", "590", "949", "989", "999")
+    # Fields whose $a tells which work a loaded record belongs to; without the first there is no key.
+    work_key_tags: tuple[str, ...] = ("245", "100")
     generated_tcn_prefix: str = "gc"
     # Column of the patron export whose text becomes a new user's first password.
     initial_password_column: str = "patron_id"

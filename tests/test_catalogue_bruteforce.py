@@ -132,3 +132,45 @@ def test_record_entries_match_python(spark, sf001):
     bibs = queries.migrate_bibs(spark, sf001)
     assert bibs.filter("is_new").count() == len(records)
     assert bibs.select("id").distinct().count() == bibs.count()
+
+
+def test_loaded_bibs_join_groups(spark, sf001):
+    records, _, _, _, matches, _, _ = python_load(sf001)
+    rows = {n: pq.read_table(f"{sf001}/{n}.parquet").to_pylist() for n in ("bibs", "metarecords", "metarecord_sources")}
+
+    def work(datafields):
+        title, key = key_of(datafields)
+        return key.rsplit("|", 1)[0] if title else None
+
+    known, candidates = {}, []
+    mapped = {m["source"] for m in rows["metarecord_sources"]}
+    for b in sorted(rows["bibs"], key=lambda b: b["id"]):
+        if b["deleted"] or b["fingerprint"] is None:
+            continue
+        if b["id"] not in mapped:
+            candidates.append((b["id"], b["fingerprint"], b["quality"]))
+        try:
+            root = ET.fromstring(b["marc"])
+        except ET.ParseError:
+            continue
+        datas = [(e.get("tag"), [(x.get("code"), x.text or "") for x in e]) for e in root if e.tag.endswith("datafield")]
+        known.setdefault(work(datas), b["fingerprint"])
+    subs, loaded = {m[1] for m in matches}, set()
+    for r in records:
+        key = work(r["datafields"])
+        if r["new_id"] not in subs and key:
+            loaded.add(r["new_id"])
+            candidates.append((r["new_id"], known.get(key, key), len(r["datafields"])))
+    groups, masters = defaultdict(list), {}
+    for g in rows["metarecords"]:
+        groups[g["fingerprint"]].append((g["master_record"], False))
+    for i, f, q in candidates:
+        if f not in groups:
+            rank = (q is not None, -(q or 0), i)
+            masters[f] = min(masters.get(f, rank), rank)
+    for f, best in masters.items():
+        groups[f] = [(best[2], True)]
+    want = Counter((i, f, *g) for i, f, _ in candidates if i in loaded for g in groups[f])
+    found = queries.group_loaded_bibs(spark, sf001).collect()
+    assert Counter((r.source, r.fingerprint, r.master_record, r.new_group) for r in found) == want
+    assert {r.new_group for r in found} == {True, False}

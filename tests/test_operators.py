@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stacksmith.operators.dedupe import DuplicateKeyError, assert_unique, drop_duplicate_keys
-from stacksmith.operators.keys import assign_ids
+from stacksmith.operators.keys import assign_ids, assign_ids_by_position
 from stacksmith.operators.link import remap_merged
 
 
@@ -46,8 +46,6 @@ def test_keep_first_of_repeated_keys(spark):
 
 
 def test_ids_by_position_with_and_without_gaps(spark):
-    from stacksmith.operators.keys import assign_ids_by_position
-
     rows = [("b", i) for i in range(4, 10)] + [("a", i) for i in (1, 2, 5, 9)] + [("c", i) for i in range(1, 4)]
     df = spark.createDataFrame(rows, "f string, n bigint")
     got = sorted((r.f, r.n, r.id) for r in assign_ids_by_position(df, "f", "n", 100).collect())
@@ -55,3 +53,11 @@ def test_ids_by_position_with_and_without_gaps(spark):
     assert got == want
     dense = spark.createDataFrame([("x", i) for i in range(1, 6)], "f string, n bigint")
     assert sorted(r.id for r in assign_ids_by_position(dense, "f", "n", 1).collect()) == [1, 2, 3, 4, 5]
+
+
+def test_position_ids_with_gaps_over_blocks(spark):
+    rows = [("b", n) for n in range(1, 70_001) if n % 1000 and not 33_000 < n < 33_100] + [("a", n) for n in range(0, 40_000)]
+    rows += [("c", 5), ("c", 200_000)]
+    found = assign_ids_by_position(spark.createDataFrame(rows, "f string, n bigint"), "f", "n", 7).collect()
+    assert [(r.f, r.n) for r in sorted(found, key=lambda r: r.id)] == sorted(rows)
+    assert sorted(r.id for r in found) == list(range(7, 7 + len(rows)))
