@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stacksmith.llm.expressions import let, runs, small, stored, words
+from stacksmith.operators.link import bounded_broadcast
 
 NO_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 GRAM, WINDOW = 5, 10
@@ -103,7 +104,7 @@ def find_leaks(
         .groupBy("doc_id")
         .agg(F.collect_set("print").alias("hits"))
     )
-    suspects = texts.join(small(stored(hits, "benchmark-hits"), row_bytes=200), "doc_id")
+    suspects = texts.join(bounded_broadcast(stored(hits, "benchmark-hits")), "doc_id")
 
     def places(n: int) -> Column:
         """Where windows of ``n`` words with a known fingerprint begin."""
@@ -118,7 +119,7 @@ def find_leaks(
         .select("doc_id", "exact", F.explode(F.concat(*(places(n) for n in lengths))).alias("place"))
         .select("doc_id", "place.*", F.array_join(F.slice("exact", F.col("place.at"), F.col("place.length")), " ").alias("window"))
     )
-    return extended.join(small(windows.drop("print"), row_bytes=400), ["window", "length"]).select("doc_id", "at", "length", "items")
+    return extended.join(bounded_broadcast(windows.drop("print")), ["window", "length"]).select("doc_id", "at", "length", "items")
 
 
 def judge_contamination(

@@ -49,6 +49,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def small(df: DataFrame, row_bytes: int, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Mark ``df`` for a broadcast if its rows, of ``row_bytes`` each, stay below ``limit``.
 
+    For rows of fixed width only; ``bounded_broadcast`` measures those with texts or arrays.
     A larger table is returned as it is and joined by a shuffle, with equal results.
     """
     most = limit // row_bytes

@@ -21,7 +21,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stacksmith.llm.expressions import small, stored
+from stacksmith.llm.expressions import stored
+from stacksmith.operators.link import bounded_broadcast
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -98,7 +99,7 @@ def page_templates(
         kept = stored(_sections(tree, min_pages, min_share, z), "url-sections")
         step = F.when(F.col("segment").isNull(), "").otherwise(F.concat(F.lit("/"), F.coalesce("section", F.lit("*"))))
         tree = (
-            tree.join(small(kept, row_bytes=200), ["node", "segment"], "left")
+            tree.join(bounded_broadcast(kept), ["node", "segment"], "left")
             .withColumn("node", F.concat("node", step))
             .drop("segment", "section")
         )
@@ -126,6 +127,6 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], page: str = "page_id", u
     )
     templated = page_templates(ruled.withColumn("bad", F.col("given") == "block"))
     blocked = stored(blocked_templates(templated).select("template", F.lit("block").alias("learned")), "url-blocked")
-    return templated.join(small(blocked, row_bytes=200), "template", "left").select(
+    return templated.join(bounded_broadcast(blocked), "template", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("given", "learned", F.lit("allow")).alias("verdict"), "template"
     )
