@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stacksmith.llm.expressions import stored
+from stacksmith.llm.expressions import small, stored
 
 MARKS = (".", ",")  # the marks that most often end a word
 SEQUENCE_BITS = 32  # sequence ids are the block's number above, and the sequence's own below
@@ -256,10 +256,13 @@ def complete_bins(lengths: Sequence[int], capacity: int, max_nodes: int = 20_000
 
 
 def pack(pieces: DataFrame, capacity: int = 4096, block_size: int = 4096, max_nodes: int = 20_000) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to stored pieces with ``doc_id, piece, start, length, ids_crc32``."""
+    """Add ``sequence_id`` and ``offset`` to stored pieces with ``doc_id, piece, start, length, ids_crc32``.
+
+    Further columns of ``pieces`` are not read, except ``row``, which is passed on.
+    """
     blocks = max(1, round(pieces.count() / block_size))
     key = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(blocks)).alias("block")
-    columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32", *(c for c in pieces.columns if c == "row")]
 
     def place(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["length", "doc_id", "piece"], kind="stable", ignore_index=True)
@@ -282,5 +285,14 @@ def pack(pieces: DataFrame, capacity: int = 4096, block_size: int = 4096, max_no
 def pack_documents(
     documents: DataFrame, tokenizer: str, capacity: int = 4096, separator: int = 1, doc: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Tokenise and pack whole documents; one row per piece with its sequence and offset."""
-    return pack(stored(tokenize(documents, tokenizer, capacity, separator, doc, text), "pieces"), capacity)
+    """Tokenise and pack whole documents; one row per piece with its token ids, sequence and offset.
+
+    Only narrow rows are packed.  The ids are stored once and meet their places by
+    a row number, as document ids may repeat.
+    """
+    tokens = tokenize(documents, tokenizer, capacity, separator, doc, text, with_ids=True)
+    pieces = stored(tokens.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    placed = stored(pack(pieces.drop("ids"), capacity), "places")
+    return pieces.select("row", "ids").join(small(placed, row_bytes=64), "row").select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
+    )

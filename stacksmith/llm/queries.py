@@ -31,7 +31,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces with the training sequence and offset where each is placed."""
-    return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+    packed = packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return packed.drop("ids")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
