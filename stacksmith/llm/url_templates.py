@@ -7,6 +7,11 @@ differ significantly from that of all their labelled siblings are merged into th
 wildcard branch as well.  A template is blocked when its smoothed share of bad
 labels is high.
 
+Labels of a section say nothing about its siblings: rare sections whose pages are
+all labelled share a wildcard ``#`` of their own, and partly labelled ones stay
+literal.  Only single pages inherit the labels of the pages beside them.  Hosts and
+sections without labels therefore get no learned verdict.
+
 Defined cases: a NULL url or one without ``://`` has an empty host and path; a
 template without labels is allowed; repeated rows count as often as they occur.
 Only the named columns are read.
@@ -65,9 +70,16 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 
 def _sections(pages: DataFrame, min_pages: int, min_share: float, z: float) -> DataFrame:
-    """The (node, segment) pairs that stay literal: frequent, and unlike their siblings or unlabelled."""
+    """What stands for the (node, segment) pairs that the wildcard ``*`` does not.
+
+    Segments stay literal if they are frequent, and unlike their siblings or unlabelled.
+    Where only some pages of a node are labelled, its other sections with labels are kept
+    apart: as ``#``, which no path holds, if wholly labelled, else literally.  The latter are those that a rule's
+    path leads through, so at most one per rule.
+    """
     branches = pages.filter("segment IS NOT NULL").groupBy("node", "segment").agg(
-        F.count(F.lit(1)).alias("n"), F.count("bad").alias("labelled"), F.sum(F.col("bad").cast("int")).alias("n_bad")
+        F.count(F.lit(1)).alias("n"), F.count("bad").alias("labelled"), F.sum(F.col("bad").cast("int")).alias("n_bad"),
+        F.max("inner").alias("is_section"),
     )
     nodes = branches.groupBy("node").agg(
         F.sum("n").alias("all_n"), F.sum("labelled").alias("all_labelled"), F.sum("n_bad").alias("all_bad")
@@ -77,7 +89,11 @@ def _sections(pages: DataFrame, min_pages: int, min_share: float, z: float) -> D
     margin = z * F.sqrt(F.try_divide(pooled * (1 - pooled), F.col("labelled")))
     similar = F.coalesce(F.abs(rate - pooled) < margin, F.lit(False))
     frequent = (F.col("n") >= min_pages) & (F.col("n") >= min_share * F.col("all_n"))
-    return branches.join(nodes, "node").filter(frequent & ~similar).select("node", "segment", F.col("segment").alias("section"))
+    apart = F.col("is_section") & (F.col("labelled") > 0) & (F.col("all_labelled") < F.col("all_n"))
+    section = F.when(frequent & ~similar, F.col("segment")).when(
+        apart, F.when(F.col("labelled") == F.col("n"), F.lit("#")).otherwise(F.col("segment"))
+    )
+    return branches.join(nodes, "node").select("node", "segment", section.alias("section")).filter("section IS NOT NULL")
 
 
 def page_templates(
@@ -95,13 +111,14 @@ def page_templates(
     segments = F.array_remove(F.split(F.col("path"), "/"), "")
     tree = pages.withColumn("segments", segments).withColumn("node", F.col("host"))
     for level in range(depth):
-        tree = tree.withColumn("segment", F.get("segments", F.lit(level)))
+        inner = (F.size("segments") > level + 1) | F.endswith("path", F.lit("/"))
+        tree = tree.withColumn("segment", F.get("segments", F.lit(level))).withColumn("inner", inner)
         kept = stored(_sections(tree, min_pages, min_share, z), "url-sections")
         step = F.when(F.col("segment").isNull(), "").otherwise(F.concat(F.lit("/"), F.coalesce("section", F.lit("*"))))
         tree = (
             tree.join(bounded_broadcast(kept), ["node", "segment"], "left")
             .withColumn("node", F.concat("node", step))
-            .drop("segment", "section")
+            .drop("segment", "section", "inner")
         )
     deeper = F.when(F.size("segments") > depth, "/**").otherwise("")
     return tree.withColumn("template", F.concat("node", deeper)).drop("node", "segments")
