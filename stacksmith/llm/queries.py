@@ -64,8 +64,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Text measures of every document and whether the quality rules keep it."""
-    return line_rules.judge_documents(read_table(spark, folder, "documents"))
+    """Text measures of every document, a digest of its cleaned text, and whether the quality rules keep it."""
+    judged = line_rules.judge_documents(read_table(spark, folder, "documents"))
+    return judged.withColumn("clean_sha256", F.sha2("clean_text", 256)).drop("clean_text")
 
 
 def graded_documents(documents: DataFrame, labels: DataFrame, sample: int = 10_000) -> DataFrame:
