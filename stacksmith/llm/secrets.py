@@ -17,6 +17,7 @@ import math
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,7 +30,7 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{8,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")  # "=" only pads; elsewhere it follows a name
 KEYWORDS = ("password", "passwd", "secret", "token", "api")
 KINDS = ("assign", "access", "hex", "format")
 
@@ -49,7 +50,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, int, str]]:
 
 
 def candidate_spans(text: str, taken: Iterable[tuple[int, int, int, str]]) -> list[tuple[int, int, int, str]]:
-    """Long runs of credential characters with letters and digits that no pattern covers."""
+    """Runs of credential characters with letters and digits that no pattern covers."""
     found, taken = [], list(taken)
     for m in CANDIDATE.finditer(text):
         value = m[0]
@@ -82,15 +83,20 @@ class State:
 
 
 class FormatAutomaton:
-    """A probabilistic automaton learned by merging compatible states of a prefix tree."""
+    """A probabilistic automaton learned by merging compatible states of a prefix tree.
 
-    def __init__(self, values: Iterable[str], alpha: float = 0.05):
+    Fewer than ``enough`` values cannot tell states apart.  Nothing is merged then, and
+    only strings of the very same shape are accepted.
+    """
+
+    def __init__(self, values: Iterable[str], alpha: float = 0.05, enough: int = 10):
         self.states = [State()]
         self.margin = math.sqrt(0.5 * math.log(2 / alpha))
         values = [[symbol(c) for c in v] for v in values]
         for value in values:
             self._add(value)
-        self._merge_states()
+        if len(values) >= enough:
+            self._merge_states()
         scores = sorted(self.score_symbols(v) for v in values)
         self.least = scores[len(scores) // 20]  # all but the oddest twentieth of the examples reach it
         self.lengths = (min(map(len, values)), max(map(len, values)))
@@ -196,11 +202,11 @@ def _scan(documents: DataFrame, doc: str, text: str) -> DataFrame:
     return documents.select(doc, text).mapInArrow(scan, f"doc_id {id_type}, base {SPAN}, others {SPAN}")
 
 
-def learn_formats(labelled: DataFrame, sample: int = 300, longest: int = 128) -> list[FormatAutomaton]:
+def learn_formats(labelled: DataFrame, sample: int = 300, longest: int = 4096, characters: int = 40_000) -> list[FormatAutomaton]:
     """One automaton per kind from rows (kind, value).
 
     At most ``sample`` different values of at most ``longest`` characters are taken
-    per kind, in hashed order.
+    per kind, in hashed order, and fewer where they exceed ``characters`` together.
     """
     kinds = [r["kind"] for r in labelled.select("kind").distinct().collect()]  # as few as there are patterns
     learned = []
@@ -209,8 +215,10 @@ def learn_formats(labelled: DataFrame, sample: int = 300, longest: int = 128) ->
             labelled.filter((F.col("kind") == kind) & (F.length("value") <= longest)).select("value").distinct()
             .orderBy(F.xxhash64("value"), "value").limit(sample).collect()
         )
-        if len(values) >= 10:
-            learned.append(FormatAutomaton(r["value"] for r in values))
+        ends = accumulate(len(r["value"]) for r in values)
+        taken = [r["value"] for r, end in zip(values, ends) if end <= characters]
+        if taken:
+            learned.append(FormatAutomaton(taken))
     return learned
 
 
