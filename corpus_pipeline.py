@@ -24,16 +24,20 @@ def keep_good(spark: SparkSession, documents: DataFrame, folder: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates."""
-    groups = stored(near_duplicates.group_near_duplicates(documents), "groups")
-    others = groups.filter("doc_id <> component_id").select("doc_id").distinct()
-    kept = documents.join(small(others, row_bytes=16), "doc_id", "left_anti")
-    repeated = groups.filter("doc_id = component_id").groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    if repeated.isEmpty():
-        return kept
-    repeated = stored(repeated, "repeated-ids")
-    once = kept.join(small(repeated, row_bytes=16), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(small(repeated, row_bytes=16), "doc_id", "left_anti").unionByName(once)
+    """Keep the first document of every group of near duplicates.
+
+    Where ids repeat, each different text under an id is a document of its own.
+    """
+    if documents.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        groups = stored(near_duplicates.group_near_duplicates(documents), "groups")
+        others = groups.filter("doc_id <> component_id").select("doc_id")
+        return documents.join(small(others, row_bytes=16), "doc_id", "left_anti")
+    keyed = documents.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = stored(near_duplicates.group_near_duplicates(keyed, doc="_key"), "groups")
+    named = groups.select(F.col("doc_id").alias("_key"), "component_id").join(keyed.select("_key", "doc_id"), "_key")
+    first = named.groupBy("component_id").agg(F.min(F.struct("doc_id", "_key")).alias("first")).select("first._key")
+    kept = keyed.join(small(stored(first, "first-texts"), row_bytes=16), "_key", "left_semi")
+    return kept.dropDuplicates(["_key"]).drop("_key")
 
 
 def drop_leaks(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
