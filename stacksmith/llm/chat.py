@@ -5,10 +5,10 @@ A conversation becomes one text, turn after turn::
     <|im_start|>role
     text<|im_end|>
 
-Every turn is first rendered as it is and parsed again.  The parser accepts no
-control string inside a text and decodes the escapes below.  A turn that does
-not come back unchanged is escaped, which makes it come back exactly; all
-others stay as written.
+The parser splits at control strings and decodes the escapes below.  A role or
+text that holds a control string, or that decoding would change, would not come
+back unchanged.  It is escaped, which makes it come back exactly; all others stay
+as written.
 
 Defined cases: a NULL role or text counts as empty; turns are ordered by turn
 number (NULL first), then role and text, and repeated rows stay repeated turns;
