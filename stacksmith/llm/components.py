@@ -5,21 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stacksmith.llm.expressions import stored
+from stacksmith.llm.expressions import BROADCAST_BYTES, stored
 
 
-def _star(links: DataFrame, larger: bool) -> DataFrame:
+def _star(links: DataFrame, larger: bool, count: int) -> DataFrame:
     """Link neighbours to the least one nearby instead of to each other.
 
     ``larger``: every node links its larger neighbours to the least node around it.
     Otherwise every node links its smaller neighbours, and itself, to the least of
     them.  Least nodes are aggregated before the shuffle, so a node may have any
-    number of links.
+    number of links.  They are sent to all tasks if the number of links, ``count``, is
+    small.  Otherwise they are stored first, as adaptive execution splits a hub's links
+    only in a join that does not follow from an aggregate on the same key.
     """
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))) if larger else links.select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     )
     least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    least = F.broadcast(least) if 2 * count * 16 <= BROADCAST_BYTES else stored(least, "least-nodes")
     near = both.join(least, "a")
     moved = near.filter("b > a") if larger else near
     made = moved.select(F.col("b").alias("a"), F.col("m").alias("b"))
@@ -42,7 +45,8 @@ def connected(links: DataFrame) -> DataFrame:
         if found == state:
             break
         state = found
-        now = stored(_star(_star(now, larger=True), larger=False), "links")
+        near = _star(now, larger=True, count=found[0])
+        now = stored(_star(near, larger=False, count=2 * found[0]), "links")
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )

@@ -15,8 +15,8 @@ only, in one order for all sets, with shingles of many texts last; linked sets h
 a list in common.  In short lists the common shingles of every pair are counted,
 and a pair that has too few to reach the overlap is dropped.  In the long lists of
 frequent shingles every set is linked to one leader instead.  What is linked so far
-forms families, and inside a family all sets are compared in blocks.  Only real
-links leave this step.
+forms families, whose sets are then compared (see ``set_links``).  Only real links
+leave this step.
 
 Frequent shingles are found by counting hash cells over all texts; the flags of
 the cells are the only thing that is sent to all tasks, and their number is fixed.
@@ -33,19 +33,17 @@ from itertools import combinations
 from math import comb
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stacksmith.llm.components import connected
 from stacksmith.llm.expressions import small, stored
+from stacksmith.llm.set_links import family_links, name_groups, signature
 from stacksmith.llm.text_hash import chunks, mix, shingle_sets
 
 SHINGLE = 5
 CELL_BITS = 16
 SMALL_MOST = 14  # larger sets have too many subsets to list
-BLOCK = 1000  # sets compared at once
 
 
 def overlap(a: int, b: int) -> int:
@@ -68,12 +66,6 @@ def subset_sizes(n: int) -> set[int]:
     return {overlap(n, m) for m in range(least_partner(n), 5 * n // 4 + 1)}
 
 
-def _signature(grams: np.ndarray) -> int:
-    """One 63-bit number for a set."""
-    total = np.array([np.bitwise_xor.reduce(grams) + np.uint64(len(grams))], dtype=np.uint64)
-    return int(mix(total)[0] >> np.uint64(1))
-
-
 def _signed(values: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(values).view(np.int64)
 
@@ -90,7 +82,7 @@ def _summaries(documents: DataFrame, doc: str, text: str) -> DataFrame:
             for _, run in chunks(batch.column(1).to_pylist()):
                 sets = shingle_sets(run, SHINGLE)
                 sizes += map(len, sets)
-                nodes += [_signature(s) if len(s) else None for s in sets]
+                nodes += [signature(s) if len(s) else None for s in sets]
                 every = np.concatenate(sets)
                 cells += np.bincount((every >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=len(cells))
             ids = batch.column(0)
@@ -152,7 +144,7 @@ def _postings(documents: DataFrame, text: str, frequent: np.ndarray, boundary: i
                     n = len(grams)
                     if not n:
                         continue
-                    node = _signature(grams)
+                    node = signature(grams)
                     if n <= boundary:
                         for size in subset_sizes(n):
                             some = np.array([np.bitwise_xor.reduce(c) for c in combinations(grams, size)], dtype=np.uint64)
@@ -234,114 +226,6 @@ def _candidates(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pairs.filter("sure").select("a", "b"), likely.unionByName(led)
 
 
-def _linked_pairs(sets: list[np.ndarray], others: list[np.ndarray] | None) -> tuple[np.ndarray, np.ndarray]:
-    """Places of all linked pairs among ``sets``, or between them and ``others``."""
-    every = sets + (others or [])
-    sizes = np.array([len(s) for s in every])
-    grams, column, seen = np.unique(np.concatenate(every), return_inverse=True, return_counts=True)
-    row = np.repeat(np.arange(len(every)), sizes)
-    shared = seen > 1  # a shingle of one set alone adds nothing
-    place = np.cumsum(shared) - 1
-    row, column = row[shared[column]], place[column[shared[column]]]
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    first = len(sets)
-    common = np.zeros((first, len(every) if others is None else len(others)), dtype=np.float32)
-    for low in range(0, int(shared.sum()), 2048):
-        a, b = np.searchsorted(column, (low, low + 2048))
-        panel = np.zeros((len(every), 2048), dtype=np.float32)
-        panel[row[a:b], column[a:b] - low] = 1
-        common += panel[:first] @ (panel if others is None else panel[first:]).T
-    right = sizes if others is None else sizes[first:]
-    linked = 180 * common >= 80 * (sizes[:first, None] + right[None, :])
-    if others is None:
-        linked &= np.tri(first, k=-1, dtype=bool)
-    return np.nonzero(linked)
-
-
-def _compare(rows: pd.DataFrame) -> pd.DataFrame:
-    """Links inside each family of a task; a family in two blocks is compared across them."""
-    a, b = [], []
-    for _, family in rows.groupby("family", sort=False):
-        for _, task in family.groupby("pair", sort=False):
-            nodes = task["node"].to_numpy()
-            sets = [np.frombuffer(g, dtype=np.uint64) for g in task["grams"]]
-            side = task["side"].to_numpy()
-            if side.any():
-                left, right = np.flatnonzero(side == 1), np.flatnonzero(side == 2)
-                x, y = _linked_pairs([sets[i] for i in left], [sets[i] for i in right])
-                a.append(nodes[left][x])
-                b.append(nodes[right][y])
-            elif len(nodes) > 1:
-                x, y = _linked_pairs(sets, None)
-                a.append(nodes[x])
-                b.append(nodes[y])
-    none = np.empty(0, np.int64)
-    links = pd.DataFrame({"a": np.concatenate([none, *a]), "b": np.concatenate([none, *b])})
-    return _forest(links)
-
-
-def _forest(links: pd.DataFrame) -> pd.DataFrame:
-    """As many of the links as connect the same nodes."""
-    root: dict[int, int] = {}
-
-    def find(x: int) -> int:
-        while root.setdefault(x, x) != x:
-            root[x] = root[root[x]]
-            x = root[x]
-        return x
-
-    kept = []
-    for a, b in zip(links["a"].tolist(), links["b"].tolist()):
-        x, y = find(a), find(b)
-        root[x] = y
-        kept.append(x != y)
-    return links[np.array(kept, dtype=bool)]
-
-
-def _verified(documents: DataFrame, members: DataFrame, candidates: DataFrame, doc: str, text: str) -> DataFrame:
-    """The real links among the families that ``candidates`` form."""
-    families = connected(candidates).select("node", F.col("component").alias("family"))
-    sizes = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    one_text = members.filter("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    wanted = stored(families.join(sizes, "family").join(one_text, "node"), "families")
-    tasks = max(1, wanted.count() // BLOCK)
-
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nodes, texts = batch.column(0).to_pylist(), batch.column(3).to_pylist()
-            for low, run in chunks(texts):
-                sets = shingle_sets(run, SHINGLE)
-                # A repeated id may bring other texts along; only the wanted set counts.
-                right = [i for i, s in enumerate(sets) if len(s) and _signature(s) == nodes[low + i]]
-                at = pa.array([low + i for i in right], pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(i).take(at) for i in range(3)] + [pa.array([sets[i].tobytes() for i in right], pa.binary())],
-                    ["node", "family", "blocks", "grams"],
-                )
-
-    texts = documents.select(F.col(doc).alias("doc_id"), F.col(text).alias("text"))
-    sets = (
-        texts.join(small(wanted, row_bytes=48), "doc_id").select("node", "family", "blocks", "text")
-        .mapInArrow(grams, "node bigint, family bigint, blocks int, grams binary")
-        .dropDuplicates(["node"])
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks").cast("bigint")).cast("int"))
-    )
-    # Every block meets itself and each other block once: a row goes to one task per block of its family.
-    meets = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    low, high = F.least("block", "other"), F.greatest("block", "other")
-    spread = sets.select("node", "family", "blocks", "grams", "block", meets).select(
-        "node",
-        "family",
-        "grams",
-        (low.cast("bigint") * 2**31 + high).alias("pair"),
-        F.when(F.col("block") == F.col("other"), 0).when(F.col("block") < F.col("other"), 1).otherwise(2).alias("side"),
-        F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), F.lit(tasks)))
-        .otherwise(F.xxhash64("family", low, high)).alias("task"),
-    )
-    return spread.groupBy("task").applyInPandas(_compare, "a bigint, b bigint")
-
-
 def group_near_duplicates(documents: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id``: the least id among all texts reachable by links."""
     summaries = stored(_summaries(documents, doc, text), "shingle-summaries")
@@ -353,10 +237,5 @@ def group_near_duplicates(documents: DataFrame, doc: str = "doc_id", text: str =
     members = summaries.filter("cell IS NULL").select("doc_id", "n", "node")
     postings = stored(_postings(documents, text, frequent, size_boundary(counts, frequent)), "postings")
     sure, candidates = _candidates(postings)
-    links = stored(sure.unionByName(_verified(documents, members, candidates, doc, text)), "near-links")
-    groups = connected(links)
-    named = members.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
-    least = named.filter("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("first"))
-    return named.join(least, "group", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("first", "doc_id").alias("component_id")
-    )
+    links = stored(sure.unionByName(family_links(documents, members, candidates, SHINGLE, doc, text)), "near-links")
+    return name_groups(members, links)

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stacksmith.llm import decontaminate, grades, line_rules, near_duplicates, packing, secrets, shards, token_counts
+from stacksmith.llm import circulant_minhash, decontaminate, grades, line_rules, near_duplicates, packing, secrets, shards, token_counts
 from stacksmith.llm.url_templates import Rule, judge_urls
 from stacksmith.sources.tables import read_table
 
@@ -103,3 +103,9 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's url may be crawled."""
     return judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def minhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates by two-word shingles that each document belongs to, and which one stays."""
+    groups = circulant_minhash.group_near_duplicates(read_table(spark, folder, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
