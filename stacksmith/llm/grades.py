@@ -20,13 +20,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stacksmith.llm.text_hash import chunks, hash_words
+from stacksmith.llm.text_hash import chunks, hash_words, slices
 
 BITS = 20  # of a hashed feature
 SYMBOLS = [b for b in range(33, 127) if not chr(b).isalnum()]
@@ -184,7 +185,7 @@ def grade_documents(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = model.table()
-        for batch in batches:
+        for batch in chain.from_iterable(slices(b, 1) for b in batches):
             parts = [model.reach(run, table) for _, run in chunks(batch.column(1).to_pylist())]
             reach = np.concatenate(parts) if parts else np.empty((0, len(grades) - 1))
             expected = grades[0] + reach @ np.diff(grades)
@@ -203,7 +204,7 @@ def select_documents(documents: DataFrame, model: OrdinalModel, least: float = 0
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = model.table()
-        for batch in batches:
+        for batch in chain.from_iterable(slices(b, place) for b in batches):
             parts = [model.reach(run, table) for _, run in chunks(batch.column(place).to_pylist())]
             if parts and len(model.grades) > 1:
                 batch = batch.filter(pa.array(np.concatenate(parts)[:, -1] >= least))

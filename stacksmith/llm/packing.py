@@ -30,8 +30,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stacksmith.llm.expressions import small, stored
+from stacksmith.llm.text_hash import slices
 
 MARKS = (".", ",")  # the marks that most often end a word
+WORD_BYTES = 250  # that a remembered word takes besides its letters and ids
 SEQUENCE_BITS = 32  # sequence ids are the block's number above, and the sequence's own below
 
 
@@ -41,10 +43,11 @@ class WordIds(dict):
     For byte-pair tokenizers that split at spaces and between letters and other
     characters, ignore case and end every word with an own ending: the ids of a
     text are then those of its words in order, and many plain words can be
-    tokenised in one call and told apart by their endings.
+    tokenised in one call and told apart by their endings.  What is remembered takes
+    about ``limit`` bytes; beyond that all words are forgotten and learned anew.
     """
 
-    def __init__(self, path: str, limit: int = 600_000):
+    def __init__(self, path: str, limit: int = 48_000_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -53,6 +56,7 @@ class WordIds(dict):
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         self.ends[[i for word, i in self.tokenizer.get_vocab().items() if ending and word.endswith(ending)]] = True
         self.plain: dict[str, bytes] = {}
+        self.held = 0
 
     def encode(self, words: list[str]) -> list[bytes]:
         coded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
@@ -70,11 +74,11 @@ class WordIds(dict):
 
     def learn(self, texts: list[list[str]]) -> None:
         """Remember the ids of all words in ``texts``."""
-        new = set(filterfalse(self.__contains__, chain.from_iterable(texts)))
-        if len(self) + len(new) > self.limit:
+        if self.held > self.limit:
             self.clear()
             self.plain.clear()
-            new = set(chain.from_iterable(texts))
+            self.held = 0
+        new = set(filterfalse(self.__contains__, chain.from_iterable(texts)))
         stems, others = {}, []
         for word in new:
             stem = word[:-1] if word[-1:] in MARKS else word
@@ -88,6 +92,7 @@ class WordIds(dict):
         for word, stem in stems.items():
             self[word] = plain[stem] + marks[word[-1]] if word[-1] in marks else plain[stem]
         self.update(zip(others, self.encode(others)))
+        self.held += sum(WORD_BYTES + 2 * len(word) + len(self[word]) for word in new)
 
 
 @lru_cache(maxsize=1)
@@ -115,8 +120,7 @@ def tokenize(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = known_words(tokenizer)
         for batch in batches:
-            for low in range(0, batch.num_rows, 500):
-                part = batch.slice(low, 500)
+            for part in slices(batch, 1):
                 split = [(t or "").replace("\n", " ").split(" ") for t in part.column(1).to_pylist()]
                 known.learn(split)
                 at, piece, start, length, crc, ids = [], [], [], [], [], []
@@ -194,30 +198,37 @@ class _Supply:
 
 
 def completions(supply: _Supply, room: int, width: int) -> list[tuple[int, tuple[int, ...]]]:
-    """Up to ``width`` undominated fillings of ``room`` as (waste, lengths), the fullest first.
+    """The undominated fillings of ``room`` as (waste, lengths), the fullest first.
 
-    Each starts with a different length and goes on with the largest that fits.  A
-    filling that another one covers piece by piece is thus never made: replacing a
-    length by a smaller one cannot help the rest.
+    All ways to go on are tried after every length, from the largest down.  A filling is
+    dominated, and left out, if a length that is still free fits in place of a smaller one
+    or into the waste: that cannot hurt the rest.  At most ``width`` fillings are looked at.
     """
-    found, first = [], supply.largest(room)
-    while first and len(found) < width:
-        filling, rest = [first], room - first
-        supply.take((first,))
-        while following := supply.largest(min(rest, first)):
-            filling.append(following)
+    found, filling, rest, seen = [], [], room, 0
+    ways = [[supply.largest(room), False]]  # per length chosen: the next to try, and whether one has been tried
+    while ways and seen < width:
+        following, tried = ways[-1]
+        if following:
             supply.take((following,))
+            filling.append(following)
             rest -= following
-        supply.put(filling)
-        found.append((rest, tuple(filling)))
-        if not rest and len(filling) == 1:
-            break  # one piece fills the room, which dominates all others
-        first = supply.largest(first - 1)
-    return sorted(found) or [(room, ())]
-
-
-def complete_bins(lengths: Sequence[int], capacity: int, max_nodes: int = 20_000, width: int = 8) -> list[list[int]]:
-    """Pack ``lengths`` into as few bins as the search finds within ``max_nodes`` nodes."""
+            ways[-1] = [supply.largest(following - 1) if rest else 0, True]  # one piece that fills the rest dominates all others
+            ways.append([supply.largest(min(rest, following)), False])
+            continue
+        if not tried:
+            seen += 1
+            if all(supply.largest(length + rest) <= length for length in {0, *filling}):
+                found.append((rest, tuple(filling)))
+        ways.pop()
+        if filling:
+            rest += filling[-1]
+            supply.put((filling.pop(),))
+    supply.put(filling)
+    return sorted(found, key=lambda way: way[0]) or [(room, ())]
+
+
+def complete_bins(lengths: Sequence[int], capacity: int, max_nodes: int = 20_000, width: int = 64) -> list[list[int]]:
+    """Pack ``lengths`` into as few bins as the search finds within ``max_nodes`` fillings."""
     best = best_fit(lengths, capacity)
     total, least = sum(lengths), -(-sum(lengths) // capacity)
     nodes = 0
@@ -236,7 +247,7 @@ def complete_bins(lengths: Sequence[int], capacity: int, max_nodes: int = 20_000
                 fillings = completions(supply, capacity - top, width)
                 supply.put((top,))
                 stack.append(iter([(waste, (top, *filling)) for waste, filling in fillings]))
-                nodes += 1
+                nodes += len(fillings)
             step = next(stack[-1], None)
             if step is None or wasted + step[0] > allowed:  # fillings come by waste: all that follow fail too
                 stack.pop()

@@ -17,13 +17,14 @@ import math
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stacksmith.llm.expressions import stored
+from stacksmith.llm.text_hash import slices
 
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -189,7 +190,7 @@ def _scan(documents: DataFrame, doc: str, text: str) -> DataFrame:
     names = ("kind", "start", "end", "value")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(slices(b, 1) for b in batches):
             base, others = [], []
             for t in batch.column(1).to_pylist():
                 found = pattern_spans(t or "")
@@ -286,7 +287,7 @@ def redact_documents(documents: DataFrame, doc: str = "doc_id", text: str = "tex
     place = documents.columns.index(text)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(slices(b, place) for b in batches):
             texts = []
             for t in batch.column(place).to_pylist():
                 found = pattern_spans(t or "")

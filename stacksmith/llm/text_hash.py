@@ -10,6 +10,8 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 CHUNK_BYTES = 200_000  # texts hashed together; bounds the working arrays
 
@@ -51,6 +53,17 @@ def chunks(texts: Sequence[str | None]) -> Iterator[tuple[int, list[bytes]]]:
         yield first, run
 
 
+def slices(batch: pa.RecordBatch, column: int, size: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+    """``batch`` in runs of rows whose texts in ``column`` have about ``size`` bytes, so few texts are Python objects at once."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
+    low = 0
+    while low < batch.num_rows:
+        before = ends[low - 1] if low else 0
+        high = max(low + 1, int(np.searchsorted(ends, before + size, side="right")))
+        yield batch.slice(low, high - low)
+        low = high
+
+
 def hash_words(
     texts: list[bytes], table: np.ndarray, prefixes: Sequence[int] = ()
 ) -> tuple[np.ndarray, ...]:

@@ -17,18 +17,22 @@ import heapq
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from stacksmith.llm.text_hash import slices
+
 SPACE = "▁"  # stands for a space in sentencepiece vocabularies
+UNIT_BYTES = 130  # that a remembered unit takes besides its letters
 
 
 class MergeCounter(dict):
-    """Token counts of text units under one vocabulary, remembered up to ``limit`` units."""
+    """Token counts of text units under one vocabulary, remembered in up to about ``limit`` bytes."""
 
-    def __init__(self, ranks: dict[str, float], limit: int = 500_000):
-        self.ranks, self.limit = ranks, limit
+    def __init__(self, ranks: dict[str, float], limit: int = 64_000_000):
+        self.ranks, self.limit, self.held = ranks, limit, 0
         self.joined = {piece[i : i + 2] for piece in ranks for i in range(len(piece) - 1)}
         self.parts: dict[str, int] = {}
         crossing = any(a != SPACE and b == SPACE for a, b in self.joined) or any("\n" in p for p in ranks)
@@ -71,19 +75,21 @@ class MergeCounter(dict):
         return len(symbols) - merges + unknown
 
     def __missing__(self, unit: str) -> int:
-        if len(self) >= self.limit:
+        if self.held > self.limit:
             self.clear()
-        if len(self.parts) >= self.limit:
             self.parts.clear()
+            self.held = 0
         total, first = 0, 0
         for i in range(1, len(unit) + 1):
             if i == len(unit) or unit[i - 1 : i + 1] not in self.joined:
                 part = unit[first:i]
                 if part not in self.parts:
                     self.parts[part] = self.merge(part)
+                    self.held += UNIT_BYTES + len(part)
                 total += self.parts[part]
                 first = i
         self[unit] = total
+        self.held += UNIT_BYTES + len(unit)
         return total
 
     def count(self, text: str) -> int:
@@ -104,7 +110,7 @@ def count_tokens(documents: DataFrame, model: str, limit: int = 4096, doc: str =
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = known_units(model)
-        for batch in batches:
+        for batch in chain.from_iterable(slices(b, 1) for b in batches):
             texts = [t or "" for t in batch.column(1).to_pylist()]
             tokens = [counter.count(t) for t in texts]
             yield pa.RecordBatch.from_arrays(
