@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stacksmith.llm.expressions import small, stored
+from stacksmith.llm.expressions import map_texts, small, stored
 from stacksmith.llm.set_links import family_links, name_groups, signature
 from stacksmith.llm.text_hash import chunks, mix, shingle_sets
 
@@ -90,7 +90,7 @@ def _signatures(documents: DataFrame, bands: int, rows: int, doc: str, text: str
                     ["doc_id", "n", "node", "buckets"],
                 )
 
-    return documents.select(doc, text).mapInArrow(sign, f"doc_id {id_type}, n bigint, node bigint, buckets array<bigint>")
+    return map_texts(documents.select(doc, text), sign, f"doc_id {id_type}, n bigint, node bigint, buckets array<bigint>")
 
 
 def group_near_duplicates(

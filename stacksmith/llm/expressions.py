@@ -6,10 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stacksmith.session import checkpoint_dir, scratch_path
 
 BROADCAST_BYTES = 32_000_000
+BATCH_BYTES = 4_000_000
 SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -46,6 +48,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def map_texts(texts: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
+    """``texts.mapInArrow`` in batches of at most ``BATCH_BYTES``, as 10,000 long texts would fill a task's memory."""
+    texts.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return texts.mapInArrow(function, schema)
+
+
 def small(df: DataFrame, row_bytes: int, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Mark ``df`` for a broadcast if its rows, of ``row_bytes`` each, stay below ``limit``.
 
@@ -56,4 +64,4 @@ def small(df: DataFrame, row_bytes: int, limit: int = BROADCAST_BYTES) -> DataFr
     return F.broadcast(df) if df.limit(most + 1).count() <= most else df
 
 
-__all__ = ["BROADCAST_BYTES", "SPACE", "checkpoint_dir", "let", "runs", "small", "stored", "words"]
+__all__ = ["BROADCAST_BYTES", "SPACE", "checkpoint_dir", "let", "map_texts", "runs", "small", "stored", "words"]

@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stacksmith.llm.expressions import map_texts
 from stacksmith.llm.text_hash import chunks, hash_words, slices
 
 BITS = 20  # of a hashed feature
@@ -195,7 +196,7 @@ def grade_documents(
                 ["doc_id", "expected_grade", "p_top", "kept"],
             )
 
-    return documents.select(doc, text).mapInArrow(score, f"doc_id {id_type}, expected_grade double, p_top double, kept boolean")
+    return map_texts(documents.select(doc, text), score, f"doc_id {id_type}, expected_grade double, p_top double, kept boolean")
 
 
 def select_documents(documents: DataFrame, model: OrdinalModel, least: float = 0.5, text: str = "text") -> DataFrame:
@@ -210,7 +211,7 @@ def select_documents(documents: DataFrame, model: OrdinalModel, least: float = 0
                 batch = batch.filter(pa.array(np.concatenate(parts)[:, -1] >= least))
             yield batch
 
-    return documents.mapInArrow(choose, documents.schema)
+    return map_texts(documents, choose, documents.schema)
 
 
 def combined_grade(labels: DataFrame, doc: str = "doc_id") -> DataFrame:

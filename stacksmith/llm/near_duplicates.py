@@ -37,7 +37,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stacksmith.llm.expressions import small, stored
+from stacksmith.llm.expressions import map_texts, small, stored
 from stacksmith.llm.set_links import family_links, name_groups, signature
 from stacksmith.llm.text_hash import chunks, mix, shingle_sets
 
@@ -98,7 +98,7 @@ def _summaries(documents: DataFrame, doc: str, text: str) -> DataFrame:
                 ["doc_id", "n", "node", "cell"],
             )
 
-    return documents.select(doc, text).mapInArrow(summarise, f"doc_id {id_type}, n bigint, node bigint, cell int")
+    return map_texts(documents.select(doc, text), summarise, f"doc_id {id_type}, n bigint, node bigint, cell int")
 
 
 def _frequent_cells(counts: np.ndarray, margin: int = 50) -> np.ndarray:
@@ -160,7 +160,7 @@ def _postings(documents: DataFrame, text: str, frequent: np.ndarray, boundary: i
                         ["key", "node", "n", "kind"],
                     )
 
-    return documents.select(text).mapInArrow(post, "key bigint, node bigint, n int, kind tinyint")
+    return map_texts(documents.select(text), post, "key bigint, node bigint, n int, kind tinyint")
 
 
 def _list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

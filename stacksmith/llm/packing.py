@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stacksmith.llm.expressions import small, stored
+from stacksmith.llm.expressions import map_texts, small, stored
 from stacksmith.llm.text_hash import slices
 
 MARKS = (".", ",")  # the marks that most often end a word
@@ -146,7 +146,7 @@ def tokenize(
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     schema = f"doc_id {id_type}, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids array<int>" * with_ids
-    return documents.select(doc, text).mapInArrow(cut, schema)
+    return map_texts(documents.select(doc, text), cut, schema)
 
 
 def _lowest_bit(mask: int) -> int:

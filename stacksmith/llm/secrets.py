@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stacksmith.llm.expressions import stored
+from stacksmith.llm.expressions import map_texts, stored
 from stacksmith.llm.text_hash import slices
 
 ASSIGN = re.compile(
@@ -200,7 +200,7 @@ def _scan(documents: DataFrame, doc: str, text: str) -> DataFrame:
                 [batch.column(0), pa.array(base, arrow_span), pa.array(others, arrow_span)], ["doc_id", "base", "others"]
             )
 
-    return documents.select(doc, text).mapInArrow(scan, f"doc_id {id_type}, base {SPAN}, others {SPAN}")
+    return map_texts(documents.select(doc, text), scan, f"doc_id {id_type}, base {SPAN}, others {SPAN}")
 
 
 def learn_formats(labelled: DataFrame, sample: int = 300, longest: int = 4096, characters: int = 40_000) -> list[FormatAutomaton]:
@@ -295,4 +295,4 @@ def redact_documents(documents: DataFrame, doc: str = "doc_id", text: str = "tex
                 texts.append(redacted(t, found) if found else t)
             yield batch.set_column(place, batch.schema.field(place), pa.array(texts, batch.schema.field(place).type))
 
-    return documents.mapInArrow(clean, documents.schema)
+    return map_texts(documents, clean, documents.schema)

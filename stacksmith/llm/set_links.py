@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stacksmith.llm.components import connected
-from stacksmith.llm.expressions import small, stored
+from stacksmith.llm.expressions import map_texts, small, stored
 from stacksmith.llm.text_hash import chunks, mix, shingle_sets
 
 BLOCK = 1000  # sets compared at once
@@ -183,8 +183,10 @@ def family_links(
 
     texts = documents.select(F.col(doc).alias("doc_id"), F.col(text).alias("text"))
     sets = (
-        texts.join(small(wanted, row_bytes=48), "doc_id").select("node", "family", "blocks", "text")
-        .mapInArrow(grams, "node bigint, family bigint, blocks int, grams binary")
+        map_texts(
+            texts.join(small(wanted, row_bytes=48), "doc_id").select("node", "family", "blocks", "text"),
+            grams, "node bigint, family bigint, blocks int, grams binary",
+        )
         .dropDuplicates(["node"])
     )
     several = not wanted.filter("blocks > 1").isEmpty()

@@ -22,6 +22,7 @@ from itertools import chain
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from stacksmith.llm.expressions import map_texts
 from stacksmith.llm.text_hash import slices
 
 SPACE = "▁"  # stands for a space in sentencepiece vocabularies
@@ -123,6 +124,6 @@ def count_tokens(documents: DataFrame, model: str, limit: int = 4096, doc: str =
                 ["doc_id", "n_bytes", "n_tokens", "over_limit"],
             )
 
-    return documents.select(doc, text).mapInArrow(
-        count, f"doc_id {id_type}, n_bytes bigint, n_tokens bigint, over_limit boolean"
+    return map_texts(
+        documents.select(doc, text), count, f"doc_id {id_type}, n_bytes bigint, n_tokens bigint, over_limit boolean"
     )
