@@ -51,13 +51,12 @@ def unescape_copy_text(c: Column | str) -> Column:
 def escape_copy_text(c: Column | str) -> Column:
     """Encode a value as a bulk-copy text field; the inverse of ``unescape_copy_text``.
 
-    NULL becomes ``\\N``; backslash, tab, line feed and carriage return are
-    written as ``\\\\``, ``\\t``, ``\\n`` and ``\\r``.
+    NULL becomes ``\\N``; backslash, tab and line feed are written as ``\\\\``, ``\\t``
+    and ``\\n``.  Nothing else changes: only a line feed ends a line.
     """
     c = _col(c).cast("string")
-    escaped = F.replace(F.replace(F.replace(F.replace(
-        c, F.lit("\\"), F.lit("\\\\")), F.lit("\t"), F.lit("\\t")),
-        F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+    escaped = F.replace(F.replace(F.replace(
+        c, F.lit("\\"), F.lit("\\\\")), F.lit("\t"), F.lit("\\t")), F.lit("\n"), F.lit("\\n"))
     return F.coalesce(escaped, F.lit("\\N"))
 
 

@@ -36,8 +36,9 @@ from stacksmith.functions.marc import (
 )
 from stacksmith.operators.dedupe import assert_unique
 from stacksmith.operators.keys import assign_ids, assign_ids_by_position
+from stacksmith.operators.link import bounded_broadcast
 from stacksmith.operators.ranking import best_per_group
-from stacksmith.session import materialize
+from stacksmith.session import materialize, stored
 from stacksmith.settings import MigrationSettings
 from stacksmith.sources.marc_binary import decode_marc, marc_faults
 from stacksmith.sources.marcxml import record_xml, with_marcxml_record
@@ -199,33 +200,41 @@ def used_control_numbers(bibs: DataFrame) -> DataFrame:
     )
 
 
-def record_entries(stripped: DataFrame, used: DataFrame, s: MigrationSettings = DEFAULT) -> DataFrame:
-    """Catalogue rows for the stripped records, with clash-free control numbers.
+def control_numbers(renumbered: DataFrame, used: DataFrame, s: MigrationSettings = DEFAULT) -> DataFrame:
+    """``(new_id, tcn_source, tcn_value)``: a control number for every record that clashes with none.
 
     The candidate is the first 001 trimmed of white space; it is replaced by
     a generated number when absent or '', already used, or also the
     candidate of an incoming record with a lower id.
     """
     cand = F.regexp_replace(first_control("controlfields", "001"), r"^\s+|\s+$", "")
-    # Numbers are chosen on (candidate, id) alone, so the records take part in one join only.
-    claims = stripped.select(cand.alias("tcn"), "new_id").filter(F.col("tcn") != "")
+    wanted = renumbered.select("new_id", cand.alias("tcn"))
+    claims = wanted.filter(F.col("tcn") != "")
     granted = claims.groupBy("tcn").agg(F.min("new_id").alias("new_id")).join(used.select("tcn"), "tcn", "left_anti")
-    df = stripped.join(granted, "new_id", "left")
     legacy = F.col("tcn").isNotNull()
     generated = F.concat(F.lit(s.generated_tcn_prefix), F.col("new_id").cast("string"))
-    return df.select(
-        F.col("new_id").alias("id"),
+    return wanted.select("new_id").join(granted, "new_id", "left").select(
+        "new_id",
         F.when(legacy, "legacy").otherwise("generated").alias("tcn_source"),
         F.when(legacy, F.col("tcn")).otherwise(generated).alias("tcn_value"),
+    )
+
+
+def record_entries(stripped: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Catalogue rows for the stripped records, with their control numbers."""
+    return stripped.join(bounded_broadcast(numbers), "new_id").select(
+        F.col("new_id").alias("id"),
+        "tcn_source",
+        "tcn_value",
         F.lit(False).alias("deleted"),
         record_xml(F.col("leader"), F.col("controlfields"), F.col("datafields")).alias("marc"),
     )
 
 
-def check_record_entries(entries: DataFrame, used: DataFrame) -> None:
-    """Raise when entries repeat a control number or take one in use."""
-    assert_unique(entries, F.col("tcn_value"), "record entries")
-    clash = entries.join(used, entries.tcn_value == used.tcn, "left_semi").limit(5).collect()
+def check_control_numbers(numbers: DataFrame, used: DataFrame) -> None:
+    """Raise when records share a control number or take one in use."""
+    assert_unique(numbers, F.col("tcn_value"), "record entries")
+    clash = numbers.join(used, numbers.tcn_value == used.tcn, "left_semi").limit(5).collect()
     if clash:
         raise TitleControlNumberClash(f"control numbers in use: {[r['tcn_value'] for r in clash]}")
 
@@ -320,7 +329,8 @@ class CatalogueLoad:
 
     @property
     def decoded(self) -> DataFrame:
-        return self._get("decoded", lambda: read_marc_extract(self.marc_records))
+        """The decoded extract, stored in columns: every record is decoded once, whoever reads it."""
+        return self._get("decoded", lambda: stored(read_marc_extract(self.marc_records), "decoded-marc"))
 
     @property
     def renumbered(self) -> DataFrame:
@@ -361,9 +371,9 @@ class CatalogueLoad:
     @property
     def entries(self) -> DataFrame:
         def build():
-            entries = record_entries(self.stripped, self.used, self.settings)
-            check_record_entries(entries, self.used)
-            return entries
+            numbers = materialize(control_numbers(self.renumbered, self.used, self.settings))
+            check_control_numbers(numbers, self.used)
+            return record_entries(self.stripped, numbers)
         return self._get("entries", build)
 
     @property

@@ -18,6 +18,8 @@ the id assignment.  Lookup maps are broadcast behind a size check.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +40,7 @@ from stacksmith.operators.link import (
     fold_key,
     remap_merged,
 )
-from stacksmith.session import materialize
+from stacksmith.session import stored
 from stacksmith.settings import MigrationSettings
 from stacksmith.sources.copy_text import parse_copy_lines
 
@@ -97,6 +99,11 @@ def screen(parsed: DataFrame, s: MigrationSettings = DEFAULT) -> DataFrame:
     return df.withColumn("reason", reason)
 
 
+def screened_holdings(holdings_lines: DataFrame, s: MigrationSettings = DEFAULT) -> DataFrame:
+    """The data lines parsed, cleansed and screened."""
+    return screen(parse_holdings(holdings_lines, s), s)
+
+
 def staged_lines(screened: DataFrame) -> DataFrame:
     """Lines that pass the first five checks."""
     return screened.filter(F.col("reason").isNull())
@@ -163,27 +170,29 @@ def check_circ_modifiers(circ_modifiers: DataFrame) -> None:
     assert_unique(circ_modifiers, fold_key("code"), "circ_modifiers")
 
 
+def screen_lines(holdings_lines: DataFrame, copies: DataFrame, s: MigrationSettings = DEFAULT) -> DataFrame:
+    """The cleansed and screened data lines, numbered after the other libraries' items and stored.
+
+    Publishing reads them for repeated barcodes, items and shelves; reports read them for rejects.
+    """
+    start = next_id(other_library_copies(copies, s), "id", default_start=1)
+    return stored(screen(assign_ids_by_position(parse_holdings(holdings_lines, s), "file_name", "line_no", start), s), "screened-lines")
+
+
 def migrated_items(
-    holdings_lines: DataFrame,
+    screened: DataFrame,
     location_map: DataFrame,
     merges: DataFrame,
     bibs: DataFrame,
     circ_modifiers: DataFrame,
     s: MigrationSettings = DEFAULT,
     keep_position: bool = False,
-    id_start: int | None = None,
 ) -> DataFrame:
-    """The items the migration publishes, one per remaining holdings line.
+    """The items the migration publishes, one per remaining line of ``screened``.
 
-    With ``id_start`` every data line (set-aside ones included) is numbered
-    from it in file order before screening, and published items keep their
-    line's number as ``id``.
+    Lines that ``screen_lines`` has numbered keep their ``id``.
     """
     check_circ_modifiers(circ_modifiers)
-    parsed = parse_holdings(holdings_lines, s)
-    if id_start is not None:
-        parsed = assign_ids_by_position(parsed, "file_name", "line_no", id_start)
-    screened = screen(parsed, s)
     lines = published_lines(screened)
     lines = map_locations(lines, location_map)
     lines = canonicalize_code(lines, "map_circ_mod", circ_modifiers, out="circ_modifier")
@@ -203,20 +212,17 @@ def migrated_items(
     ]
     if keep_position:
         cols = ["file_name", "line_no", linked.alias("linked"), "call_num"] + cols
-    if id_start is not None:
+    if "id" in screened.columns:
         cols = ["id"] + cols
     return lines.select(*cols)
 
 
-def item_locations(
-    holdings_lines: DataFrame, location_map: DataFrame, s: MigrationSettings = DEFAULT
-) -> DataFrame:
+def item_locations(screened: DataFrame, location_map: DataFrame, s: MigrationSettings = DEFAULT) -> DataFrame:
     """Shelf locations of the library: one per non-NULL shelf of the mapped lines.
 
     Lines are counted after the first four checks, before unreadable dates
     and repeated barcodes are removed.
     """
-    screened = screen(parse_holdings(holdings_lines, s), s)
     kept = screened.filter(F.col("reason").isNull() | (F.col("reason") == "bad_date"))
     mapped = map_locations(kept, location_map).filter(F.col("shelf").isNotNull())
     return mapped.groupBy(F.col("shelf").alias("name")).agg(
@@ -291,40 +297,17 @@ def shelf_location_ids(locations: DataFrame, kept: DataFrame) -> DataFrame:
     The library's own earlier items are gone by then, so a rerun on published
     tables gives every shelf the same id again.
     """
-    return assign_ids(locations.select(F.col("name").alias("shelf")), ["shelf"], next_id(kept, "location"), out="location")
-
+    return assign_ids(locations.select(F.col("name").alias("shelf")), ["shelf"], next_id(kept, "location", default_start=2), out="location")
 
-def publish_items(
-    holdings_lines: DataFrame,
-    location_map: DataFrame,
-    merges: DataFrame,
-    bibs: DataFrame,
-    circ_modifiers: DataFrame,
-    copies: DataFrame,
-    s: MigrationSettings = DEFAULT,
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The next items table, with the library's call numbers and shelf locations.
 
-    Returns ``(items, call_numbers, locations)``.
-    """
-    kept = other_library_copies(copies, s)
-    # The items feed three branches (call numbers, locations, the table), so they are stored once.
-    items = materialize(migrated_items(
-        holdings_lines, location_map, merges, bibs, circ_modifiers, s, keep_position=True,
-        id_start=next_id(kept, "id", default_start=1),
-    ))
-    call_numbers = item_call_numbers(items, copies, s)
-    locations = shelf_location_ids(item_locations(holdings_lines, location_map, s), kept)
-    cn = call_numbers.select(
-        F.col("label").alias("_label"), F.col("record").alias("_record"), F.col("id").alias("_cn")
-    )
-    new = (
-        items
-        .join(cn, (F.col("call_label") == F.col("_label")) & (F.col("egid") == F.col("_record")), "left")
-        .join(bounded_broadcast(locations), "shelf", "left")
+def _as_copies(new: DataFrame, call_numbers: DataFrame, locations: DataFrame, s: MigrationSettings) -> DataFrame:
+    """Migrated items as rows of the shared items table, linked to their call numbers and shelves."""
+    cn = call_numbers.select(F.col("label").alias("_label"), F.col("record").alias("_record"), F.col("id").alias("_cn"))
+    linked = new.join(cn, (F.col("call_label") == F.col("_label")) & (F.col("egid") == F.col("_record")), "left").join(
+        bounded_broadcast(locations), "shelf", "left"
     )
     load_time = F.to_timestamp(F.lit(s.load_time_utc))
-    new = new.select(
+    return linked.select(
         "id",
         F.lit(s.library).alias("circ_lib"),
         "barcode",
@@ -336,13 +319,69 @@ def publish_items(
         F.coalesce(F.col("create_date").cast("timestamp"), load_time).alias("create_date"),
         F.lit(0).alias("status"),
         F.lit(False).alias("deleted"),
+        "source",
     )
-    cols = new.columns
-    table = kept.select(*cols).unionByName(new)
+
+
+@dataclass
+class PublishedItems:
+    """The next items table and the tables that belong to it.
+
+    ``items`` names the ``source`` of each row: ``kept`` from other libraries,
+    ``holdings`` or ``catalogue``.  ``migrated`` are the holdings' items before they were linked,
+    and ``set_aside`` the catalogue's items whose barcode one of those has too.
+    """
+
+    items: DataFrame
+    migrated: DataFrame
+    call_numbers: DataFrame
+    locations: DataFrame
+    set_aside: DataFrame | None = None
+
+    @property
+    def from_holdings(self) -> DataFrame:
+        """The items table without those of the catalogue extract."""
+        return self.items.filter("source <> 'catalogue'").drop("source")
+
+
+def publish_items(
+    location_map: DataFrame,
+    merges: DataFrame,
+    bibs: DataFrame,
+    circ_modifiers: DataFrame,
+    copies: DataFrame,
+    screened: DataFrame,
+    s: MigrationSettings = DEFAULT,
+    catalogue_items: DataFrame | None = None,
+) -> PublishedItems:
+    """The next items table, with the library's call numbers and shelf locations.
+
+    ``screened`` are the holdings as ``screen_lines`` stored them.  ``catalogue_items``
+    are items of the catalogue extract (``migrated_items`` with ``keep_position``).  They get ids
+    after those of all holdings lines, and share call numbers and shelves with the holdings' items.
+    """
+    kept = other_library_copies(copies, s)
+    # The items feed three branches (call numbers, locations, the table), so they are stored once.
+    new = stored(migrated_items(
+        screened, location_map, merges, bibs, circ_modifiers, s, keep_position=True
+    ).withColumn("source", F.lit("holdings")), "holdings-items")
+    shelves = item_locations(screened, location_map, s).select("name")
+    migrated, set_aside = new, None
+    if catalogue_items is not None:
+        after = next_id(kept, "id", default_start=1) - 1 + screened.count()
+        added = stored(catalogue_items.withColumn("id", F.col("hseq") + after).withColumn("source", F.lit("catalogue")), "catalogue-items")
+        barcodes = new.select("barcode")
+        set_aside = added.join(barcodes, "barcode", "left_semi")
+        new = new.unionByName(added.join(barcodes, "barcode", "left_anti"))
+        shelves = shelves.unionByName(added.select(F.col("shelf").alias("name")).filter("name IS NOT NULL")).distinct()
+    call_numbers = item_call_numbers(new, copies, s)
+    locations = shelf_location_ids(shelves, kept)
+    old = kept.withColumn("source", F.lit("kept"))
+    table = _as_copies(new, call_numbers, locations, s)
     dims = locations.select(
         F.col("location").alias("id"), F.col("shelf").alias("name"), F.lit(s.library).alias("owning_lib")
     )
-    return table, call_numbers, dims
+    return PublishedItems(old.select(*table.columns).unionByName(table), migrated, call_numbers, dims, set_aside)
 
 
 def barcode_collisions(holdings_lines: DataFrame, copies: DataFrame, s: MigrationSettings = DEFAULT) -> DataFrame:

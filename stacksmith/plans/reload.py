@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stacksmith.functions.cleanse import parse_legacy_date
 from stacksmith.operators.keys import assign_ids, next_id
 from stacksmith.settings import MigrationSettings
+from stacksmith.sources.export import write_export
 
 DEFAULT = MigrationSettings()
 
@@ -38,14 +39,19 @@ def report_time(text: Column | str) -> Column:
     )
 
 
+def kept_loans(circulations: DataFrame, copies: DataFrame, s: MigrationSettings = DEFAULT) -> DataFrame:
+    """Loans that stay when the library's earlier items are removed."""
+    return cascade_delete(circulations, "target_copy", library_items(copies, s)).select(
+        "id", "target_copy", "circ_lib", "usr", "xact_start", "due_date", "checkin_time"
+    )
+
+
 def publish_loans(
     circulations: DataFrame, copies: DataFrame, requests: DataFrame, items: DataFrame, users: DataFrame,
     s: MigrationSettings = DEFAULT,
 ) -> DataFrame:
     """The next loans table: without loans of removed items, with a loan per successful request."""
-    kept = cascade_delete(circulations, "target_copy", library_items(copies, s)).select(
-        "id", "target_copy", "circ_lib", "usr", "xact_start", "due_date", "checkin_time"
-    )
+    kept = kept_loans(circulations, copies, s)
     elsewhere = F.coalesce(F.col("circ_lib") != s.library, F.lit(True))
     by_barcode = items.filter(~F.col("deleted") & F.col("barcode").isNotNull()).groupBy("barcode").agg(
         F.min(F.struct(elsewhere.alias("elsewhere"), "id"))["id"].alias("target_copy")
@@ -88,6 +94,12 @@ def checkout_pull_list(requests: DataFrame, migrated: DataFrame, loans: DataFram
     )
 
 
+def write_pull_list(pulls: DataFrame, path: str) -> None:
+    """Write the pull list for staff, by shelf and place over all part files in name order."""
+    order = [F.col("shelf").asc_nulls_last(), F.col("place")]
+    write_export(pulls.repartitionByRange(*order).sortWithinPartitions(*order), path)
+
+
 def reload_preview(copies: DataFrame, migrated: DataFrame, s: MigrationSettings = DEFAULT) -> DataFrame:
     """Live earlier items against those that replace them, paired by exact barcode."""
     old = library_items(copies, s).filter(~F.col("deleted")).select(

@@ -14,7 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stacksmith.plans import catalogue, grouping, items, patrons, reports
+from stacksmith.plans import catalogue, grouping, items, patrons, reload, reports
+from stacksmith.session import materialize, stored
 from stacksmith.settings import MigrationSettings
 from stacksmith.sources.copy_text import write_copy_text
 from stacksmith.sources.export import write_export
@@ -29,9 +30,9 @@ PARTITION_COLUMNS = {"copies": "circ_lib"}
 # Tables a full run publishes, in the order they are written.
 RUN_TABLES = (
     "bibs", "merges", "marc_rejects", "fingerprint_exceptions", "incoming_holdings",
-    "incoming_copies", "incoming_call_numbers", "incoming_locations", "copies", "call_numbers",
-    "locations", "item_rejects", "item_duplicate_audit", "users", "cards", "addresses", "patron_rejects", "checkout_requests", "report_rejects", "fines_report",
-    "metarecords", "metarecord_sources",
+    "copies", "call_numbers", "locations", "catalogue_items_set_aside", "item_rejects", "item_duplicate_audit",
+    "users", "cards", "addresses", "patron_rejects", "checkout_requests", "circulations", "checkout_pull_list", "report_rejects",
+    "fines_report", "metarecords", "metarecord_sources",
 )
 
 
@@ -45,16 +46,16 @@ def _count(df: DataFrame, job: str, outcome) -> DataFrame:
 def reject_summary(t: TableSet, s: MigrationSettings = DEFAULT) -> DataFrame:
     """(job, outcome, n): records read, kept and set aside per reason, for every job."""
     holdings_read = t["holdings_lines"].filter(F.col("line_no") > s.holdings_preamble_lines)
-    screened = items.screen(items.parse_holdings(t["holdings_lines"], s), s)
+    screened = items.screen_lines(t["holdings_lines"], t["copies"], s)
     load = catalogue.CatalogueLoad(t["marc_records"], t["bibs"], s)
     patron_records = patrons.patron_records(t["export_lines"])
     migrated = patrons.migrated_patrons(
         t["export_lines"], t["profile_map"], t["profiles"], s, records=patron_records
     )
     cards = patrons.cards(migrated)
-    item_table, _, _ = items.publish_items(
-        t["holdings_lines"], t["location_map"], t["merges"], t["bibs"], t["circ_modifiers"], t["copies"], s
-    )
+    item_table = stored(items.publish_items(
+        t["location_map"], t["merges"], t["bibs"], t["circ_modifiers"], t["copies"], screened, s
+    ).from_holdings.select("id", "circ_lib", "barcode", "deleted"), "published-items")
     reading = reports.ReportReading(t["export_lines"])
     requests = reports.checkout_requests(reading.loans, cards, item_table, s)
     rejects = reading.rejects
@@ -93,13 +94,13 @@ def migration_tables(
         load.entries.join(load.loaded, "id", "left").select(*cols)
     )
     bibs_next = items.retire_merged_bibs(loaded, all_merges).drop("was_deleted").select(*cols)
-    screened = items.screen(items.parse_holdings(t["holdings_lines"], s), s)
-    item_table, call_numbers, locations = items.publish_items(
-        t["holdings_lines"], t["location_map"], all_merges, bibs_next, t["circ_modifiers"], t["copies"], s
+    screened = items.screen_lines(t["holdings_lines"], t["copies"], s)
+    catalogue_items = items.migrated_items(
+        items.screened_holdings(catalogue.holdings_text_lines(load.holdings), s), t["location_map"], load.matches,
+        load.next_bibs, t["circ_modifiers"], s, keep_position=True,
     )
-    incoming_items, incoming_call_numbers, incoming_locations = items.publish_items(
-        catalogue.holdings_text_lines(load.holdings), t["location_map"], load.matches, load.next_bibs,
-        t["circ_modifiers"], t["copies"], s,
+    published = items.publish_items(
+        t["location_map"], all_merges, bibs_next, t["circ_modifiers"], t["copies"], screened, s, catalogue_items
     )
     patron_records = patrons.patron_records(t["export_lines"])
     migrated = patrons.migrated_patrons(
@@ -107,7 +108,8 @@ def migration_tables(
     )
     cards = patrons.cards(migrated)
     reading = reports.ReportReading(t["export_lines"])
-    requests = reports.checkout_requests(reading.loans, cards, item_table, s)
+    requests = materialize(reports.checkout_requests(reading.loans, cards, published.from_holdings, s))
+    users = patrons.users(migrated, s)
     new_groups = grouping.refresh_groups(bibs_next, t["metarecords"], t["metarecord_sources"])
     new_members = grouping.refresh_group_members(
         bibs_next, t["metarecords"], t["metarecord_sources"], new_groups
@@ -118,21 +120,22 @@ def migration_tables(
         "marc_rejects": catalogue.rejected_records(load.decoded, t["marc_records"]),
         "fingerprint_exceptions": catalogue.fingerprint_exceptions(load.incumbent_rows, load.incoming_rows),
         "incoming_holdings": load.holdings,
-        "incoming_copies": incoming_items.filter(F.col("circ_lib") == s.library),
-        "incoming_call_numbers": incoming_call_numbers,
-        "incoming_locations": incoming_locations,
-        "copies": item_table,
-        "call_numbers": call_numbers,
-        "locations": locations,
+        "copies": published.items,
+        "call_numbers": published.call_numbers,
+        "locations": published.locations,
+        "catalogue_items_set_aside": published.set_aside,
         "item_rejects": items.item_rejects(screened),
         "item_duplicate_audit": items.item_duplicate_audit(screened),
-        "users": patrons.users(migrated, s),
+        "users": users,
         "cards": cards,
         "addresses": patrons.addresses(migrated),
         "patron_rejects": patron_records.filter(F.col("reason").isNotNull()).select(
             "file_name", "line_no", "reason", F.col("text").alias("raw")
         ),
         "checkout_requests": requests,
+        # The earlier items' loans go with them, and both tables become valid with the same marker.
+        "circulations": reload.publish_loans(t["circulations"], t["copies"], requests, published.from_holdings, users, s),
+        "checkout_pull_list": reload.checkout_pull_list(requests, published.migrated, reading.loans),
         "report_rejects": reading.rejects,
         "fines_report": reports.fines_report(reading.fines, s),
         "metarecords": t["metarecords"].select("id", "fingerprint", "master_record").unionByName(new_groups),
@@ -157,6 +160,7 @@ def run_migration(spark: SparkSession, folder: str, out_base: str, s: MigrationS
     write_export(written["item_rejects"], f"{run_dir}/exports/item_rejects")
     write_export(items.no_barcode_items(t["holdings_lines"], s), f"{run_dir}/exports/no_barcode_items")
     reports.write_fines_report(written["fines_report"], f"{run_dir}/exports/fines_report")
+    reload.write_pull_list(written["checkout_pull_list"], f"{run_dir}/exports/checkout_pull_list")
     write_copy_text(
         written["incoming_holdings"], f"{run_dir}/exports/holdings", items.HOLDINGS_FIELDS, ["hseq"],
         catalogue.HOLDINGS_PREAMBLE,

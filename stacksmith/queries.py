@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stacksmith.functions.marc import first_subfield
-from stacksmith.plans import catalogue, grouping, items, lookups, patrons, reload, reports, run
+from stacksmith.plans import acceptance, catalogue, grouping, items, lookups, patrons, reload, reports, run
 from stacksmith.plans.catalogue import holdings_text_lines
-from stacksmith.session import configure, materialize, scratch_path
+from stacksmith.session import configure, materialize, scratch_path, stored
 from stacksmith.sources import marcxml
 from stacksmith.sources.copy_text import copy_text_line
 from stacksmith.sources.tables import TableSet
@@ -87,8 +87,14 @@ def stage_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def _migrated(t: TableSet, keep_position: bool = False) -> DataFrame:
     return items.migrated_items(
-        t["holdings_lines"], t["location_map"], t["merges"], t["bibs"], t["circ_modifiers"],
-        keep_position=keep_position,
+        _screened(t), t["location_map"], t["merges"], t["bibs"], t["circ_modifiers"], keep_position=keep_position
+    )
+
+
+def _published(t: TableSet, catalogue_items: DataFrame | None = None) -> items.PublishedItems:
+    return items.publish_items(
+        t["location_map"], t["merges"], t["bibs"], t["circ_modifiers"], t["copies"],
+        items.screen_lines(t["holdings_lines"], t["copies"]), catalogue_items=catalogue_items,
     )
 
 
@@ -110,7 +116,7 @@ def item_duplicate_audit(spark: SparkSession, folder: str) -> DataFrame:
 def item_locations(spark: SparkSession, folder: str) -> DataFrame:
     """The library's shelf locations built from mapped holdings."""
     t = _tables(spark, folder)
-    return items.item_locations(t["holdings_lines"], t["location_map"])
+    return items.item_locations(_screened(t), t["location_map"])
 
 
 def item_call_numbers(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,11 +140,36 @@ def retire_merged_bibs(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_items(spark: SparkSession, folder: str) -> DataFrame:
     """The next version of the shared items table."""
+    return _published(_tables(spark, folder)).from_holdings
+
+
+def _all_items(t: TableSet, load: catalogue.CatalogueLoad) -> DataFrame:
+    return _published(t, _catalogue_items(t, load, keep_position=True)).items
+
+
+def publish_all_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The next shared items table with the items of the holdings files and of the catalogue extract."""
+    t = _tables(spark, folder)
+    return _all_items(t, _load(t)).select(
+        "id", "source", "circ_lib", "barcode", "call_number", "location", "circ_modifier", "price", "age_protect",
+        "create_date", "status", "deleted",
+    )
+
+
+def acceptance_faults(spark: SparkSession, folder: str) -> DataFrame:
+    """What is inconsistent across the published tables, to be settled before the library opens."""
     t = _tables(spark, folder)
-    table, _, _ = items.publish_items(
-        t["holdings_lines"], t["location_map"], t["merges"], t["bibs"], t["circ_modifiers"], t["copies"]
+    load = _load(t)
+    table = stored(_all_items(t, load), "all-items")
+    from_holdings = table.filter("source <> 'catalogue'")
+    migrated = _migrated_patrons(t)
+    requests = reports.checkout_requests(reports.read_loan_report(t["export_lines"]), patrons.cards(migrated), from_holdings)
+    users = materialize(patrons.users(migrated).select("id", "usrname"))
+    loans = stored(reload.publish_loans(t["circulations"], t["copies"], materialize(requests), from_holdings, users), "loans")
+    merged = t["merges"].select("sub").unionByName(load.matches.select("sub"))
+    return acceptance.faults(
+        table, loans, reload.kept_loans(t["circulations"], t["copies"]), users, items.retire_merged_bibs(load.next_bibs, merged)
     )
-    return table
 
 
 def barcode_collisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -312,9 +343,7 @@ def fine_amounts(spark: SparkSession, folder: str) -> DataFrame:
 def _requests(t: TableSet) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Checkout requests, with the published items and migrated patrons they refer to."""
     migrated = _migrated_patrons(t)
-    table, _, _ = items.publish_items(
-        t["holdings_lines"], t["location_map"], t["merges"], t["bibs"], t["circ_modifiers"], t["copies"]
-    )
+    table = _published(t).from_holdings
     loans = reports.read_loan_report(t["export_lines"])
     return reports.checkout_requests(loans, patrons.cards(migrated), table), table, migrated
 
@@ -358,13 +387,13 @@ def _load(t: TableSet) -> catalogue.CatalogueLoad:
 
 def read_marc_extract(spark: SparkSession, folder: str) -> DataFrame:
     """The binary extract decoded into nested records."""
-    load = _load(_tables(spark, folder))
-    return load.decoded.select("file_name", "record_no", *catalogue.RECORD, "valid")
+    decoded = catalogue.read_marc_extract(_tables(spark, folder)["marc_records"])
+    return decoded.select("file_name", "record_no", *catalogue.RECORD, "valid")
 
 
 def marc_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Binary records that cannot be decoded, with the fault."""
-    return catalogue.marc_rejects(_load(_tables(spark, folder)).decoded)
+    return catalogue.marc_rejects(catalogue.read_marc_extract(_tables(spark, folder)["marc_records"]))
 
 
 def renumber_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -464,12 +493,17 @@ def read_catalog_marc(spark: SparkSession, folder: str) -> DataFrame:
     return records.select("id", "deleted", *catalogue.RECORD, "bad_xml")
 
 
+def _catalogue_items(t: TableSet, load: catalogue.CatalogueLoad, keep_position: bool = False) -> DataFrame:
+    lines = items.screened_holdings(holdings_text_lines(load.holdings))
+    return items.migrated_items(
+        lines, t["location_map"], load.matches, load.next_bibs, t["circ_modifiers"], keep_position=keep_position
+    )
+
+
 def items_from_catalogue_load(spark: SparkSession, folder: str) -> DataFrame:
     """Items migrated from the holdings of the incoming catalogue extract."""
     t = _tables(spark, folder)
-    load = _load(t)
-    lines = holdings_text_lines(load.holdings)
-    return items.migrated_items(lines, t["location_map"], load.matches, load.next_bibs, t["circ_modifiers"])
+    return _catalogue_items(t, _load(t))
 
 
 # -- whole run -----------------------------------------------------------------

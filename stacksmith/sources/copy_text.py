@@ -13,6 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stacksmith.functions.cleanse import escape_copy_text, parse_integer, unescape_copy_text
+from stacksmith.sources.text_files import read_lines
+
+
+def read_copy_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Numbered lines of bulk-copy text files.  Only a line feed ends a line; a carriage return is text."""
+    return read_lines(spark, path, line_sep="\n")
 
 
 def parse_copy_lines(

@@ -210,22 +210,22 @@ def _record_prefixes(spark: SparkSession, path: str) -> dict[str, list[str]]:
 def read_marcxml(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the MARCXML collection files under ``path``, whatever their layout.
 
-    Files are cut at the ends of records, not at lines, so a file on a single line is
-    read in parallel like any other, and element names may carry a namespace prefix.
-    Returns leader, controlfields, datafields, ``bad_xml`` and ``raw``, the text of a
-    record that is not well-formed; reading goes on after it.
+    Files are cut at records, not at lines, so a file on a single line is read in
+    parallel like any other, and element names may carry a namespace prefix.  Returns
+    leader, controlfields, datafields, ``bad_xml`` and ``raw``, the text of a record
+    that is not well-formed or that the end of the file cuts off; reading goes on after it.
     """
     texts = None
     for prefix, files in _record_prefixes(spark, path).items():
-        end = f"</{prefix}record>"
-        opening = rf"(?=<{re.escape(prefix)}record[\s>])"
-        # Text before a record's opening tag is the file's head or the rest of a broken record.
-        pieces = F.filter(F.split("value", opening), lambda p: p.startswith(f"<{prefix}record"))
-        part = spark.read.option("lineSep", end).text(files).select(F.posexplode(pieces).alias("at", "xml"), F.size(pieces).alias("n"))
-        whole = F.when(F.col("at") == F.col("n") - 1, F.concat("xml", F.lit(end))).otherwise(F.col("xml"))
+        start, end = f"<{prefix}record", f"</{prefix}record>"
+        # Cut at opening tags, a piece is one record and shows whether it is closed.  The rest of the
+        # opening tag tells it from the head of the file.
+        pieces = spark.read.option("lineSep", start).text(files).filter(F.col("value").rlike(r"^(\s[^<>]*)?>"))
+        closed = F.concat(F.substring_index("value", end, 1), F.lit(end))
+        whole = F.concat(F.lit(start), F.when(F.contains("value", F.lit(end)), closed).otherwise(F.col("value")))
         if prefix:
             whole = F.regexp_replace(whole, rf"(</?){re.escape(prefix)}", "$1")
-        part = part.select(whole.alias("xml"))
+        part = pieces.select(whole.alias("xml"))
         texts = part if texts is None else texts.unionByName(part)
     if texts is None:
         texts = spark.createDataFrame([], "xml string")

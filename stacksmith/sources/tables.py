@@ -13,6 +13,7 @@ TABLES = (
     "merges",
     "holdings_lines",
     "copies",
+    "circulations",
     "export_lines",
     "location_map",
     "profile_map",

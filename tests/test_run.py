@@ -5,6 +5,7 @@ import tempfile
 from collections import Counter
 
 from stacksmith.plans import run
+from stacksmith.sources.tables import read_table
 
 
 def test_rerun_gives_the_same_tables(spark, sf0001):
@@ -22,3 +23,10 @@ def test_rerun_gives_the_same_tables(spark, sf0001):
     assert bibs.select("id").distinct().count() == bibs.count()
     merges = spark.read.parquet(f"{first}/merges")
     assert merges.join(bibs.filter("deleted"), merges.sub == bibs.id, "left_anti").count() == 0
+    copies, loans = (spark.read.parquet(f"{first}/{name}") for name in ("copies", "circulations"))
+    assert copies.select("id").distinct().count() == copies.count() and not loans.isEmpty()
+    earlier = read_table(spark, sf0001, "copies")
+    removed = earlier.join(copies, "id", "left_anti")
+    assert not removed.isEmpty() and loans.join(removed, loans.target_copy == removed.id, "left_semi").isEmpty()
+    pulls = spark.read.parquet(f"{first}/checkout_pull_list")
+    assert pulls.count() == spark.read.option("header", True).option("multiLine", True).csv(f"{first}/exports/checkout_pull_list").count()
