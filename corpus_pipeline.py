@@ -23,17 +23,23 @@ def keep_good(spark: SparkSession, documents: DataFrame, folder: str) -> DataFra
     return grades.select_documents(documents, model)
 
 
+def _keyed(documents: DataFrame) -> tuple[DataFrame, str]:
+    """The documents and the column that tells them apart: where ids repeat, each text under an id is a document."""
+    if documents.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        return documents, "doc_id"
+    return documents.withColumn("_key", F.xxhash64("doc_id", "text")), "_key"
+
+
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of every group of near duplicates.
 
     Where ids repeat, each different text under an id is a document of its own.
     """
-    if documents.groupBy("doc_id").count().filter("count > 1").isEmpty():
-        groups = stored(near_duplicates.group_near_duplicates(documents), "groups")
+    keyed, key = _keyed(documents)
+    groups = stored(near_duplicates.group_near_duplicates(keyed, doc=key), "groups")
+    if key == "doc_id":
         others = groups.filter("doc_id <> component_id").select("doc_id")
         return documents.join(small(others, row_bytes=16), "doc_id", "left_anti")
-    keyed = documents.withColumn("_key", F.xxhash64("doc_id", "text"))
-    groups = stored(near_duplicates.group_near_duplicates(keyed, doc="_key"), "groups")
     named = groups.select(F.col("doc_id").alias("_key"), "component_id").join(keyed.select("_key", "doc_id"), "_key")
     first = named.groupBy("component_id").agg(F.min(F.struct("doc_id", "_key")).alias("first")).select("first._key")
     kept = keyed.join(small(stored(first, "first-texts"), row_bytes=16), "_key", "left_semi")
@@ -41,9 +47,11 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str)
 
 
 def drop_leaks(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    leaks = stored(decontaminate.find_leaks(documents, read_table(spark, folder, "benchmark")).select("doc_id").distinct(), "leaks")
-    return documents.join(small(leaks, row_bytes=16), "doc_id", "left_anti")
+    """Drop documents that hold a passage of the benchmark; other texts under their ids stay."""
+    keyed, key = _keyed(documents)
+    found = decontaminate.find_leaks(keyed, read_table(spark, folder, "benchmark"), doc=key)
+    leaks = stored(found.select(F.col("doc_id").alias(key)).distinct(), "leaks")
+    return keyed.join(small(leaks, row_bytes=16), key, "left_anti").select(documents.columns)
 
 
 def redact_secrets(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

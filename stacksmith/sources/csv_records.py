@@ -28,6 +28,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stacksmith.session import stored
+
 
 # Lines per block: a block is the largest unit one window task handles.
 DEFAULT_BLOCK_LINES = 1 << 20
@@ -172,9 +174,10 @@ def read_csv_records(
 ) -> DataFrame:
     """``(file_name, line_no, text, fields, n_fields, is_header)`` per record.
 
-    The header is each file's first record.
+    The header is each file's first record.  Records are assembled once and stored:
+    finding headers and repeats then reads only the columns it needs.
     """
-    records = assemble_records(lines, first_line, block_lines)
+    records = stored(assemble_records(lines, first_line, block_lines), "csv-records")
     firsts = records.groupBy("file_name").agg(F.min("line_no").alias("_first"))
     records = records.join(firsts, "file_name")
     fields = split_fields(F.col("text"), empty_is_null)
