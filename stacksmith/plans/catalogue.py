@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stacksmith.functions.cleanse import normalize_barcode
+from stacksmith.functions.isbn import record_isbns
 from stacksmith.functions.marc import (
     data_field,
     drop_empty,
@@ -99,11 +100,12 @@ def _fingerprint(df: DataFrame, id_col: str, quality: F.Column) -> DataFrame:
         key.alias("key"),
         quality.cast("int").alias("quality"),
         F.when(title == "", "no_title").alias("reason"),
+        record_isbns("datafields").alias("isbns"),
     )
 
 
 def incoming_fingerprint_rows(renumbered: DataFrame) -> DataFrame:
-    """(id, key, quality, reason) of incoming records; reason NULL when fingerprinted."""
+    """(id, key, quality, reason, isbns) of incoming records; reason NULL when fingerprinted."""
     return _fingerprint(renumbered, "new_id", F.col("n_fields"))
 
 
@@ -119,7 +121,7 @@ def stamp_ids(records: DataFrame) -> DataFrame:
 
 
 def incumbent_fingerprint_rows(bibs: DataFrame) -> DataFrame:
-    """(id, key, quality, reason) of live catalogue records.
+    """(id, key, quality, reason, isbns) of live catalogue records.
 
     One projection covers good and broken records alike (reason 'bad_xml'),
     so no filter on the parsed XML is pushed below the scan's spreading.
@@ -138,6 +140,7 @@ def incumbent_fingerprint_rows(bibs: DataFrame) -> DataFrame:
         F.when(~bad, key).alias("key"),
         F.when(~bad, F.col("_quality")).cast("int").alias("quality"),
         F.when(bad, "bad_xml").when(title == "", "no_title").alias("reason"),
+        record_isbns("datafields").alias("isbns"),
     )
 
 
@@ -159,6 +162,16 @@ def combined_fingerprints(incumbent: DataFrame, incoming: DataFrame) -> DataFram
     ).select("key", "id", "quality", "source")
 
 
+def lead_order(s: MigrationSettings = DEFAULT) -> list[F.Column]:
+    """Ascending sort keys that put the record first which stays when records are merged."""
+    return [
+        F.col("id") >= s.first_new_bib_id,
+        F.col("quality").isNull(),
+        F.coalesce(-F.col("quality").cast("bigint"), F.lit(0).cast("bigint")),
+        F.col("id"),
+    ]
+
+
 def match_fingerprints(combined: DataFrame, s: MigrationSettings = DEFAULT) -> DataFrame:
     """(lead, sub, key): incoming records merged into the best record of their key.
 
@@ -166,15 +179,8 @@ def match_fingerprints(combined: DataFrame, s: MigrationSettings = DEFAULT) -> D
     id; only incoming ids become subs.  The lead per key is a partial
     aggregate, so a key shared by many records never lands whole in one task.
     """
-    threshold = s.first_new_bib_id
-    order = [
-        (F.col("id") >= threshold),
-        F.col("quality").isNull(),
-        F.coalesce(-F.col("quality").cast("bigint"), F.lit(0).cast("bigint")),
-        F.col("id"),
-    ]
-    leads = best_per_group(combined, ["key"], order, ["id"]).withColumnRenamed("id", "lead")
-    subs = combined.filter(F.col("id") >= threshold).select("key", F.col("id").alias("sub"))
+    leads = best_per_group(combined, ["key"], lead_order(s), ["id"]).withColumnRenamed("id", "lead")
+    subs = combined.filter(F.col("id") >= s.first_new_bib_id).select("key", F.col("id").alias("sub"))
     return subs.join(leads, "key").filter(F.col("sub") != F.col("lead")).select("lead", "sub", "key")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stacksmith.operators.keys import assign_ids, next_id
 from stacksmith.operators.ranking import best_per_group, desc_nulls_first_key
+from stacksmith.session import stored
 
 
 def live_unmapped_bibs(bibs: DataFrame, members: DataFrame) -> DataFrame:
@@ -201,3 +202,37 @@ def fingerprint_drift(bibs: DataFrame, groups: DataFrame, members: DataFrame) ->
     return per_group.join(drifting.select("folded"), "folded", "left_semi").select(
         "folded", "metarecord", "fingerprints", "n_bibs"
     )
+
+
+class GroupRepair:
+    """Existing groups after some of their bibs were deleted.
+
+    ``repairs`` has a row per group: a live master stays ('kept'), a dead or missing one is
+    replaced by the group's best live member ('new_master'), and a group without any is
+    removed ('removed').  ``groups`` and ``members`` are the next versions of both tables.
+    A second repair changes nothing.
+    """
+
+    def __init__(self, bibs: DataFrame, groups: DataFrame, members: DataFrame):
+        live = bibs.filter(~F.col("deleted")).select(F.col("id").alias("source"), "quality", F.lit(True).alias("alive"))
+        judged = stored(members.join(live, "source", "left"), "judged-members")
+        alive = F.col("alive").isNotNull()
+        best = F.min(F.when(alive, F.struct(*desc_nulls_first_key("quality"), F.col("source"))))
+        counted = judged.groupBy(F.col("metarecord").alias("id")).agg(
+            F.count_if(alive).alias("n_live"), F.count_if(~alive).alias("n_dead"), best["source"].alias("best")
+        )
+        masters = live.select(F.col("source").alias("master_record"), "alive")
+        found = groups.join(counted, "id", "left").join(masters, "master_record", "left")
+        action = F.when(alive, "kept").when(F.col("best").isNotNull(), "new_master").otherwise("removed")
+        rows = stored(found.select(
+            "id",
+            "fingerprint",
+            F.col("master_record").alias("old_master"),
+            F.when(alive, F.col("master_record")).otherwise(F.col("best")).alias("master_record"),
+            F.coalesce("n_live", F.lit(0)).alias("n_members"),
+            F.coalesce("n_dead", F.lit(0)).alias("n_dropped"),
+            action.alias("action"),
+        ), "repaired-groups")
+        self.repairs = rows.drop("fingerprint")
+        self.groups = rows.filter("action <> 'removed'").select("id", "fingerprint", "master_record")
+        self.members = judged.filter(alive).select("id", "metarecord", "source")

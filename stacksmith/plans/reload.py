@@ -46,16 +46,21 @@ def kept_loans(circulations: DataFrame, copies: DataFrame, s: MigrationSettings
     )
 
 
+def lendable_items(items: DataFrame, s: MigrationSettings = DEFAULT) -> DataFrame:
+    """``(barcode, target_copy)``: the live item that a barcode means, the library's own before others."""
+    elsewhere = F.coalesce(F.col("circ_lib") != s.library, F.lit(True))
+    return items.filter(~F.col("deleted") & F.col("barcode").isNotNull()).groupBy("barcode").agg(
+        F.min(F.struct(elsewhere.alias("elsewhere"), "id"))["id"].alias("target_copy")
+    )
+
+
 def publish_loans(
     circulations: DataFrame, copies: DataFrame, requests: DataFrame, items: DataFrame, users: DataFrame,
     s: MigrationSettings = DEFAULT,
 ) -> DataFrame:
     """The next loans table: without loans of removed items, with a loan per successful request."""
     kept = kept_loans(circulations, copies, s)
-    elsewhere = F.coalesce(F.col("circ_lib") != s.library, F.lit(True))
-    by_barcode = items.filter(~F.col("deleted") & F.col("barcode").isNotNull()).groupBy("barcode").agg(
-        F.min(F.struct(elsewhere.alias("elsewhere"), "id"))["id"].alias("target_copy")
-    )
+    by_barcode = lendable_items(items, s)
     borrowers = users.groupBy(F.col("usrname").alias("patron_barcode")).agg(F.min("id").alias("usr"))
     numbered = assign_ids(requests.filter("status = 'ok'"), ["file_name", "line_no"], next_id(kept, "id"))
     added = numbered.join(by_barcode, "barcode", "left").join(borrowers, "patron_barcode", "left").select(

@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stacksmith.functions.marc import first_subfield
-from stacksmith.plans import acceptance, catalogue, grouping, items, lookups, patrons, reload, reports, run
+from stacksmith.plans import accounts, acceptance, catalogue, grouping, items, lookups, merging, patrons, reload, reports, run
 from stacksmith.plans.catalogue import holdings_text_lines
 from stacksmith.session import configure, materialize, scratch_path, stored
+from stacksmith.settings import MigrationSettings
 from stacksmith.sources import marcxml
 from stacksmith.sources.copy_text import copy_text_line
 from stacksmith.sources.tables import TableSet
+from stacksmith.sources.versions import VersionedTables
 
 
 def _tables(spark: SparkSession, folder: str) -> TableSet:
@@ -70,6 +72,15 @@ def group_fingerprint_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- items ---------------------------------------------------------------------
 
+def repair_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """What becomes of each group once merged bibs are deleted; both group tables are published together."""
+    t = _tables(spark, folder)
+    repair = grouping.GroupRepair(items.retire_merged_bibs(t["bibs"], t["merges"]), t["metarecords"], t["metarecord_sources"])
+    shared = VersionedTables(spark, scratch_path(spark, "groups"))
+    shared.publish({"metarecords": repair.groups, "metarecord_sources": repair.members})
+    return repair.repairs
+
+
 def _screened(t: TableSet) -> DataFrame:
     return items.screen(items.parse_holdings(t["holdings_lines"]))
 
@@ -143,6 +154,21 @@ def publish_items(spark: SparkSession, folder: str) -> DataFrame:
     return _published(_tables(spark, folder)).from_holdings
 
 
+def publish_changed_library(spark: SparkSession, folder: str) -> DataFrame:
+    """Items per library after a reload that writes the reloaded library's files alone, and which were written."""
+    t = _tables(spark, folder)
+    table = _published(t).from_holdings
+    library = MigrationSettings().library
+    shared = VersionedTables(spark, scratch_path(spark, "shared-items"))
+    first = shared.publish({"copies": t["copies"].select(table.columns)}, split_by={"copies": "circ_lib"})
+    shared.publish({"copies": table}, only={"copies": [library]})
+    new = set(shared.folders("copies")) - set(shared.folders("copies", first))
+    written = [int(name.split("/")[0].partition("=")[2]) for name in new]
+    return shared.read("copies").groupBy("circ_lib").agg(F.count("id").alias("n_items")).select(
+        "circ_lib", "n_items", F.col("circ_lib").isin(*written).alias("rewritten")
+    )
+
+
 def _all_items(t: TableSet, load: catalogue.CatalogueLoad) -> DataFrame:
     return _published(t, _catalogue_items(t, load, keep_position=True)).items
 
@@ -243,6 +269,13 @@ def merge_chain_audit(spark: SparkSession, folder: str) -> DataFrame:
     return lookups.merge_chain_audit(_tables(spark, folder)["merges"])
 
 
+def resolve_merge_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """The merge file without chains, loops and conflicts, also written as text."""
+    resolved = stored(merging.resolve_merge_chains(_tables(spark, folder)["merges"]), "resolved-merges")
+    merging.write_merge_file(resolved, scratch_path(spark, "merge-file"))
+    return resolved
+
+
 # -- patrons -------------------------------------------------------------------
 
 def read_patron_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -340,6 +373,24 @@ def fine_amounts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.fine_amounts(reports.read_fine_report(_tables(spark, folder)["export_lines"]))
 
 
+def migrate_fines(spark: SparkSession, folder: str) -> DataFrame:
+    """Outstanding fines as bills on the migrated patrons' accounts, with status."""
+    t = _tables(spark, folder)
+    users = patrons.users(_migrated_patrons(t))
+    bills = stored(accounts.migrate_fines(reports.read_fine_report(t["export_lines"]), users, _published(t).from_holdings), "bills")
+    accounts.write_bills(bills, scratch_path(spark, "fines"))
+    return bills
+
+
+def patron_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """What each migrated patron has on loan and owes on opening day."""
+    t = _tables(spark, folder)
+    requests, table, migrated = _requests(t)
+    users = patrons.users(migrated)
+    bills = accounts.migrate_fines(reports.read_fine_report(t["export_lines"]), users, table)
+    return accounts.patron_accounts(users, requests, bills)
+
+
 def _requests(t: TableSet) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Checkout requests, with the published items and migrated patrons they refer to."""
     migrated = _migrated_patrons(t)
@@ -427,6 +478,15 @@ def match_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return _load(_tables(spark, folder)).matches
 
 
+def match_by_isbn(spark: SparkSession, folder: str) -> DataFrame:
+    """The merge file by shared ISBNs and match keys, also written as text."""
+    load = _load(_tables(spark, folder))
+    rows = load.incumbent_rows.unionByName(load.incoming_rows).filter("reason IS NULL")
+    matches = stored(merging.match_by_isbn(rows), "isbn-matches")
+    merging.write_merge_file(matches, scratch_path(spark, "merge-file"))
+    return matches
+
+
 def incoming_load_set(spark: SparkSession, folder: str) -> DataFrame:
     """Incoming records not merged away."""
     load = _load(_tables(spark, folder))
