@@ -5,10 +5,10 @@ A conversation becomes one text, turn after turn::
     <|im_start|>role
     text<|im_end|>
 
-The parser splits at control strings and decodes the escapes below.  A role or
-text that holds a control string, or that decoding would change, would not come
-back unchanged.  It is escaped, which makes it come back exactly; all others stay
-as written.
+The parser ends a turn at its end mark, and a role or text at any control string; then it
+decodes the escapes below.  Every turn is rendered as written and parsed again.  Where the
+parser gives back another role or text, the text, the role or both are escaped, in this
+order, until both come back exactly.
 
 Defined cases: a NULL role or text counts as empty; turns are ordered by turn
 number (NULL first), then role and text, and repeated rows stay repeated turns;
@@ -46,10 +46,36 @@ def unescape(text: Column) -> Column:
     return _replace(text, [(coded, plain) for plain, coded in reversed((*ESCAPES, LINE_BREAK))])
 
 
-def _comes_back(text: Column, barred=CONTROL) -> Column:
-    """Whether the parser reads the unescaped ``text`` back unchanged."""
-    clean = reduce(lambda a, b: a & b, (~F.contains(text, F.lit(mark)) for mark in barred))
-    return clean & (unescape(text) == text)
+def render_turn(role: Column, text: Column) -> Column:
+    return F.concat(F.lit(START), role, F.lit("\n"), text, F.lit(END))
+
+
+def read_turn(turn: Column) -> Column:
+    """Struct of role and text that the parser reads from a turn without its end mark."""
+    rest = F.substring(turn, len(START) + 1, 2**31 - 1)
+
+    def until_control(part: Column) -> Column:
+        return reduce(lambda c, mark: F.substring_index(c, mark, 1), CONTROL, part)
+
+    return F.struct(
+        unescape(until_control(F.substring_index(rest, "\n", 1))).alias("role"),
+        unescape(until_control(F.substring(rest, F.instr(rest, "\n") + 1, F.lit(2**31 - 1)))).alias("text"),
+    )
+
+
+def _readable(role: Column, text: Column) -> Column:
+    """Struct of the first spelling of a role and text from which the parser gives both back."""
+    safe_role, safe_text = escape(role, (*ESCAPES, LINE_BREAK)), escape(text)
+    source = F.struct(role.alias("role"), text.alias("text"))
+
+    def spelling(head: Column, body: Column) -> Column:
+        return F.struct(head.alias("head"), body.alias("body"))
+
+    def comes_back(head: Column, body: Column) -> Column:
+        return read_turn(F.substring_index(render_turn(head, body), END, 1)) == source
+
+    tried = [(role, text), (role, safe_text), (safe_role, text)]
+    return F.coalesce(*(F.when(comes_back(*pair), spelling(*pair)) for pair in tried), spelling(safe_role, safe_text))
 
 
 def format_conversations(
@@ -66,17 +92,10 @@ def format_conversations(
         F.coalesce(F.col(role), F.lit("")).alias("role"),
         F.coalesce(F.col(text), F.lit("")).alias("text"),
     )
-    safe_role = F.when(_comes_back(F.col("role"), (*CONTROL, "\n")), F.col("role"))
-    safe_text = F.when(_comes_back(F.col("text")), F.col("text"))
-    rendered = plain.select(
-        "conv",
-        "place",
-        "role",
-        "text",
-        safe_text.isNull().cast("int").alias("escaped"),
-        F.coalesce(safe_role, escape(F.col("role"), (*ESCAPES, LINE_BREAK))).alias("head"),
-        F.coalesce(safe_text, escape(F.col("text"))).alias("body"),
-    ).withColumn("turn", F.concat(F.lit(START), "head", F.lit("\n"), "body", F.lit(END)))
+    spelled = plain.withColumn("spelling", _readable(F.col("role"), F.col("text")))
+    rendered = spelled.select(
+        "conv", "place", "role", "text", "spelling.head", "spelling.body", (F.col("spelling.body") != F.col("text")).cast("int").alias("escaped")
+    ).withColumn("turn", render_turn(F.col("head"), F.col("body")))
     before = Window.partitionBy("conv").orderBy("place", "role", "text").rowsBetween(Window.unboundedPreceding, -1)
     placed = rendered.withColumn("start", F.coalesce(F.sum(F.length("turn")).over(before), F.lit(0)))
     body_start = F.col("start") + len(START) + F.length("head") + 1
@@ -98,14 +117,7 @@ def parse_turns(formatted: Column) -> Column:
     """The turns of a formatted text, as structs of role and text."""
     parts = F.split(formatted, r"<\|im_end\|>\n")
     turns = F.slice(parts, 1, F.size(parts) - 1)  # nothing follows the last end mark
-
-    def fields(turn: Column) -> Column:
-        return F.struct(
-            unescape(F.substring_index(F.substring(turn, len(START) + 1, 2**31 - 1), "\n", 1)).alias("role"),
-            unescape(F.substring(turn, F.instr(turn, "\n") + 1, F.lit(2**31 - 1))).alias("text"),
-        )
-
-    return F.transform(turns, fields)
+    return F.transform(turns, read_turn)
 
 
 def learned_texts(formatted: Column, loss_spans: Column) -> Column:
