@@ -144,6 +144,25 @@ def incumbent_fingerprint_rows(bibs: DataFrame) -> DataFrame:
     )
 
 
+def refresh_fingerprint_rows(bibs: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Fingerprint rows of live catalogue records, parsing only those that ``known`` does not hold.
+
+    ``known`` is the result of an earlier call.  A record whose text has the hash it had
+    then keeps its row (``reused``).  New and changed records are picked by ids and hashes alone,
+    so the texts of the others are neither parsed nor shuffled.
+    """
+    live = bibs.filter(~F.col("deleted"))
+    hashes = live.select("id", F.xxhash64("marc").alias("text_hash"))
+    if known is None:
+        parsed = incumbent_fingerprint_rows(live)
+        return parsed.join(hashes, "id").withColumn("reused", F.lit(False))
+    now = stored(hashes.join(known.select("id", "text_hash", F.lit(True).alias("reused")), ["id", "text_hash"], "left"), "text-hashes")
+    fresh = now.filter("reused IS NULL").select("id", "text_hash", F.lit(False).alias("reused"))
+    parsed = incumbent_fingerprint_rows(live.join(fresh.select("id"), "id", "left_semi")).join(fresh, "id")
+    kept = known.drop("reused").join(now.filter("reused"), ["id", "text_hash"])
+    return kept.select(parsed.columns).unionByName(parsed)
+
+
 def fingerprints(rows: DataFrame) -> DataFrame:
     return rows.filter(F.col("reason").isNull()).select("id", "key", "quality")
 
@@ -319,10 +338,14 @@ class CatalogueLoad:
     """The catalogue load's intermediate tables, each built once and shared.
 
     ``marc_records`` and ``bibs`` are the binary extract and the shared
-    catalogue; every property is a lazily built DataFrame.
+    catalogue; every property is a lazily built DataFrame.  ``known`` may hold the
+    ``refresh_fingerprint_rows`` of an earlier load, which spares parsing unchanged records.
     """
 
-    def __init__(self, marc_records: DataFrame, bibs: DataFrame, s: MigrationSettings = DEFAULT):
+    def __init__(
+        self, marc_records: DataFrame, bibs: DataFrame, s: MigrationSettings = DEFAULT, known: DataFrame | None = None
+    ):
+        self.known = known
         self.marc_records = marc_records
         self.bibs = bibs
         self.settings = s
@@ -352,7 +375,11 @@ class CatalogueLoad:
     # running again for each branch or inside a pushed-down filter.
     @property
     def incumbent_rows(self) -> DataFrame:
-        return self._get("incumbent_rows", lambda: materialize(incumbent_fingerprint_rows(self.prior_bibs)))
+        def build():
+            if self.known is None:
+                return incumbent_fingerprint_rows(self.prior_bibs)
+            return refresh_fingerprint_rows(self.prior_bibs, self.known).drop("text_hash", "reused")
+        return self._get("incumbent_rows", lambda: materialize(build()))
 
     @property
     def incoming_rows(self) -> DataFrame:

@@ -1,5 +1,7 @@
 """Catalogue load on made-up records: renumbering, keys, matching, control numbers."""
 
+from pyspark.sql import functions as F
+
 from stacksmith.plans import catalogue
 from tests.test_sources import marc_record
 
@@ -41,3 +43,22 @@ def test_catalogue_load(spark):
         (S, 1, "33577000000012", "Adult Fiction", ""), (S + 1, 2, "33577000000012", "Adult Fiction", "")]
     stripped = {r.new_id: [d.tag for d in r.datafields] for r in load.stripped.collect()}
     assert stripped[S] == ["100", "245", "903"]
+
+
+def test_unchanged_records_are_not_parsed_again(spark):
+    def bib(number, title, deleted=False):
+        text = title and (f'<record xmlns="http://www.loc.gov/MARC21/slim"><leader>x</leader><datafield tag="245" ind1="1" ind2="0">'
+                          f'<subfield code="a">{title}</subfield></datafield></record>')
+        return number, deleted, "legacy", str(number), text
+
+    make = lambda rows: spark.createDataFrame(rows, "id bigint, deleted boolean, tcn_source string, tcn_value string, marc string")
+    known = catalogue.refresh_fingerprint_rows(make([bib(1, "One"), bib(2, "Two"), bib(3, "Three"), bib(4, "Four"), bib(6, "")]))
+    # A marked key shows which rows were taken over instead of made anew.
+    marked = known.withColumn("key", F.concat(F.lit("known "), "key"))
+    after = make([bib(1, "One"), bib(2, "Second"), bib(3, "Three", deleted=True), bib(5, "One"), bib(6, "")])
+    rows = catalogue.refresh_fingerprint_rows(after, marked).collect()
+    assert {(r.id, r.key, r.reason, bool(r.reused)) for r in rows} == {
+        (1, "known one||", None, True), (2, "second||", None, False), (5, "one||", None, False), (6, None, "bad_xml", True)}
+    load = catalogue.CatalogueLoad(None, after, known=known)
+    plain = catalogue.CatalogueLoad(None, after)
+    assert sorted(map(str, load.incumbent_rows.collect())) == sorted(map(str, plain.incumbent_rows.collect()))
