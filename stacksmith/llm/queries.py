@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stacksmith.llm import circulant_minhash, decontaminate, grades, line_rules, near_duplicates, packing, secrets, shards, token_counts
-from stacksmith.llm.url_templates import Rule, judge_urls
+from stacksmith.llm.url_templates import Rule, judge_urls, mostly_symbols
 from stacksmith.sources.tables import read_table
 
 URL_RULES = (
@@ -101,8 +101,8 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each page's url may be crawled."""
-    return judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+    """Whether each page's url may be crawled; path templates learn from the rules and from pages full of symbols."""
+    return judge_urls(read_table(spark, folder, "pages"), URL_RULES, bad=mostly_symbols(F.col("html")))
 
 
 def minhash_groups(spark: SparkSession, folder: str) -> DataFrame:
