@@ -121,12 +121,13 @@ def stamp_ids(records: DataFrame) -> DataFrame:
 
 
 def incumbent_fingerprint_rows(bibs: DataFrame) -> DataFrame:
-    """(id, key, quality, reason, isbns) of live catalogue records.
+    """(id, key, quality, reason, isbns, text_hash) of live catalogue records.
 
     One projection covers good and broken records alike (reason 'bad_xml'),
     so no filter on the parsed XML is pushed below the scan's spreading.
     """
-    live = catalog_records(bibs.filter(~F.col("deleted")))
+    texts = bibs.filter(~F.col("deleted")).withColumn("text_hash", F.xxhash64("marc"))
+    live = with_marcxml_record(texts, "marc", ["id", "tcn_source", "tcn_value", "text_hash"])
     stamped = stamp_ids(live.withColumn("_quality", F.size("datafields")))
     stamped = stamped.withColumn(
         "_stamped_id",
@@ -141,6 +142,7 @@ def incumbent_fingerprint_rows(bibs: DataFrame) -> DataFrame:
         F.when(~bad, F.col("_quality")).cast("int").alias("quality"),
         F.when(bad, "bad_xml").when(title == "", "no_title").alias("reason"),
         record_isbns("datafields").alias("isbns"),
+        "text_hash",
     )
 
 
@@ -151,14 +153,13 @@ def refresh_fingerprint_rows(bibs: DataFrame, known: DataFrame | None = None) ->
     then keeps its row (``reused``).  New and changed records are picked by ids and hashes alone,
     so the texts of the others are neither parsed nor shuffled.
     """
+    if known is None:
+        return incumbent_fingerprint_rows(bibs).withColumn("reused", F.lit(False))
     live = bibs.filter(~F.col("deleted"))
     hashes = live.select("id", F.xxhash64("marc").alias("text_hash"))
-    if known is None:
-        parsed = incumbent_fingerprint_rows(live)
-        return parsed.join(hashes, "id").withColumn("reused", F.lit(False))
     now = stored(hashes.join(known.select("id", "text_hash", F.lit(True).alias("reused")), ["id", "text_hash"], "left"), "text-hashes")
-    fresh = now.filter("reused IS NULL").select("id", "text_hash", F.lit(False).alias("reused"))
-    parsed = incumbent_fingerprint_rows(live.join(fresh.select("id"), "id", "left_semi")).join(fresh, "id")
+    fresh = now.filter("reused IS NULL").select("id")
+    parsed = incumbent_fingerprint_rows(live.join(fresh, "id", "left_semi")).withColumn("reused", F.lit(False))
     kept = known.drop("reused").join(now.filter("reused"), ["id", "text_hash"])
     return kept.select(parsed.columns).unionByName(parsed)
 
@@ -373,13 +374,14 @@ class CatalogueLoad:
     # Fingerprint rows are narrow and feed several branches (keys, exceptions,
     # matching); storing them once keeps the XML parse and the NFC step from
     # running again for each branch or inside a pushed-down filter.
+    @property
+    def hashed_rows(self) -> DataFrame:
+        """The catalogue's fingerprint rows with the hashes by which a later load knows unchanged records."""
+        return self._get("hashed_rows", lambda: materialize(refresh_fingerprint_rows(self.prior_bibs, self.known)))
+
     @property
     def incumbent_rows(self) -> DataFrame:
-        def build():
-            if self.known is None:
-                return incumbent_fingerprint_rows(self.prior_bibs)
-            return refresh_fingerprint_rows(self.prior_bibs, self.known).drop("text_hash", "reused")
-        return self._get("incumbent_rows", lambda: materialize(build()))
+        return self.hashed_rows.drop("text_hash", "reused")
 
     @property
     def incoming_rows(self) -> DataFrame:

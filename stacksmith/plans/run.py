@@ -1,10 +1,11 @@
 """The whole library migration as one run, and its reconciliation.
 
-Jobs run in dependency order: catalogue load, items, patrons, loans, the
-fines report, then grouping.  Every output goes to a new run folder; the
+Jobs run in dependency order: catalogue load, items, patrons, loans, fines,
+then grouping.  Every output goes to a new run folder; the
 ``_COMPLETE`` marker is written last, so a reader never sees half a run,
 and no table the run reads is overwritten.  A rerun (for example after a
-stop) writes a new folder with the same contents.
+stop) writes a new folder with the same contents.  A run may name an earlier one,
+whose match keys it takes over for catalogue records that have not changed since.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stacksmith.plans import catalogue, grouping, items, patrons, reload, reports
+from stacksmith.plans import accounts, catalogue, grouping, items, patrons, reload, reports
 from stacksmith.session import materialize, stored
 from stacksmith.settings import MigrationSettings
 from stacksmith.sources.copy_text import write_copy_text
@@ -32,7 +33,7 @@ RUN_TABLES = (
     "bibs", "merges", "marc_rejects", "fingerprint_exceptions", "incoming_holdings",
     "copies", "call_numbers", "locations", "catalogue_items_set_aside", "item_rejects", "item_duplicate_audit",
     "users", "cards", "addresses", "patron_rejects", "checkout_requests", "circulations", "checkout_pull_list", "report_rejects",
-    "fines_report", "metarecords", "metarecord_sources",
+    "fines_report", "bills", "patron_accounts", "metarecords", "metarecord_sources", "catalogue_fingerprints",
 )
 
 
@@ -110,6 +111,7 @@ def migration_tables(
     reading = reports.ReportReading(t["export_lines"])
     requests = materialize(reports.checkout_requests(reading.loans, cards, published.from_holdings, s))
     users = patrons.users(migrated, s)
+    bills = stored(accounts.migrate_fines(reading.fines, users, published.from_holdings, s), "bills")
     new_groups = grouping.refresh_groups(bibs_next, t["metarecords"], t["metarecord_sources"])
     new_members = grouping.refresh_group_members(
         bibs_next, t["metarecords"], t["metarecord_sources"], new_groups
@@ -138,16 +140,26 @@ def migration_tables(
         "checkout_pull_list": reload.checkout_pull_list(requests, published.migrated, reading.loans),
         "report_rejects": reading.rejects,
         "fines_report": reports.fines_report(reading.fines, s),
+        "bills": bills,
+        "patron_accounts": accounts.patron_accounts(users, requests, bills, s),
         "metarecords": t["metarecords"].select("id", "fingerprint", "master_record").unionByName(new_groups),
         "metarecord_sources": t["metarecord_sources"].select("id", "metarecord", "source").unionByName(new_members),
+        # For the next run: only this load's new records are parsed here.
+        "catalogue_fingerprints": catalogue.refresh_fingerprint_rows(bibs_next, load.hashed_rows).drop("reused"),
     }
 
 
-def run_migration(spark: SparkSession, folder: str, out_base: str, s: MigrationSettings = DEFAULT) -> str:
-    """Write every table of a full run to a new folder under ``out_base``; return the folder."""
+def run_migration(
+    spark: SparkSession, folder: str, out_base: str, s: MigrationSettings = DEFAULT, earlier: str | None = None
+) -> str:
+    """Write every table of a full run to a new folder under ``out_base``; return the folder.
+
+    ``earlier`` is the folder of a complete earlier run, if there is one.
+    """
     run_dir = f"{out_base.rstrip('/')}/run-{uuid.uuid4().hex}"
     t = TableSet(spark, folder)
-    load = catalogue.CatalogueLoad(t["marc_records"], t["bibs"], s)
+    known = spark.read.parquet(f"{earlier}/catalogue_fingerprints") if earlier else None
+    load = catalogue.CatalogueLoad(t["marc_records"], t["bibs"], s, known)
     tables = migration_tables(t, load, s)
     for name, df in tables.items():
         writer = df.write.mode("errorifexists")
@@ -181,6 +193,7 @@ def run_migration(spark: SparkSession, folder: str, out_base: str, s: MigrationS
                      f"{run_dir}/exports/{source}_fingerprint_exceptions")
     write_export(written["checkout_requests"].filter(F.col("status") != "ok"),
                  f"{run_dir}/exports/failed_checkouts")
+    write_export(written["bills"].filter(F.col("status") != "ok"), f"{run_dir}/exports/failed_bills")
     stamped = catalogue.stamp_ids(
         catalogue.catalog_records(load.prior_bibs.filter(~F.col("deleted"))).filter(~F.col("bad_xml"))
     )

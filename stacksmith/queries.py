@@ -461,10 +461,9 @@ def refresh_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Match keys of the catalogue after a load, with those of unchanged records taken from before it."""
     t = _tables(spark, folder)
     load = _load(t)
-    before = stored(catalogue.refresh_fingerprint_rows(load.prior_bibs), "known-fingerprints")
     columns = ["id", "deleted", "tcn_source", "tcn_value", "marc"]
     after = load.prior_bibs.select(*columns).unionByName(load.entries.select(*columns))
-    return catalogue.refresh_fingerprint_rows(after, before).select("id", "key", "quality", "reason", "reused")
+    return catalogue.refresh_fingerprint_rows(after, load.hashed_rows).select("id", "key", "quality", "reason", "reused")
 
 
 def incoming_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
