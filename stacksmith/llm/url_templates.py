@@ -86,14 +86,15 @@ def _sections(pages: DataFrame, min_pages: int, min_share: float, z: float) -> D
     apart: as ``#``, which no path holds, if wholly covered, else literally.  The latter are those that a rule's
     path leads through, so at most one per rule.
     """
-    branches = pages.filter("segment IS NOT NULL").groupBy("node", "segment").agg(
+    branches = stored(pages.filter("segment IS NOT NULL").groupBy("node", "segment").agg(
         F.count(F.lit(1)).alias("n"), F.count("bad").alias("labelled"), F.sum(F.col("bad").cast("int")).alias("n_bad"),
         F.count_if("by_rule").alias("ruled"), F.max("inner").alias("is_section"),
-    )
-    nodes = branches.groupBy("node").agg(
+    ), "url-branches")
+    # Stored and broadcast, so that the many segments of one host stay spread over tasks.
+    nodes = stored(branches.groupBy("node").agg(
         F.sum("n").alias("all_n"), F.sum("labelled").alias("all_labelled"), F.sum("n_bad").alias("all_bad"),
         F.sum("ruled").alias("all_ruled"),
-    )
+    ), "url-nodes")
     rate = F.try_divide("n_bad", "labelled")
     pooled = F.try_divide("all_bad", "all_labelled")
     margin = z * F.sqrt(F.try_divide(pooled * (1 - pooled), F.col("labelled")))
@@ -103,7 +104,7 @@ def _sections(pages: DataFrame, min_pages: int, min_share: float, z: float) -> D
     section = F.when(frequent & ~similar, F.col("segment")).when(
         apart, F.when(F.col("ruled") == F.col("n"), F.lit("#")).otherwise(F.col("segment"))
     )
-    return branches.join(nodes, "node").select("node", "segment", section.alias("section")).filter("section IS NOT NULL")
+    return branches.join(bounded_broadcast(nodes), "node").select("node", "segment", section.alias("section")).filter("section IS NOT NULL")
 
 
 def page_templates(
