@@ -40,6 +40,7 @@ from stacksmith.operators.link import (
     fold_key,
     remap_merged,
 )
+from stacksmith.operators.prefilter import possible_matches
 from stacksmith.session import stored
 from stacksmith.settings import MigrationSettings
 from stacksmith.sources.copy_text import parse_copy_lines
@@ -385,14 +386,19 @@ def publish_items(
 
 
 def barcode_collisions(holdings_lines: DataFrame, copies: DataFrame, s: MigrationSettings = DEFAULT) -> DataFrame:
-    """Staged barcodes that a live item in the shared system already uses."""
-    lines = well_formed(parse_holdings(holdings_lines, s)).select(
+    """Staged barcodes that a live item in the shared system already uses.
+
+    Few of the shared items collide, so most are left out before the join shuffles them.
+    """
+    lines = stored(well_formed(parse_holdings(holdings_lines, s)).select(
         "file_name", "line_no", "hseq", trim_spaces("l_barcode").alias("barcode")
-    ).filter(F.col("barcode").isNotNull() & (F.col("barcode") != ""))
+    ).filter(F.col("barcode").isNotNull() & (F.col("barcode") != "")), "staged-barcodes")
     live = copies.filter(~F.col("deleted")).select(
         F.col("barcode"), F.col("id").alias("copy_id"), "circ_lib"
     )
-    return lines.join(live, "barcode").select("file_name", "line_no", "hseq", "barcode", "copy_id", "circ_lib")
+    return lines.join(possible_matches(live, "barcode", lines), "barcode").select(
+        "file_name", "line_no", "hseq", "barcode", "copy_id", "circ_lib"
+    )
 
 
 def holdings_price_parse(holdings_lines: DataFrame, s: MigrationSettings = DEFAULT) -> DataFrame:

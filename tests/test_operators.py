@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stacksmith.operators.dedupe import DuplicateKeyError, assert_unique, drop_duplicate_keys
 from stacksmith.operators.keys import assign_ids, assign_ids_by_position
 from stacksmith.operators.link import remap_merged
+from stacksmith.operators.prefilter import possible_matches
 
 
 def test_ids_do_not_depend_on_partitioning(spark):
@@ -17,6 +18,17 @@ def test_ids_do_not_depend_on_partitioning(spark):
     assert all(r.id == r.k + 10 for r in a)
 
 
+def test_possible_matches_keep_every_match_and_little_else(spark):
+    names = F.concat(F.lit("item "), F.col("id").cast("string")).alias("barcode")
+    items = spark.range(0, 50_000).select(names, "id").unionByName(spark.createDataFrame([(None, -1), ("", -2)], "barcode string, id bigint"))
+    wanted = spark.range(49_000, 52_000).select(names).unionByName(spark.createDataFrame([(None,), ("item 7",), ("item 7",)], "barcode string"))
+    kept = {r.id for r in possible_matches(items, "barcode", wanted).collect()}
+    matches = {7, *range(49_000, 50_000)}
+    assert matches <= kept and len(kept - matches) < 0.04 * 49_000 and -1 not in kept
+    assert possible_matches(items, "barcode", wanted, max_keys=10).count() == 50_001
+    assert possible_matches(items, "barcode", wanted.limit(0)).isEmpty() and possible_matches(items.limit(0), "barcode", wanted).isEmpty()
+
+
 def test_repeated_keys_removed_nulls_kept(spark):
     df = spark.createDataFrame([("A",), ("A",), ("B",), (None,), (None,)], "barcode string")
     kept, removed = drop_duplicate_keys(df, ["barcode"])
