@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stacksmith.functions.cleanse import parse_legacy_date, trim_spaces
+from stacksmith.operators.prefilter import possible_matches
 from stacksmith.plans.reload import lendable_items, report_time
 from stacksmith.plans.reports import fine_barcode, fine_note
 from stacksmith.session import stored
@@ -38,7 +39,8 @@ def migrate_fines(fines: DataFrame, users: DataFrame, items: DataFrame, s: Migra
         "file_name", "line_no", F.col("PatronId").alias("usrname"), fine_barcode(F.col("CopyID"), s).alias("barcode"),
         amount_owed("OutstandingFine").alias("amount"), bill_day("BillDate").alias("billed_on"), fine_note().alias("note"),
     )
-    known = stored(lendable_items(items, s).filter("barcode NOT IN ('', '0')"), "items-by-barcode")
+    fined = possible_matches(items, "barcode", read)
+    known = stored(lendable_items(fined, s).filter("barcode NOT IN ('', '0')"), "items-by-barcode")
     status = F.when(F.col("usr").isNull(), "unknown_patron").when(F.col("amount").isNull(), "bad_amount").otherwise("ok")
     return (
         read.join(users.select("usrname", F.col("id").alias("usr")), "usrname", "left")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stacksmith.functions.cleanse import parse_legacy_date
 from stacksmith.operators.keys import assign_ids, next_id
+from stacksmith.operators.prefilter import possible_matches
 from stacksmith.settings import MigrationSettings
 from stacksmith.sources.export import write_export
 
@@ -60,9 +61,9 @@ def publish_loans(
 ) -> DataFrame:
     """The next loans table: without loans of removed items, with a loan per successful request."""
     kept = kept_loans(circulations, copies, s)
-    by_barcode = lendable_items(items, s)
     borrowers = users.groupBy(F.col("usrname").alias("patron_barcode")).agg(F.min("id").alias("usr"))
     numbered = assign_ids(requests.filter("status = 'ok'"), ["file_name", "line_no"], next_id(kept, "id"))
+    by_barcode = lendable_items(possible_matches(items, "barcode", numbered), s)
     added = numbered.join(by_barcode, "barcode", "left").join(borrowers, "patron_barcode", "left").select(
         "id",
         "target_copy",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stacksmith.functions.cleanse import compose_note, normalize_barcode, parse_legacy_date, parse_price
 from stacksmith.operators.link import flag_existing
+from stacksmith.operators.prefilter import possible_matches
 from stacksmith.settings import MigrationSettings
 from stacksmith.sources.csv_records import bind_by_header, read_csv_records
 
@@ -126,8 +127,9 @@ def checkout_requests(loans: DataFrame, cards: DataFrame, items: DataFrame,
         F.col("DateDue").alias("due_date"),
         F.lit(1).alias("permit_override"),
     )
+    # Most items are on nobody's loan; those are left out before barcodes are compared.
+    live_items = possible_matches(items.filter(~F.col("deleted")), "barcode", req)
     req = flag_existing(req, "patron_barcode", cards, "barcode", "_patron", unique=True)
-    live_items = items.filter(~F.col("deleted") & F.col("barcode").isNotNull())
     req = flag_existing(req, "barcode", live_items, "barcode", "_item")
     status = F.when(~F.col("_patron"), "unknown_patron").when(~F.col("_item"), "unknown_item").otherwise("ok")
     return req.withColumn("status", status).drop("_patron", "_item")
