@@ -3,13 +3,14 @@
 import os
 import tempfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from stacksmith.sources.copy_text import parse_copy_lines
 from stacksmith.sources.csv_records import read_csv_records
 from stacksmith.sources.export import read_export, write_export
-from stacksmith.sources.marc_binary import decode_marc
+from stacksmith.sources.marc_binary import DECODED_AT_ONCE, _decode_batches, decode_marc
 from stacksmith.sources.marcxml import parse_marcxml, record_xml
 
 
@@ -151,3 +152,12 @@ def test_read_marc_files_round_trip(spark):
     assert [(r.record_no, bytes(r.raw)) for r in got] == [(i + 1, rec) for i, rec in enumerate(records)]
     decoded = {r.record_no: r.valid for r in decode_marc(read_marc_files(spark, folder)).collect()}
     assert decoded == {1: True, 2: True, 3: False}
+
+
+def test_marc_is_decoded_a_few_records_at_a_time():
+    n = 3 * DECODED_AT_ONCE + 1
+    columns = [pa.array(["f"] * n), pa.array(range(n), pa.int64()), pa.array([b"made up for the test"] * n)]
+    batch = pa.RecordBatch.from_arrays(columns, ["file_name", "record_no", "raw"])
+    found = list(_decode_batches(iter([batch, batch.slice(0, 0)])))
+    assert [no for b in found for no in b.column("record_no").to_pylist()] == list(range(n))
+    assert max(b.num_rows for b in found) == DECODED_AT_ONCE
