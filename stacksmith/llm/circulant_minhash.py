@@ -103,5 +103,4 @@ def group_near_duplicates(
     leaders = stored(least.filter("a <> last").drop("last"), "leaders")
     candidates = entries.join(small(leaders, row_bytes=16), "bucket").filter("a <> node").select("a", F.col("node").alias("b"))
     members = signed.select("doc_id", "n", "node")
-    links = stored(family_links(documents, members, candidates.distinct(), SHINGLE, doc, text), "links")
-    return name_groups(members, links)
+    return name_groups(members, family_links(documents, members, candidates.distinct(), SHINGLE, doc, text))

@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from stacksmith.llm.expressions import BROADCAST_BYTES, stored
 
 
+FEW_LINKS = 200_000  # so many are handled faster by one task than by a shuffle
+
+
+def _gather(links: DataFrame, count: int) -> DataFrame:
+    """``links`` in one partition if they are few, so that no aggregate on them needs a shuffle."""
+    return links.coalesce(1) if count <= FEW_LINKS else links
+
+
 def _star(links: DataFrame, larger: bool, count: int) -> DataFrame:
     """Link neighbours to the least one nearby instead of to each other.
 
@@ -21,6 +29,7 @@ def _star(links: DataFrame, larger: bool, count: int) -> DataFrame:
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))) if larger else links.select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     )
+    both = _gather(both, count)
     least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
     least = F.broadcast(least) if 2 * count * 16 <= BROADCAST_BYTES else stored(least, "least-nodes")
     near = both.join(least, "a")
@@ -28,7 +37,7 @@ def _star(links: DataFrame, larger: bool, count: int) -> DataFrame:
     made = moved.select(F.col("b").alias("a"), F.col("m").alias("b"))
     if not larger:
         made = made.unionByName(least.select("a", F.col("m").alias("b")))
-    return made.filter("a <> b").distinct()
+    return _gather(made.filter("a <> b"), count).distinct()
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -44,9 +53,12 @@ def connected(links: DataFrame) -> DataFrame:
         found = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
         if found == state:
             break
+        if state is None and found[0] <= FEW_LINKS:
+            now = stored(_gather(now, found[0]), "few-links")  # one file instead of one per partition
         state = found
         near = _star(now, larger=True, count=found[0])
         now = stored(_star(near, larger=False, count=2 * found[0]), "links")
-    return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+    named = now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )
+    return _gather(named, found[0])

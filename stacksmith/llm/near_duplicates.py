@@ -14,9 +14,14 @@ scanning follows from the sizes and the measured length of the lists.
 only, in one order for all sets, with shingles of many texts last; linked sets have
 a list in common.  In short lists the common shingles of every pair are counted,
 and a pair that has too few to reach the overlap is dropped.  In the long lists of
-frequent shingles every set is linked to one leader instead.  What is linked so far
-forms families, whose sets are then compared (see ``set_links``).  Only real links
-leave this step.
+frequent shingles every set is linked to one leader instead.
+
+*Sketches* drop most pairs that merely share a passage.  A sketch holds the parities of
+the set's shingles over about as many cells as it has shingles.  Two sketches differ in
+no more cells than the sets differ in shingles, so no link is lost.
+
+What is left forms families, whose sets are then compared (see ``set_links``).  Only
+real links leave this step.
 
 Frequent shingles are found by counting hash cells over all texts; the flags of
 the cells are the only thing that is sent to all tasks, and their number is fixed.
@@ -34,7 +39,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stacksmith.llm.expressions import map_texts, small, stored
@@ -70,35 +75,56 @@ def _signed(values: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(values).view(np.int64)
 
 
+def sketch(grams: np.ndarray) -> list[int]:
+    """Parities of a set's shingles in 64-bit words, whose number is a power of two."""
+    cells = 64 << max(0, (len(grams) - 1) // 64).bit_length()
+    odd = np.bincount((grams & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64).tolist()
+
+
+def sketch_distance(one: Column, other: Column) -> Column:
+    """Cells in which two sketches differ; the longer one may have twice the words, and is folded."""
+    words = F.least(F.size(one), F.size(other))
+
+    def differing(i: Column) -> Column:
+        beyond = [F.coalesce(F.get(s, i + words), F.lit(0).cast("bigint")) for s in (one, other)]
+        return F.bit_count(F.get(one, i).bitwiseXOR(F.get(other, i)).bitwiseXOR(beyond[0]).bitwiseXOR(beyond[1]))
+
+    return F.aggregate(F.sequence(F.lit(0), words - 1), F.lit(0), lambda total, i: total + differing(i))
+
+
 def _summaries(documents: DataFrame, doc: str, text: str) -> DataFrame:
-    """Rows (doc_id, n, node) per text and, with ``cell`` set, partial shingle counts per hash cell."""
+    """Rows (doc_id, n, node, sketch) per text and, with ``cell`` set, partial shingle counts per hash cell."""
     id_type = documents.schema[doc].dataType.simpleString()
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(1 << CELL_BITS, dtype=np.int64)
         ids = None
         for batch in batches:
-            sizes, nodes = [], []
+            sizes, nodes, sketches = [], [], []
             for _, run in chunks(batch.column(1).to_pylist()):
                 sets = shingle_sets(run, SHINGLE)
                 sizes += map(len, sets)
                 nodes += [signature(s) if len(s) else None for s in sets]
+                sketches += [sketch(s) if len(s) else None for s in sets]
                 every = np.concatenate(sets)
                 cells += np.bincount((every >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=len(cells))
             ids = batch.column(0)
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.nulls(len(ids), pa.int32())],
-                ["doc_id", "n", "node", "cell"],
+                [ids, pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.nulls(len(ids), pa.int32()),
+                 pa.array(sketches, pa.list_(pa.int64()))],
+                ["doc_id", "n", "node", "cell", "sketch"],
             )
         if ids is not None:
             used = np.flatnonzero(cells)
             yield pa.RecordBatch.from_arrays(
                 [pa.nulls(len(used), ids.type), pa.array(cells[used]), pa.nulls(len(used), pa.int64()),
-                 pa.array(used.astype(np.int32))],
-                ["doc_id", "n", "node", "cell"],
+                 pa.array(used.astype(np.int32)), pa.nulls(len(used), pa.list_(pa.int64()))],
+                ["doc_id", "n", "node", "cell", "sketch"],
             )
 
-    return map_texts(documents.select(doc, text), summarise, f"doc_id {id_type}, n bigint, node bigint, cell int")
+    schema = f"doc_id {id_type}, n bigint, node bigint, cell int, sketch array<bigint>"
+    return map_texts(documents.select(doc, text), summarise, schema)
 
 
 def _frequent_cells(counts: np.ndarray, margin: int = 50) -> np.ndarray:
@@ -203,7 +229,18 @@ def _list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _candidates(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _close(pairs: DataFrame, summaries: DataFrame) -> DataFrame:
+    """The pairs (a, b, na, nb) whose sketches differ no more than those of linked sets can."""
+    nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
+    known = summaries.filter("node IS NOT NULL").select("node", "sketch")
+    known = known.join(small(nodes, row_bytes=8), "node", "left_semi").dropDuplicates(["node"])
+    both = pairs.join(known.select(F.col("node").alias("a"), F.col("sketch").alias("one")), "a").join(
+        known.select(F.col("node").alias("b"), F.col("sketch").alias("other")), "b"
+    )
+    return both.filter(9 * sketch_distance(F.col("one"), F.col("other")) <= F.col("na") + F.col("nb")).select("a", "b")
+
+
+def _candidates(postings: DataFrame, summaries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Sure links of small sets, and further pairs (a, b) that may link."""
     parts = max(int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions")), postings.count() // 1_000_000 + 1)
     short = postings.filter("kind >= 0").repartition(parts, "key")
@@ -215,7 +252,7 @@ def _candidates(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
     # Beyond the shingles counted, a pair can share no more than what follows the prefix of either set.
     required = F.ceil(4 * (F.col("na") + F.col("nb")) / 9)
     beyond = F.greatest(F.ceil(0.8 * F.col("na") - 1e-6), F.ceil(0.8 * F.col("nb") - 1e-6)) - 1
-    likely = pairs.filter(~F.col("sure") & (F.col("shared") + beyond >= required)).select("a", "b")
+    likely = pairs.filter(~F.col("sure") & (F.col("shared") + beyond >= required)).select("a", "b", "na", "nb")
 
     long = postings.filter("kind < 0").select("key", "node")
     leaders = stored(
@@ -223,7 +260,7 @@ def _candidates(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
         "leaders",
     )
     led = long.join(small(leaders, row_bytes=24), "key").filter("a <> node").select("a", F.col("node").alias("b")).distinct()
-    return pairs.filter("sure").select("a", "b"), likely.unionByName(led)
+    return pairs.filter("sure").select("a", "b"), _close(likely, summaries).unionByName(led)
 
 
 def group_near_duplicates(documents: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
@@ -236,6 +273,5 @@ def group_near_duplicates(documents: DataFrame, doc: str = "doc_id", text: str =
     frequent = _frequent_cells(counts)
     members = summaries.filter("cell IS NULL").select("doc_id", "n", "node")
     postings = stored(_postings(documents, text, frequent, size_boundary(counts, frequent)), "postings")
-    sure, candidates = _candidates(postings)
-    links = stored(sure.unionByName(family_links(documents, members, candidates, SHINGLE, doc, text)), "near-links")
-    return name_groups(members, links)
+    sure, candidates = _candidates(postings, summaries)
+    return name_groups(members, sure.unionByName(family_links(documents, members, candidates, SHINGLE, doc, text)))
