@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain, filterfalse
 
@@ -33,7 +33,7 @@ from stacksmith.llm.expressions import map_texts, small, stored
 from stacksmith.llm.text_hash import slices
 
 MARKS = (".", ",")  # the marks that most often end a word
-WORD_BYTES = 250  # that a remembered word takes besides its letters and ids
+WORD_BYTES = 170  # that a remembered word takes besides its letters and ids
 SEQUENCE_BITS = 32  # sequence ids are the block's number above, and the sequence's own below
 
 
@@ -44,7 +44,8 @@ class WordIds(dict):
     characters, ignore case and end every word with an own ending: the ids of a
     text are then those of its words in order, and many plain words can be
     tokenised in one call and told apart by their endings.  What is remembered takes
-    about ``limit`` bytes; beyond that all words are forgotten and learned anew.
+    about ``limit`` bytes: once half of that is new, all words that were not used
+    since the last such time are forgotten.
     """
 
     def __init__(self, path: str, limit: int = 48_000_000):
@@ -55,44 +56,47 @@ class WordIds(dict):
         ending = self.tokenizer.model.end_of_word_suffix
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         self.ends[[i for word, i in self.tokenizer.get_vocab().items() if ending and word.endswith(ending)]] = True
-        self.plain: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.held = 0
 
     def encode(self, words: list[str]) -> list[bytes]:
         coded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return [np.array(c.ids, dtype="<u4").tobytes() for c in coded]
 
-    def _encode_plain(self, words: list[str]) -> None:
+    def _remember(self, words: Sequence[str], ids: Iterable[bytes]) -> None:
+        self.update(zip(words, ids))
+        self.held += WORD_BYTES * len(words) + 2 * sum(map(len, words)) + sum(map(len, map(self.__getitem__, words)))
+
+    def _learn_joined(self, words: list[str], endings: int) -> None:
+        """Tokenise words that have ``endings`` ending ids each, many in one call."""
         for low in range(0, len(words), 200):
             some = words[low : low + 200]
             (data,) = self.encode([" ".join(some)])
             cuts = (4 * (np.flatnonzero(self.ends[np.frombuffer(data, dtype="<u4")]) + 1)).tolist()
-            if len(cuts) == len(some):
-                self.plain.update(zip(some, (data[a:b] for a, b in zip([0, *cuts], cuts))))
+            if len(cuts) == endings * len(some):
+                cuts = cuts[endings - 1 :: endings]
+                self._remember(some, [data[a:b] for a, b in zip([0, *cuts], cuts)])
             else:
-                self.plain.update(zip(some, self.encode(some)))
+                self._remember(some, self.encode(some))
 
     def learn(self, texts: list[list[str]]) -> None:
         """Remember the ids of all words in ``texts``."""
-        if self.held > self.limit:
+        if self.held > self.limit // 2:
+            self.older = dict(self)
             self.clear()
-            self.plain.clear()
             self.held = 0
         new = set(filterfalse(self.__contains__, chain.from_iterable(texts)))
-        stems, others = {}, []
-        for word in new:
-            stem = word[:-1] if word[-1:] in MARKS else word
-            if stem.isalpha():
-                stems[word] = stem.lower() if stem.isascii() else stem
-            else:
-                others.append(word)
-        self._encode_plain(list(set(filterfalse(self.plain.__contains__, stems.values()))))
-        marks = dict(zip(MARKS, self.encode(list(MARKS))))
-        plain = self.plain
-        for word, stem in stems.items():
-            self[word] = plain[stem] + marks[word[-1]] if word[-1] in marks else plain[stem]
-        self.update(zip(others, self.encode(others)))
-        self.held += sum(WORD_BYTES + 2 * len(word) + len(self[word]) for word in new)
+        again = list(filter(self.older.__contains__, new))
+        self._remember(again, map(self.older.__getitem__, again))
+        new.difference_update(again)
+        plain = list(filter(str.isalpha, new))
+        new.difference_update(plain)
+        marked = [word for word in new if word.endswith(MARKS) and word[:-1].isalpha()]
+        new.difference_update(marked)
+        self._learn_joined(plain, 1)
+        self._learn_joined(marked, 2)
+        others = list(new)
+        self._remember(others, self.encode(others))
 
 
 @lru_cache(maxsize=1)
