@@ -23,8 +23,11 @@ no more cells than the sets differ in shingles, so no link is lost.
 What is left forms families, whose sets are then compared (see ``set_links``).  Only
 real links leave this step.
 
-Frequent shingles are found by counting hash cells over all texts; the flags of
-the cells are the only thing that is sent to all tasks, and their number is fixed.
+Frequent shingles are found by counting hash cells over all texts.  Passages that only
+some dozens of texts share vanish in those counts, yet pairs in their lists would grow with the
+square of the data.  So shingles are also counted one by one over every sixteenth text.
+Both decide only which shingles of a set come last, and so the cost: any order finds all
+links.  The flags of the cells and at most ``COMMON_MOST`` shingles are sent to all tasks.
 
 Defined cases: NULL or empty texts have no shingles and link with nothing; texts of
 fewer than five words are one shingle; repeated rows are copies.  Sets and shingles
@@ -49,6 +52,9 @@ from stacksmith.llm.text_hash import chunks, mix, shingle_sets
 SHINGLE = 5
 CELL_BITS = 16
 SMALL_MOST = 14  # larger sets have too many subsets to list
+COMMON_SHARE = 16  # one text in so many shows which shingles are common
+COMMON_TEXTS = 3  # of those texts, so many have a common shingle
+COMMON_MOST = 1_000_000
 
 
 def overlap(a: int, b: int) -> int:
@@ -133,6 +139,27 @@ def _frequent_cells(counts: np.ndarray, margin: int = 50) -> np.ndarray:
     return counts > mean + 8 * np.sqrt(mean) + margin
 
 
+def common_shingles(documents: DataFrame, text: str = "text") -> np.ndarray:
+    """Sorted hashes of shingles that dozens of different texts or more have."""
+
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, run in chunks(batch.column(0).to_pylist()):
+                yield pa.RecordBatch.from_arrays([pa.array(_signed(np.concatenate(shingle_sets(run, SHINGLE))))], ["gram"])
+
+    some = documents.select(text).filter(F.pmod(F.xxhash64(text), F.lit(COMMON_SHARE)) == 0).distinct()
+    counts = map_texts(some, grams, "gram bigint").groupBy("gram").count().filter(F.col("count") >= COMMON_TEXTS)
+    found = counts.orderBy(F.desc("count"), "gram").limit(COMMON_MOST).select("gram").toArrow()
+    return np.sort(found.column(0).to_numpy().view(np.uint64))
+
+
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which of ``values`` are in the sorted array ``known``."""
+    if not len(known):
+        return np.zeros(len(values), dtype=bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 def size_boundary(counts: np.ndarray, frequent: np.ndarray, compare_cost: float = 8.0) -> int:
     """Up to which size listing subsets costs less than scanning lists.
 
@@ -148,7 +175,7 @@ def size_boundary(counts: np.ndarray, frequent: np.ndarray, compare_cost: float
     return cheap
 
 
-def _postings(documents: DataFrame, text: str, frequent: np.ndarray, boundary: int) -> DataFrame:
+def _postings(documents: DataFrame, text: str, frequent: np.ndarray, common: np.ndarray, boundary: int) -> DataFrame:
     """Rows (key, node, n, kind) of every text: list entries, and subsets of small sets.
 
     ``kind`` is 0 in the list of a rare shingle, -1 in that of a frequent one, and
@@ -176,7 +203,7 @@ def _postings(documents: DataFrame, text: str, frequent: np.ndarray, boundary: i
                             some = np.array([np.bitwise_xor.reduce(c) for c in combinations(grams, size)], dtype=np.uint64)
                             add(mix(some + np.uint64(size)), node, n, np.full(len(some), size))
                     if 5 * n >= 4 * (boundary + 1):
-                        late = frequent[(grams >> np.uint64(64 - CELL_BITS)).astype(np.int64)]
+                        late = frequent[(grams >> np.uint64(64 - CELL_BITS)).astype(np.int64)] | _among(grams, common)
                         first = np.argsort(late, kind="stable")[: prefix_length(n)]
                         add(grams[first], node, n, -late[first].astype(np.int8))
                 if keys:
@@ -272,6 +299,7 @@ def group_near_duplicates(documents: DataFrame, doc: str = "doc_id", text: str =
         counts[row["cell"]] = row["n"]
     frequent = _frequent_cells(counts)
     members = summaries.filter("cell IS NULL").select("doc_id", "n", "node")
-    postings = stored(_postings(documents, text, frequent, size_boundary(counts, frequent)), "postings")
+    common = common_shingles(documents, text)
+    postings = stored(_postings(documents, text, frequent, common, size_boundary(counts, frequent)), "postings")
     sure, candidates = _candidates(postings, summaries)
     return name_groups(members, sure.unionByName(family_links(documents, members, candidates, SHINGLE, doc, text)))
