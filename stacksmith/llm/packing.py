@@ -18,10 +18,12 @@ the named columns are read.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain, filterfalse
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -32,7 +34,8 @@ from pyspark.sql import functions as F
 from stacksmith.llm.expressions import map_texts, small, stored
 from stacksmith.llm.text_hash import slices
 
-MARKS = (".", ",")  # the marks that most often end a word
+# ASCII words of letters, with marks only at their ends, and a space between them.
+PLAIN = re.compile(r"(?:[A-Za-z]+[!-/:-@\[-`{-~]* )*[A-Za-z]+[!-/:-@\[-`{-~]*")
 WORD_BYTES = 170  # that a remembered word takes besides its letters and ids
 SEQUENCE_BITS = 32  # sequence ids are the block's number above, and the sequence's own below
 
@@ -43,16 +46,20 @@ class WordIds(dict):
     For byte-pair tokenizers that split at spaces and between letters and other
     characters, ignore case and end every word with an own ending: the ids of a
     text are then those of its words in order, and many plain words can be
-    tokenised in one call and told apart by their endings.  What is remembered takes
+    tokenised in one call and told apart by their endings.  Plain ASCII words need
+    neither Unicode normalization nor a regular expression.  What is remembered takes
     about ``limit`` bytes: once half of that is new, all words that were not used
     since the last such time are forgotten.
     """
 
     def __init__(self, path: str, limit: int = 48_000_000):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
+        self.plain = Tokenizer.from_file(path)
+        self.plain.normalizer = None
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.Punctuation("contiguous")])
         ending = self.tokenizer.model.end_of_word_suffix
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         self.ends[[i for word, i in self.tokenizer.get_vocab().items() if ending and word.endswith(ending)]] = True
@@ -60,7 +67,10 @@ class WordIds(dict):
         self.held = 0
 
     def encode(self, words: list[str]) -> list[bytes]:
-        coded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        if all(map(PLAIN.fullmatch, words)):
+            coded = self.plain.encode_batch_fast(list(map(str.lower, words)), add_special_tokens=False)
+        else:
+            coded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return [np.array(c.ids, dtype="<u4").tobytes() for c in coded]
 
     def _remember(self, words: Sequence[str], ids: Iterable[bytes]) -> None:
@@ -69,6 +79,7 @@ class WordIds(dict):
 
     def _learn_joined(self, words: list[str], endings: int) -> None:
         """Tokenise words that have ``endings`` ending ids each, many in one call."""
+        words = sorted(words, key=str.isascii)
         for low in range(0, len(words), 200):
             some = words[low : low + 200]
             (data,) = self.encode([" ".join(some)])
@@ -91,7 +102,7 @@ class WordIds(dict):
         new.difference_update(again)
         plain = list(filter(str.isalpha, new))
         new.difference_update(plain)
-        marked = [word for word in new if word.endswith(MARKS) and word[:-1].isalpha()]
+        marked = [word for word in new if word.rstrip(punctuation).isalpha()]
         new.difference_update(marked)
         self._learn_joined(plain, 1)
         self._learn_joined(marked, 2)
