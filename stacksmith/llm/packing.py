@@ -22,20 +22,22 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import chain, filterfalse
+from itertools import chain, filterfalse, pairwise
 from string import punctuation
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stacksmith.llm.expressions import map_texts, small, stored
 from stacksmith.llm.text_hash import slices
 
-# ASCII words of letters, with marks only at their ends, and a space between them.
-PLAIN = re.compile(r"(?:[A-Za-z]+[!-/:-@\[-`{-~]* )*[A-Za-z]+[!-/:-@\[-`{-~]*")
+# Letters that no normalization changes, and words of their lower-case forms with a space between them.
+LATIN = "".join(chr(i) for i in range(256) if chr(i).isalpha() and chr(i) not in "ªµº")
+PLAIN = re.compile(r"[a-zß-öø-ÿ]+(?: [a-zß-öø-ÿ]+)*")
 WORD_BYTES = 170  # that a remembered word takes besides its letters and ids
 SEQUENCE_BITS = 32  # sequence ids are the block's number above, and the sequence's own below
 
@@ -46,7 +48,7 @@ class WordIds(dict):
     For byte-pair tokenizers that split at spaces and between letters and other
     characters, ignore case and end every word with an own ending: the ids of a
     text are then those of its words in order, and many plain words can be
-    tokenised in one call and told apart by their endings.  Plain ASCII words need
+    tokenised in one call and told apart by their endings.  Lower-case Latin words need
     neither Unicode normalization nor a regular expression.  What is remembered takes
     about ``limit`` bytes: once half of that is new, all words that were not used
     since the last such time are forgotten.
@@ -57,9 +59,11 @@ class WordIds(dict):
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
-        self.plain = Tokenizer.from_file(path)
-        self.plain.normalizer = None
-        self.plain.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.Punctuation("contiguous")])
+        self.ascii, self.latin = Tokenizer(self.tokenizer.model), Tokenizer(self.tokenizer.model)  # one model in memory
+        self.ascii.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self.latin.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
         ending = self.tokenizer.model.end_of_word_suffix
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         self.ends[[i for word, i in self.tokenizer.get_vocab().items() if ending and word.endswith(ending)]] = True
@@ -67,10 +71,10 @@ class WordIds(dict):
         self.held = 0
 
     def encode(self, words: list[str]) -> list[bytes]:
+        tokenizer = self.tokenizer
         if all(map(PLAIN.fullmatch, words)):
-            coded = self.plain.encode_batch_fast(list(map(str.lower, words)), add_special_tokens=False)
-        else:
-            coded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+            tokenizer = self.ascii if all(map(str.isascii, words)) else self.latin
+        coded = tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return [np.array(c.ids, dtype="<u4").tobytes() for c in coded]
 
     def _remember(self, words: Sequence[str], ids: Iterable[bytes]) -> None:
@@ -109,6 +113,32 @@ class WordIds(dict):
         others = list(new)
         self._remember(others, self.encode(others))
 
+    def token_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts`` in order, and the offsets at which each text's ids begin.
+
+        Every distinct word is looked up once.  Latin words are looked up in lower case and
+        without the marks at their end, which are tokens of their own, so far fewer are new.
+        ``offsets`` has one entry more than ``texts``.
+        """
+        words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        flat = words.flatten().dictionary_encode()
+        distinct = flat.dictionary
+        letters = pc.utf8_rtrim(distinct, punctuation)
+        latin = pc.equal(pc.utf8_ltrim(letters, LATIN), "")
+        heads = pc.if_else(latin, pc.utf8_lower(letters), distinct)
+        tails = pc.if_else(latin, pc.utf8_ltrim(distinct, LATIN), "")
+        parts = pa.concat_arrays([heads, tails]).dictionary_encode()
+        names = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self.learn([names])
+        coded = list(map(self.__getitem__, names))
+        lengths = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
+        order = parts.indices.to_numpy().reshape(2, -1).T[flat.indices.to_numpy()].ravel()
+        sizes = lengths[order]
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        moves = (np.cumsum(lengths) - lengths)[order] - ends[:-1]
+        ids = np.frombuffer(b"".join(coded), dtype="<u4")[np.repeat(moves, sizes) + np.arange(ends[-1])]
+        return ids, ends[2 * words.offsets.to_numpy()]
+
 
 @lru_cache(maxsize=1)
 def known_words(path: str) -> WordIds:
@@ -130,33 +160,28 @@ def tokenize(
     ``with_ids`` adds the token ids themselves, as an array.
     """
     id_type = documents.schema[doc].dataType.simpleString()
-    end = np.array([separator], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = known_words(tokenizer)
         for batch in batches:
             for part in slices(batch, 1):
-                split = [(t or "").replace("\n", " ").split(" ") for t in part.column(1).to_pylist()]
-                known.learn(split)
-                at, piece, start, length, crc, ids = [], [], [], [], [], []
-                for i, words in enumerate(split):
-                    coded = b"".join(map(known.__getitem__, words)) + end
-                    for k, first in enumerate(range(0, len(coded), 4 * capacity)):
-                        data = coded[first : first + 4 * capacity]
-                        at.append(i)
-                        piece.append(k)
-                        start.append(first // 4)
-                        length.append(len(data) // 4)
-                        crc.append(zlib.crc32(data))
-                        if with_ids:
-                            ids.append(np.frombuffer(data, dtype="<i4"))
+                ids, offsets = known.token_ids(part.column(1))
+                ids = np.insert(ids, offsets[1:], separator)
+                offsets = offsets + np.arange(len(offsets))
+                sizes = np.diff(offsets)
+                pieces = -(-sizes // capacity)
+                at = np.repeat(np.arange(len(sizes)), pieces)
+                piece = np.arange(len(at)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                start = piece * capacity
+                edges = np.append(offsets[at] + start, len(ids))
+                crc = [zlib.crc32(ids[low:high]) for low, high in pairwise(edges.tolist())]
                 columns = [
-                    part.column(0).take(pa.array(at, pa.int64())), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
-                    pa.array(length, pa.int64()), pa.array(crc, pa.int64()),
+                    part.column(0).take(pa.array(at)), pa.array(piece, pa.int32()), pa.array(start),
+                    pa.array(np.diff(edges)), pa.array(crc, pa.int64()),
                 ]
                 names = ["doc_id", "piece", "start", "length", "ids_crc32"]
                 if with_ids:
-                    columns.append(pa.array(ids, pa.list_(pa.int32())))
+                    columns.append(pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids.view("<i4"))))
                     names.append("ids")
                 yield pa.RecordBatch.from_arrays(columns, names)
 
