@@ -174,19 +174,20 @@ def read_csv_records(
 ) -> DataFrame:
     """``(file_name, line_no, text, fields, n_fields, is_header)`` per record.
 
-    The header is each file's first record.  Records are assembled once and stored:
-    finding headers and repeats then reads only the columns it needs.
+    The header is each file's first record.  Records are assembled and split once and stored:
+    finding headers and repeats then reads only the columns it needs.  A file's records are
+    spread before they are split, as assembling leaves up to ``block_lines`` of them in one task.
     """
-    records = stored(assemble_records(lines, first_line, block_lines), "csv-records")
+    assembled = assemble_records(lines, first_line, block_lines).repartition("file_name", "line_no")
+    records = stored(assembled.withColumn("fields", split_fields(F.col("text"), empty_is_null)), "csv-records")
     firsts = records.groupBy("file_name").agg(F.min("line_no").alias("_first"))
     records = records.join(firsts, "file_name")
-    fields = split_fields(F.col("text"), empty_is_null)
     return records.select(
         "file_name",
         "line_no",
         "text",
-        fields.alias("fields"),
-        F.size(fields).alias("n_fields"),
+        "fields",
+        F.size("fields").alias("n_fields"),
         (F.col("line_no") == F.col("_first")).alias("is_header"),
     )
 

@@ -63,6 +63,16 @@ def test_csv_empty_is_null(spark):
     assert rec.fields == ["a", None, ""]
 
 
+def test_csv_records_of_one_file_are_spread(spark):
+    lines = spark.range(1, 40_001).select(
+        F.lit("r.csv").alias("file_name"), F.col("id").alias("line_no"),
+        F.concat_ws(",", "id", F.sha2(F.col("id").cast("string"), 512)).alias("line"),
+    )
+    records = read_csv_records(lines)
+    assert len(records.inputFiles()) > 1
+    assert records.filter("n_fields = 2 and fields[0] = line_no").count() == 40_000
+
+
 def marc_record(fields, leader_9=b"a"):
     """An ISO 2709 record built from (tag, bytes) pairs."""
     directory, data, pos = b"", b"", 0

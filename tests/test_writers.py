@@ -4,9 +4,12 @@ import glob
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from stacksmith import queries
 from stacksmith.plans import catalogue, items, reports
 from stacksmith.sources.copy_text import write_copy_text
+from stacksmith.sources.marcxml import parse_marcxml, write_marcxml
 
 
 def read_parts(path):
@@ -36,3 +39,19 @@ def test_fines_report_file(spark, sf001):
     reports.write_fines_report(report, path)
     want = "".join(r.text for r in report.orderBy("file_name", "line_no").collect())
     assert read_parts(path) == want
+
+
+def test_record_texts_are_made_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        made.add(1)
+        return text
+
+    xml = F.concat(F.lit("<record><leader>"), F.col("id").cast("string"), F.lit("</leader></record>"))
+    records = spark.range(50).select("id", parse_marcxml(xml).alias("r")).select("id", "r.*")
+    path = os.path.join(tempfile.mkdtemp(prefix="marcxml-"), "out")
+    write_marcxml(records, path, ["id"], layout=F.udf(counted))
+    lines = read_parts(path).split("\n")[:-1]
+    assert [f"<leader>{i}</leader>" in line for i, line in enumerate(lines[2:-1])] == [True] * 50
+    assert made.value == 50
